@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.exact import divide_round_half_up
 from balancete.operators.enrich import UNKNOWN_ATTRIBUTE
+from balancete.plans.expense_flow import EXPENSE_FLOW_SQL
 from balancete.plans.sizing import bounded_broadcast
 from balancete.schemas import MONEY_TOTAL
 
@@ -335,3 +336,134 @@ def rejection_reason_counts(validated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.coalesce(F.sum("ValorDespesas").cast(MONEY_TOTAL), _zero_total()).alias("amount"),
     )
+
+
+# DuckDB SQL stating what each report returns, over the flow's WITH chain.
+# Means and growth use integer arithmetic so that half-up rounding is exact.
+
+SUMMARY_BY_NAME_AND_STATE_SQL = EXPENSE_FLOW_SQL + """
+SELECT "RazaoSocial", "UF",
+       CAST(sum("ValorDespesas") AS DECIMAL(25,2)) AS "Total_Despesas",
+       CAST(CAST((2 * CAST(sum("ValorDespesas") * 100 AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(38,0))
+            * 0.01 AS DECIMAL(25,2)) AS "Media_Despesas",
+       round(coalesce(stddev_samp(CAST("ValorDespesas" AS DOUBLE)), 0), 2) AS "Desvio_Padrao",
+       count(*) AS "Qtd_Registros"
+FROM enriched
+WHERE "RazaoSocial" IS NOT NULL AND "UF" IS NOT NULL
+GROUP BY "RazaoSocial", "UF"
+ORDER BY "Total_Despesas" DESC, "RazaoSocial", "UF"
+"""
+
+OPERATOR_QUARTER_TOTALS_SQL = EXPENSE_FLOW_SQL + """
+SELECT t.cnpj, t.data_referencia, d.razao_social, t.total, t.entries
+FROM (SELECT cnpj, data_referencia, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total, count(*) AS entries
+      FROM fact GROUP BY cnpj, data_referencia) t
+JOIN dimension d ON t.cnpj = d.cnpj
+"""
+
+MARKET_QUARTER_MEAN_SQL = EXPENSE_FLOW_SQL + """
+SELECT data_referencia, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total, count(*) AS entries,
+       CAST(sum(valor_despesa) AS DOUBLE) / count(*) AS media_mercado
+FROM fact GROUP BY data_referencia
+"""
+
+_COMPARISON_SQL = """,
+op AS (SELECT cnpj, data_referencia, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total FROM fact
+       GROUP BY cnpj, data_referencia),
+mk AS (SELECT data_referencia, sum(valor_despesa) AS mtotal, count(*) AS n FROM fact GROUP BY data_referencia),
+cmp AS (SELECT op.cnpj, op.data_referencia, op.total, CAST(mk.mtotal AS DOUBLE) / mk.n AS media_mercado,
+               op.total * mk.n > mk.mtotal AS acima, d.razao_social
+        FROM op JOIN mk ON op.data_referencia = mk.data_referencia JOIN dimension d ON op.cnpj = d.cnpj)
+"""
+
+MARKET_COMPARISON_SQL = EXPENSE_FLOW_SQL + _COMPARISON_SQL + """
+SELECT cnpj, data_referencia, total, media_mercado, acima FROM cmp
+"""
+
+ABOVE_MARKET_OPERATORS_SQL = EXPENSE_FLOW_SQL + _COMPARISON_SQL + """
+SELECT cnpj, any_value(razao_social) AS razao_social, count(*) FILTER (WHERE acima) AS qtd_trimestres_acima
+FROM cmp GROUP BY cnpj HAVING count(*) FILTER (WHERE acima) >= 2
+"""
+
+ABOVE_MARKET_TOP_NAMES_SQL = EXPENSE_FLOW_SQL + _COMPARISON_SQL + """
+SELECT razao_social, count(*) FILTER (WHERE acima) AS qtd_trimestres_acima
+FROM cmp GROUP BY razao_social HAVING count(*) FILTER (WHERE acima) >= 2
+ORDER BY qtd_trimestres_acima DESC, razao_social LIMIT 10
+"""
+
+GLOBAL_KPIS_SQL = EXPENSE_FLOW_SQL + """
+SELECT coalesce(CAST(sum(valor_despesa) AS DECIMAL(25,2)), CAST(0 AS DECIMAL(25,2))) AS total_geral,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE CAST(sum(valor_despesa) AS DOUBLE) / count(*) END AS media_lancamento
+FROM fact
+"""
+
+_ENDPOINTS_SQL = """,
+bounds AS (SELECT min(data_referencia) AS lo, max(data_referencia) AS hi FROM fact),
+ini AS (SELECT cnpj, sum(valor_despesa) AS v FROM fact, bounds WHERE data_referencia = lo GROUP BY cnpj),
+fin AS (SELECT cnpj, sum(valor_despesa) AS v FROM fact, bounds WHERE data_referencia = hi GROUP BY cnpj),
+ends AS (
+    SELECT ini.cnpj, d.razao_social,
+           CAST(ini.v AS DECIMAL(25,2)) AS valor_inicial, CAST(fin.v AS DECIMAL(25,2)) AS valor_final,
+           CAST((fin.v - ini.v) * 100 AS HUGEINT) * 10000 AS num, CAST(ini.v * 100 AS HUGEINT) AS den
+    FROM ini JOIN fin ON ini.cnpj = fin.cnpj JOIN dimension d ON ini.cnpj = d.cnpj
+    WHERE ini.v > 0),
+growth AS (
+    SELECT cnpj, razao_social, valor_inicial, valor_final,
+           CAST(CAST(sign(num) * ((2 * abs(num) + den) // (2 * den)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
+               AS crescimento_pct
+    FROM ends)
+"""
+
+PERIOD_ENDPOINTS_SQL = EXPENSE_FLOW_SQL + _ENDPOINTS_SQL + """
+SELECT cnpj, razao_social, valor_inicial, valor_final, crescimento_pct FROM growth
+"""
+
+TOP_GROWTH_SQL = EXPENSE_FLOW_SQL + _ENDPOINTS_SQL + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY crescimento_pct DESC, cnpj) AS INTEGER) AS rank,
+       razao_social, valor_inicial, valor_final, crescimento_pct
+FROM growth ORDER BY crescimento_pct DESC, cnpj LIMIT 5
+"""
+
+TOP_STATES_SQL = EXPENSE_FLOW_SQL + """
+SELECT uf, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total_despesas_estado,
+       CAST(sum(valor_despesa) AS DOUBLE) / count(*) AS media_por_lancamento,
+       count(DISTINCT cnpj) AS qtd_operadoras
+FROM star WHERE uf IS NOT NULL AND uf <> 'Não Informado'
+GROUP BY uf ORDER BY total_despesas_estado DESC, uf LIMIT 5
+"""
+
+TOP_OPERATORS_SQL = EXPENSE_FLOW_SQL + """
+SELECT razao_social, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total
+FROM star GROUP BY razao_social ORDER BY total DESC, razao_social LIMIT 5
+"""
+
+STATE_DISTRIBUTION_SQL = EXPENSE_FLOW_SQL + """
+SELECT uf, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total
+FROM star WHERE uf IS NOT NULL AND uf <> 'Não Informado'
+GROUP BY uf ORDER BY total DESC, uf
+"""
+
+QUARTERLY_STATE_TOTALS_SQL = EXPENSE_FLOW_SQL + """
+SELECT uf, data_referencia, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total, count(*) AS entries,
+       count(DISTINCT cnpj) AS operators
+FROM star GROUP BY uf, data_referencia
+"""
+
+MODALITY_QUARTER_TOTALS_SQL = EXPENSE_FLOW_SQL + """
+SELECT modalidade, data_referencia, CAST(sum(valor_despesa) AS DECIMAL(25,2)) AS total, count(*) AS entries,
+       count(DISTINCT cnpj) AS operators
+FROM star GROUP BY modalidade, data_referencia
+"""
+
+REJECTED_BY_OPERATOR_SQL = EXPENSE_FLOW_SQL + """
+SELECT "CNPJ", motivo_rejeicao, count(*) AS entries,
+       coalesce(CAST(sum("ValorDespesas") AS DECIMAL(25,2)), CAST(0 AS DECIMAL(25,2))) AS amount,
+       count(DISTINCT "RazaoSocial") AS names
+FROM validated WHERE motivo_rejeicao IS NOT NULL GROUP BY "CNPJ", motivo_rejeicao
+"""
+
+REJECTION_REASON_COUNTS_SQL = EXPENSE_FLOW_SQL + """
+SELECT "Ano", "Trimestre", motivo_rejeicao, count(*) AS entries,
+       coalesce(CAST(sum("ValorDespesas") AS DECIMAL(25,2)), CAST(0 AS DECIMAL(25,2))) AS amount
+FROM validated GROUP BY "Ano", "Trimestre", motivo_rejeicao
+"""
