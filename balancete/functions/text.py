@@ -21,7 +21,8 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
-def _ascii_lower_str(text: str) -> str:
+def ascii_lower_text(text: str) -> str:
+    """Python twin of :func:`ascii_lower` for parameters."""
     return text.translate(str.maketrans(_UPPER, _LOWER))
 
 
@@ -30,5 +31,5 @@ def contains_like(text: Column, term: str) -> Column:
 
     ``%`` and ``_`` inside ``term`` stay wildcards; a backslash is literal.
     """
-    pattern = "%" + _ascii_lower_str(term).replace("\\", "\\\\") + "%"
+    pattern = "%" + ascii_lower_text(term).replace("\\", "\\\\") + "%"
     return ascii_lower(text).like(pattern)

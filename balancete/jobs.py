@@ -9,16 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.operators import audit, ledger, lookups, reports
-from balancete.operators.enrich import REGISTRY_BY_CNPJ_COLUMNS, registry_by_cnpj
-from balancete.plans.expense_flow import ExpenseFlow
+from pyspark.sql import functions as F
+
+from balancete.functions.formatting import format_brl_money, format_dmy_date
+from balancete.operators import audit, ledger, lookups, manifest, reports
+from balancete.plans import publish
+from balancete.schemas import CONSOLIDATED
+from balancete.sources import archives as archive_source
+from balancete.sources import delimited, listings
+from balancete.operators import enrich as enrichment
+from balancete.operators.enrich import REGISTRY_BY_CNPJ_COLUMNS
+from balancete.plans.expense_flow import CONSOLIDATED_SQL, EXPENSE_FLOW_SQL, FACT_SQL, ExpenseFlow
+from balancete.plans.workspace import new_run_folder
 from balancete.sources.tables import TableFolder
 
 
 def _flow(spark: SparkSession, folder: str) -> ExpenseFlow:
+    """A lazy flow: for jobs that read one branch of it."""
     return ExpenseFlow.from_folder(spark, folder)
 
 
+def _published_flow(spark: SparkSession, folder: str) -> ExpenseFlow:
+    """A flow whose enriched entries are written once, for jobs joining fact and dimension."""
+    return ExpenseFlow.from_folder(spark, folder, new_run_folder(spark, "expense-flow"))
+
+
 # Raw ledger column jobs -------------------------------------------------------
 
 
@@ -77,7 +92,7 @@ def operator_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each expense fact with its operator's name, state and category."""
-    return _flow(spark, folder).star
+    return _published_flow(spark, folder).star
 
 
 # Reports ----------------------------------------------------------------------
@@ -85,7 +100,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total expenses per operator tax ID and quarter, with the operator's name."""
-    flow = _flow(spark, folder)
+    flow = _published_flow(spark, folder)
     return reports.operator_quarter_totals(flow.fact, flow.dimension, flow.registry_rows)
 
 
@@ -101,19 +116,19 @@ def _market_comparison(flow: ExpenseFlow) -> DataFrame:
 
 def market_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Operator quarters flagged when their total beats the market's mean entry."""
-    return _market_comparison(_flow(spark, folder)).select(
+    return _market_comparison(_published_flow(spark, folder)).select(
         "cnpj", "data_referencia", "total", "media_mercado", "acima"
     )
 
 
 def above_market_operators(spark: SparkSession, folder: str) -> DataFrame:
     """Tax IDs above the market mean entry in at least two quarters."""
-    return reports.above_market_operators(_market_comparison(_flow(spark, folder)))
+    return reports.above_market_operators(_market_comparison(_published_flow(spark, folder)))
 
 
 def above_market_top_names(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten names by above-market operator quarters, namesakes pooled."""
-    return reports.above_market_top_names(_market_comparison(_flow(spark, folder)))
+    return reports.above_market_top_names(_market_comparison(_published_flow(spark, folder)))
 
 
 def global_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +138,7 @@ def global_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Each operator's totals in the market's first and last quarter, with growth."""
-    flow = _flow(spark, folder)
+    flow = _published_flow(spark, folder)
     return reports.period_endpoints(flow.fact, flow.dimension, flow.registry_rows)
 
 
@@ -134,42 +149,42 @@ def top_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
     """The five states with the highest totals, mean per entry and operators."""
-    return reports.top_states(_flow(spark, folder).star)
+    return reports.top_states(_published_flow(spark, folder).star)
 
 
 def top_operators(spark: SparkSession, folder: str) -> DataFrame:
     """The five names with the highest totals, all states and tax IDs pooled."""
-    return reports.top_operators(_flow(spark, folder).star)
+    return reports.top_operators(_published_flow(spark, folder).star)
 
 
 def approx_top_operators(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate top five names by total, summed in floating point."""
-    return reports.approx_top_operators(_flow(spark, folder).star)
+    return reports.approx_top_operators(_published_flow(spark, folder).star)
 
 
 def state_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Total expenses for every known state, largest first."""
-    return reports.state_distribution(_flow(spark, folder).star)
+    return reports.state_distribution(_published_flow(spark, folder).star)
 
 
 def approx_state_operator_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct operators per known state, from a HyperLogLog++ sketch."""
-    return reports.approx_state_operator_counts(_flow(spark, folder).star)
+    return reports.approx_state_operator_counts(_published_flow(spark, folder).star)
 
 
 def quarterly_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, entries and distinct operators per state and quarter."""
-    return reports.totals_by_period(_flow(spark, folder).star, "uf")
+    return reports.totals_by_period(_published_flow(spark, folder).star, "uf")
 
 
 def modality_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, entries and distinct operators per business category and quarter."""
-    return reports.totals_by_period(_flow(spark, folder).star, "modalidade")
+    return reports.totals_by_period(_published_flow(spark, folder).star, "modalidade")
 
 
 def statistics_document(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's statistics record: KPIs, top five names, state distribution."""
-    flow = _flow(spark, folder)
+    flow = _published_flow(spark, folder)
     return reports.statistics_document(flow.fact, flow.star)
 
 
@@ -199,19 +214,19 @@ def operator_listing(
     term: str | None = None,
 ) -> DataFrame:
     """One page of the operator list, filtered and sorted by name, with totals."""
-    return lookups.operator_listing(_flow(spark, folder).dimension, page, limit, term)
+    return lookups.operator_listing(_published_flow(spark, folder).dimension, page, limit, term)
 
 
 def lookup_operator(spark: SparkSession, folder: str, cnpj: str | None = None) -> DataFrame:
     """The dimension row of one tax ID (default: the smallest tax ID present)."""
-    dimension = _flow(spark, folder).dimension
+    dimension = _published_flow(spark, folder).dimension
     key = cnpj if cnpj is not None else lookups.first_cnpj(dimension)
     return lookups.lookup_operator(dimension, key)
 
 
 def operator_history(spark: SparkSession, folder: str, cnpj: str | None = None) -> DataFrame:
     """All expense entries of one operator, newest first (default: smallest tax ID)."""
-    flow = _flow(spark, folder)
+    flow = _published_flow(spark, folder)
     key = cnpj if cnpj is not None else lookups.first_cnpj(flow.dimension)
     return lookups.operator_history(flow.fact, flow.dimension, key)
 
@@ -245,9 +260,9 @@ def registry_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.registry_key_conflicts(TableFolder(spark, folder).operator_registry())
 
 
-def registry_by_cnpj_job(spark: SparkSession, folder: str) -> DataFrame:
+def registry_by_cnpj(spark: SparkSession, folder: str) -> DataFrame:
     """The registry reduced to one row per tax ID text (first registration)."""
-    reduced = registry_by_cnpj(TableFolder(spark, folder).operator_registry())
+    reduced = enrichment.registry_by_cnpj(TableFolder(spark, folder).operator_registry())
     return reduced.select(*REGISTRY_BY_CNPJ_COLUMNS)
 
 
@@ -260,3 +275,115 @@ def cnpj_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Tax IDs whose expense lines carry several names, with the canonical one."""
     return audit.cnpj_name_variants(_flow(spark, folder).identified_lines)
 
+
+
+# Archives and listings --------------------------------------------------------
+
+
+def archive_member_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive member with status, encoding, separator, header and line count."""
+    inventory = archive_source.member_inventory(TableFolder(spark, folder).ledger_archives())
+    return inventory.drop("error")
+
+
+def ingest_ledger_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All quarterly ZIP archives extracted into the canonical expense ledger.
+
+    The ledger table and the member report (corrupt archives, unreadable
+    members) are written under a fresh run folder; the ledger is returned.
+    """
+    run = new_run_folder(spark, "archive-ingest")
+    extracted, _ = publish.ingest_archives(spark, TableFolder(spark, folder).ledger_archives(), run)
+    return extracted
+
+
+def combined_expense_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed-lines ledger and the archive ledger appended into one table."""
+    tables = TableFolder(spark, folder)
+    landed = ledger.expense_ledger(tables.ledger_lines())
+    extracted = archive_source.archive_expense_ledger(tables.ledger_archives()).drop("archive_id")
+    run = new_run_folder(spark, "combined-ledger")
+    path = f"{run}/expense_ledger"
+    landed.write.mode("overwrite").parquet(path)
+    extracted.write.mode("append").parquet(path)
+    return spark.read.parquet(path).select(*landed.columns)
+
+
+def listing_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive and folder links of the fetched listing pages, as absolute URLs."""
+    links = listings.listing_links(TableFolder(spark, folder).listing_pages())
+    return links.select("page_id", "position", "href", "url", "name", "kind")
+
+
+def manifest_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed archives with year and quarter from the file name."""
+    links = listings.listing_links(TableFolder(spark, folder).listing_pages())
+    return manifest.manifest_periods(links).drop("page_url")
+
+
+def latest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, the latest archives under the three newest year folders."""
+    links = listings.listing_links(TableFolder(spark, folder).listing_pages())
+    return manifest.latest_files(links)
+
+
+def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest archives per site that are not yet in the landing area."""
+    tables = TableFolder(spark, folder)
+    run = new_run_folder(spark, "archive-manifest")
+    return publish.publish_archive_manifest(
+        spark, tables.listing_pages(), tables.landed_files(), run
+    )
+
+
+# Publishing -------------------------------------------------------------------
+
+
+def stage_csv_handoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated table written as ``;`` UTF-8 text and read back unchanged."""
+    path = f"{new_run_folder(spark, 'stage-handoff')}/consolidated_csv"
+    delimited.write_stage_csv(_flow(spark, folder).consolidated, path, first_batch=True)
+    return delimited.read_stage_csv(spark, path, CONSOLIDATED)
+
+
+def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the fact and dimension tables; returns the fact rows."""
+    flow = _flow(spark, folder)
+    run = new_run_folder(spark, "star-schema")
+    fact, _ = publish.publish_star_schema(spark, flow.enriched_ordered, run)
+    return fact
+
+
+def format_report_ptbr(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows rendered for Brazilian display: ``1.234,50`` and ``dd/MM/yyyy``."""
+    fact = _flow(spark, folder).fact
+    return fact.select(
+        "cnpj",
+        format_dmy_date(F.col("data_referencia")).alias("data_text"),
+        format_brl_money(F.col("valor_despesa")).alias("valor_text"),
+    )
+
+
+def expense_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the whole expense flow, publishing every table; returns the audit counts."""
+    tables = TableFolder(spark, folder)
+    run = publish.run_expense_pipeline(
+        spark,
+        tables.ledger_lines(),
+        tables.operator_registry(),
+        new_run_folder(spark, "expense-pipeline"),
+    )
+    return spark.read.parquet(f"{run.folder}/audit_counts")
+
+
+# DuckDB SQL stating what the composed jobs return.
+
+FORMAT_REPORT_PTBR_SQL = EXPENSE_FLOW_SQL + """
+SELECT cnpj, coalesce(strftime(data_referencia, '%d/%m/%Y'), '-') AS data_text,
+       coalesce(translate(format('{:,.2f}', valor_despesa), ',.', '.,'), '0,00') AS valor_text
+FROM fact
+"""
+
+STAGE_CSV_HANDOFF_SQL = CONSOLIDATED_SQL
+
+LOAD_STAR_SCHEMA_SQL = FACT_SQL

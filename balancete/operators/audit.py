@@ -129,3 +129,85 @@ def cnpj_name_variants(identified: DataFrame) -> DataFrame:
         )
         .filter(F.col("names") >= 2)
     )
+
+
+# DuckDB SQL stating what each audit returns.
+
+DUPLICATE_LINES_SQL = """
+SELECT archive, member, line_no, loaded_at, count(*) AS copies
+FROM ledger_lines
+GROUP BY archive, member, line_no, data, reg_ans, cd_conta_contabil, descricao,
+         vl_saldo_inicial, vl_saldo_final, loaded_at
+HAVING count(*) >= 2
+"""
+
+RESTATED_LINES_SQL = """
+WITH g AS (
+    SELECT archive, member, line_no, count(DISTINCT loaded_at) AS versions,
+           min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+    FROM ledger_lines GROUP BY archive, member, line_no HAVING count(DISTINCT loaded_at) >= 2),
+t AS (SELECT DISTINCT archive, member, line_no, loaded_at, vl_saldo_final FROM ledger_lines)
+SELECT g.archive, g.member, g.line_no, g.versions, g.first_loaded_at, g.last_loaded_at,
+       f.vl_saldo_final AS first_amount_text, l.vl_saldo_final AS last_amount_text
+FROM g
+JOIN t f ON f.archive = g.archive AND f.member = g.member AND f.line_no = g.line_no AND f.loaded_at = g.first_loaded_at
+JOIN t l ON l.archive = g.archive AND l.member = g.member AND l.line_no = g.line_no AND l.loaded_at = g.last_loaded_at
+"""
+
+AMOUNT_PARSE_FAILURES_SQL = """
+SELECT member, vl_saldo_final AS amount_text, count(*) AS lines
+FROM ledger_lines
+WHERE cd_conta_contabil LIKE '4%' AND vl_saldo_final IS NOT NULL
+  AND TRY_CAST(replace(replace(vl_saldo_final, '.', ''), ',', '.') AS DECIMAL(15,2)) IS NULL
+GROUP BY member, vl_saldo_final
+"""
+
+UNMATCHED_OPERATOR_LINES_SQL = """
+SELECT reg_ans, count(*) AS lines,
+       coalesce(CAST(sum(CASE WHEN vl_saldo_final IS NULL THEN NULL
+            ELSE coalesce(TRY_CAST(replace(replace(vl_saldo_final, '.', ''), ',', '.') AS DECIMAL(15,2)), 0) END)
+            AS DECIMAL(25,2)), CAST(0 AS DECIMAL(25,2))) AS amount,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM ledger_lines l
+WHERE cd_conta_contabil LIKE '4%'
+  AND NOT EXISTS (SELECT 1 FROM operator_registry r WHERE r.registro_operadora = l.reg_ans)
+GROUP BY reg_ans
+"""
+
+REGISTRY_KEY_CONFLICTS_SQL = """
+SELECT registro_operadora, count(*) AS rows, count(DISTINCT cnpj) AS cnpjs,
+       count(DISTINCT razao_social) AS names, count(DISTINCT uf) AS states
+FROM operator_registry GROUP BY registro_operadora HAVING count(*) >= 2
+"""
+
+CNPJ_CHECKS_SQL = """
+WITH c AS (SELECT cnpj, count(*) AS registrations, regexp_replace(cnpj, '[^0-9]', '', 'g') AS d
+           FROM operator_registry GROUP BY cnpj),
+s AS (SELECT *,
+        CASE WHEN length(d) = 14 THEN list_sum(list_transform(range(1, 13),
+            lambda i: (ascii(substr(d, i, 1)) - 48) * [5,4,3,2,9,8,7,6,5,4,3,2][i])) END AS s1,
+        CASE WHEN length(d) = 14 THEN list_sum(list_transform(range(1, 14),
+            lambda i: (ascii(substr(d, i, 1)) - 48) * [6,5,4,3,2,9,8,7,6,5,4,3,2][i])) END AS s2
+      FROM c)
+SELECT cnpj, d AS digits,
+       coalesce(length(d) = 14 AND d <> repeat(substr(d, 1, 1), 14)
+           AND ascii(substr(d, 13, 1)) - 48 = CASE WHEN s1 % 11 < 2 THEN 0 ELSE 11 - s1 % 11 END
+           AND ascii(substr(d, 14, 1)) - 48 = CASE WHEN s2 % 11 < 2 THEN 0 ELSE 11 - s2 % 11 END, false) AS valid,
+       registrations
+FROM s
+"""
+
+CNPJ_NAME_VARIANTS_SQL = """
+WITH j AS (
+    SELECT l.loaded_at, l.archive, l.member, l.line_no, r.snapshot_at, r.cnpj AS "CNPJ", r.razao_social
+    FROM ledger_lines l JOIN operator_registry r ON l.reg_ans = r.registro_operadora
+    WHERE l.cd_conta_contabil LIKE '4%' AND r.cnpj IS NOT NULL),
+first AS (
+    SELECT "CNPJ", razao_social AS canonical_name FROM (
+        SELECT "CNPJ", razao_social, ROW_NUMBER() OVER (PARTITION BY "CNPJ"
+            ORDER BY loaded_at, archive, member, line_no, snapshot_at) AS rn FROM j) WHERE rn = 1)
+SELECT g."CNPJ", f.canonical_name, g.names, g.rows
+FROM (SELECT "CNPJ", count(DISTINCT razao_social) AS names, count(*) AS rows FROM j GROUP BY "CNPJ"
+      HAVING count(DISTINCT razao_social) >= 2) g
+JOIN first f ON f."CNPJ" = g."CNPJ"
+"""

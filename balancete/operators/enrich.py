@@ -55,3 +55,11 @@ def enrich(
         .withColumn("UF", F.coalesce(F.col("_uf"), F.lit(UNKNOWN_ATTRIBUTE)))
         .drop("_modalidade", "_uf")
     )
+
+
+REGISTRY_BY_CNPJ_SQL = """
+SELECT cnpj, registro_operadora, razao_social, modalidade, uf, snapshot_at FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY cnpj ORDER BY snapshot_at, registro_operadora) AS rn
+    FROM operator_registry WHERE cnpj IS NOT NULL)
+WHERE rn = 1
+"""

@@ -86,3 +86,46 @@ def union_ledgers(*ledgers: DataFrame) -> DataFrame:
             part, allowMissingColumns=True
         )
     return combined
+
+
+# DuckDB SQL stating what the column jobs return.
+
+PARSED_AMOUNTS_SQL = """
+SELECT archive, member, line_no, loaded_at, vl_saldo_final AS amount_text,
+       CASE WHEN vl_saldo_final IS NULL THEN NULL
+            ELSE coalesce(TRY_CAST(replace(replace(vl_saldo_final, '.', ''), ',', '.') AS DECIMAL(15,2)),
+                          CAST(0 AS DECIMAL(15,2))) END AS amount
+FROM ledger_lines
+"""
+
+COERCED_AMOUNTS_SQL = """
+SELECT archive, member, line_no, loaded_at, vl_saldo_final AS amount_text,
+       coalesce(TRY_CAST(vl_saldo_final AS DECIMAL(15,2)), CAST(0 AS DECIMAL(15,2))) AS amount
+FROM ledger_lines
+"""
+
+MEMBER_PERIODS_SQL = """
+SELECT member,
+       coalesce(TRY_CAST(regexp_extract(member, '([0-9])T', 1) AS INTEGER), 0) AS trimestre,
+       coalesce(TRY_CAST(regexp_extract(member, '([0-9]{4})', 1) AS INTEGER), 0) AS ano,
+       count(*) AS lines
+FROM ledger_lines GROUP BY member
+"""
+
+MEMBER_QUARTER_DATES_SQL = """
+SELECT member, ano, trimestre,
+       make_date(ano, CASE WHEN trimestre BETWEEN 1 AND 4 THEN trimestre * 3 - 2 ELSE 1 END, 1) AS data_referencia
+FROM (SELECT DISTINCT member,
+             coalesce(TRY_CAST(regexp_extract(member, '([0-9])T', 1) AS INTEGER), 0) AS trimestre,
+             coalesce(TRY_CAST(regexp_extract(member, '([0-9]{4})', 1) AS INTEGER), 0) AS ano
+      FROM ledger_lines)
+"""
+
+EXPENSE_LEDGER_SQL = """
+SELECT reg_ans, cd_conta_contabil, descricao,
+       CASE WHEN vl_saldo_final IS NULL THEN NULL
+            ELSE coalesce(TRY_CAST(replace(replace(vl_saldo_final, '.', ''), ',', '.') AS DECIMAL(15,2)),
+                          CAST(0 AS DECIMAL(15,2))) END AS vl_saldo_final,
+       member AS arquivo_origem
+FROM ledger_lines WHERE cd_conta_contabil LIKE '4%'
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.text import contains_like
+from balancete.functions.text import ascii_lower_text, contains_like
+from balancete.plans.expense_flow import EXPENSE_FLOW_SQL
 from balancete.operators.ordering import number_rows
 
 
@@ -75,3 +76,47 @@ def first_cnpj(dimension: DataFrame) -> Column:
 
 def _as_column(value: "str | Column") -> Column:
     return value if isinstance(value, Column) else F.lit(value)
+
+
+def _ascii_fold_sql(expr: str) -> str:
+    return f"translate({expr}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def search_operators_sql(term: str | None) -> str:
+    """DuckDB SQL of :func:`search_operators` over the flow's dimension."""
+    if not term:
+        return EXPENSE_FLOW_SQL + "SELECT cnpj, razao_social, uf, modalidade FROM dimension"
+    pattern = "'%" + ascii_lower_text(term).replace("'", "''") + "%'"
+    return EXPENSE_FLOW_SQL + (
+        "SELECT cnpj, razao_social, uf, modalidade FROM dimension "
+        f"WHERE {_ascii_fold_sql('razao_social')} LIKE {pattern} "
+        f"OR {_ascii_fold_sql('cnpj')} LIKE {pattern}"
+    )
+
+
+def operator_listing_sql(page: int = 1, limit: int = 10, term: str | None = None) -> str:
+    """DuckDB SQL of :func:`operator_listing`."""
+    found = search_operators_sql(term)
+    lo, hi = (page - 1) * limit + 1, page * limit
+    return f"""
+SELECT * FROM (
+    SELECT ROW_NUMBER() OVER (ORDER BY razao_social, cnpj) AS position, cnpj, razao_social, uf, modalidade,
+           count(*) OVER () AS total, CAST(ceil(count(*) OVER () / {limit}) AS BIGINT) AS pages
+    FROM ({found}) AS found)
+WHERE position BETWEEN {lo} AND {hi}
+"""
+
+
+SEARCH_SAUDE_SQL = search_operators_sql("saude")
+FIRST_PAGE_SQL = operator_listing_sql()
+
+LOOKUP_FIRST_CNPJ_SQL = EXPENSE_FLOW_SQL + """
+SELECT cnpj, razao_social, uf, modalidade FROM dimension
+WHERE cnpj = (SELECT min(cnpj) FROM dimension)
+"""
+
+HISTORY_FIRST_CNPJ_SQL = EXPENSE_FLOW_SQL + """
+SELECT ROW_NUMBER() OVER (ORDER BY data_referencia DESC, valor_despesa DESC) AS position,
+       data_referencia, valor_despesa
+FROM fact WHERE cnpj = (SELECT min(cnpj) FROM dimension)
+"""

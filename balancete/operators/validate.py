@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.cnpj import cnpj_is_valid
+from balancete.functions.cnpj import cnpj_digits, cnpj_digits_valid
 from balancete.functions.text import is_blank_name
 
 # Rejection reasons, in the order the rules are checked.
@@ -14,10 +14,14 @@ REASON_AMOUNT = "Valor Zerado ou Negativo"
 REASON_NAME = "Razão Social Vazia"
 
 
-def rejection_reason(cnpj: Column, amount: Column, name: Column) -> Column:
-    """The first failing rule's reason, or null for a valid entry."""
+def rejection_reason(cnpj_ok: Column, amount: Column, name: Column) -> Column:
+    """The first failing rule's reason, or null for a valid entry.
+
+    ``cnpj_ok`` is the tax-ID check, computed beforehand in its own column so
+    the digit arithmetic is evaluated once per row.
+    """
     return (
-        F.when(~cnpj_is_valid(cnpj), F.lit(REASON_CNPJ))
+        F.when(~cnpj_ok, F.lit(REASON_CNPJ))
         .when(amount.isNull() | (amount <= 0), F.lit(REASON_AMOUNT))
         .when(is_blank_name(name), F.lit(REASON_NAME))
     )
@@ -25,10 +29,13 @@ def rejection_reason(cnpj: Column, amount: Column, name: Column) -> Column:
 
 def with_rejection_reason(consolidated: DataFrame) -> DataFrame:
     """Adds ``motivo_rejeicao`` to every entry."""
-    return consolidated.withColumn(
-        "motivo_rejeicao",
-        rejection_reason(F.col("CNPJ"), F.col("ValorDespesas"), F.col("RazaoSocial")),
+    checked = consolidated.withColumn("_cnpj_digits", cnpj_digits(F.col("CNPJ"))).withColumn(
+        "_cnpj_ok", cnpj_digits_valid(F.col("_cnpj_digits"))
     )
+    return checked.withColumn(
+        "motivo_rejeicao",
+        rejection_reason(F.col("_cnpj_ok"), F.col("ValorDespesas"), F.col("RazaoSocial")),
+    ).drop("_cnpj_digits", "_cnpj_ok")
 
 
 def valid_entries(validated: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
-"""The expense flow as one lazy plan: raw lines and registry to star schema.
-
-``ExpenseFlow`` builds each stage once and hands out DataFrames; nothing runs
-until an action. The only eager step is a row count of the registry, which
-bounds every registry-derived join side and decides whether it is broadcast.
+"""The expense flow: raw lines and registry to star schema.
+
+``ExpenseFlow`` builds each stage once and hands out DataFrames. Stages are
+lazy, with two eager steps: a row count of the registry, which bounds every
+registry-derived join side and decides whether it is broadcast; and, when a
+work folder is given, one write of the enriched entries. The fact and the
+dimension both derive from the enriched entries, so a job that needs both
+(the star join and most reports) reads that written table twice instead of
+running the whole flow twice.
 """
 
 from __future__ import annotations
@@ -22,14 +26,19 @@ from balancete.sources.tables import TableFolder
 class ExpenseFlow:
     """Stages of the expense flow over one ledger and one registry."""
 
-    def __init__(self, ledger: DataFrame, registry: DataFrame):
+    def __init__(
+        self, ledger: DataFrame, registry: DataFrame, work_folder: str | None = None
+    ):
         self.ledger = ledger
         self.registry = registry
+        self.work_folder = work_folder
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "ExpenseFlow":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, work_folder: str | None = None
+    ) -> "ExpenseFlow":
         tables = TableFolder(spark, folder)
-        return cls(tables.ledger_lines(), tables.operator_registry())
+        return cls(tables.ledger_lines(), tables.operator_registry(), work_folder)
 
     @cached_property
     def registry_rows(self) -> int:
@@ -78,8 +87,14 @@ class ExpenseFlow:
 
     @cached_property
     def enriched_ordered(self) -> DataFrame:
+        """Enriched entries with their line-order columns; written once if a work folder is set."""
         valid = validate.valid_entries(self.validated_ordered)
-        return enrichment.enrich(valid, self.registry, self.registry_rows)
+        enriched = enrichment.enrich(valid, self.registry, self.registry_rows)
+        if self.work_folder is None:
+            return enriched
+        path = f"{self.work_folder}/enriched"
+        enriched.write.mode("overwrite").parquet(path)
+        return enriched.sparkSession.read.parquet(path)
 
     @cached_property
     def enriched(self) -> DataFrame:
