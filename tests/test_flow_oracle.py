@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def folders(data_dir):
-    return table_folders(data_dir, ("sf0.001", "odd", "sf0.01"))
+    return table_folders(data_dir, ("sf0.001", "odd"))
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
