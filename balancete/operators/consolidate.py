@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import parse_brl_amount
+from balancete.functions.cnpj import cnpj_is_valid
 from balancete.functions.periods import lineage_quarter, lineage_year
 from balancete.functions.text import MISSING_TEXT
 from balancete.operators.ledger import EXPENSE_ACCOUNT_PREFIX, expense_lines
@@ -21,13 +22,23 @@ from balancete.plans.sizing import bounded_broadcast
 CONSOLIDATED_COLUMNS = ("CNPJ", "RazaoSocial", "Trimestre", "Ano", "ValorDespesas")
 
 
+# Column carrying the tax-ID check from the registry side of the join.
+CNPJ_VALID = "cnpj_valid"
+
+
 def registry_identity(registry: DataFrame) -> DataFrame:
-    """Registry columns the ledger join needs, under their consolidated names."""
+    """Registry columns the ledger join needs, under their consolidated names.
+
+    The tax-ID check depends only on the ID text, and every consolidated ID
+    comes from the registry (or is the ``N/A`` sentinel), so it is computed
+    here once per registry row instead of once per ledger line.
+    """
     return registry.select(
         F.col("registro_operadora"),
         F.col("cnpj").alias("CNPJ"),
         F.col("razao_social").alias("RazaoSocial"),
         F.col("snapshot_at"),
+        cnpj_is_valid(F.col("cnpj")).alias(CNPJ_VALID),
     )
 
 
@@ -92,6 +103,7 @@ def finish_consolidation(named: DataFrame) -> DataFrame:
         {
             "CNPJ": F.coalesce(F.col("CNPJ"), F.lit(MISSING_TEXT)),
             "RazaoSocial": F.coalesce(F.col("RazaoSocial"), F.lit(MISSING_TEXT)),
+            CNPJ_VALID: F.coalesce(F.col(CNPJ_VALID), F.lit(False)),
         }
     )
 
@@ -105,4 +117,4 @@ def consolidate(
     """Consolidated entries, carrying the line-order columns for later first-row picks."""
     joined = identified_expense_lines(ledger, registry, registry_rows, prefix)
     named = apply_canonical_names(joined, registry_rows)
-    return finish_consolidation(named).select(*CONSOLIDATED_COLUMNS, *LINE_ORDER)
+    return finish_consolidation(named).select(*CONSOLIDATED_COLUMNS, *LINE_ORDER, CNPJ_VALID)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.cnpj import cnpj_digits, cnpj_digits_valid
 from balancete.functions.text import is_blank_name
+from balancete.operators.consolidate import CNPJ_VALID
 
 # Rejection reasons, in the order the rules are checked.
 REASON_CNPJ = "CNPJ Inválido"
@@ -28,14 +29,19 @@ def rejection_reason(cnpj_ok: Column, amount: Column, name: Column) -> Column:
 
 
 def with_rejection_reason(consolidated: DataFrame) -> DataFrame:
-    """Adds ``motivo_rejeicao`` to every entry."""
-    checked = consolidated.withColumn("_cnpj_digits", cnpj_digits(F.col("CNPJ"))).withColumn(
-        "_cnpj_ok", cnpj_digits_valid(F.col("_cnpj_digits"))
-    )
-    return checked.withColumn(
+    """Adds ``motivo_rejeicao`` to every entry.
+
+    When the entries carry the tax-ID check from consolidation (column
+    ``cnpj_valid``) it is used as is; otherwise the check runs on each entry.
+    """
+    if CNPJ_VALID in consolidated.columns:
+        cnpj_ok = F.col(CNPJ_VALID)
+    else:
+        cnpj_ok = cnpj_digits_valid(cnpj_digits(F.col("CNPJ")))
+    return consolidated.withColumn(
         "motivo_rejeicao",
-        rejection_reason(F.col("_cnpj_ok"), F.col("ValorDespesas"), F.col("RazaoSocial")),
-    ).drop("_cnpj_digits", "_cnpj_ok")
+        rejection_reason(cnpj_ok, F.col("ValorDespesas"), F.col("RazaoSocial")),
+    ).drop(CNPJ_VALID)
 
 
 def valid_entries(validated: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class ExpenseFlow:
     def consolidated_ordered(self) -> DataFrame:
         named = consolidation.apply_canonical_names(self.identified_lines, self.registry_rows)
         return consolidation.finish_consolidation(named).select(
-            *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER
+            *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
         )
 
     @cached_property

@@ -116,7 +116,7 @@ class LedgerStreamJob:
                 .drop("canonical_name")
             )
             consolidated = consolidation.finish_consolidation(named).select(
-                *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER
+                *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
             )
             _write_batch(
                 validate.with_rejection_reason(consolidated), self.validated_path, batch_id
