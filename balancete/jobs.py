@@ -255,6 +255,11 @@ def unmatched_operator_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audit.unmatched_operator_lines(flow.ledger, flow.registry, flow.registry_rows)
 
 
+def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense lines landing more than 75 days after their quarter, per operator and period."""
+    return audit.late_landing_lines(TableFolder(spark, folder).ledger_lines())
+
+
 def registry_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Registration numbers that occur more than once in the registry."""
     return audit.registry_key_conflicts(TableFolder(spark, folder).operator_registry())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import brl_amount_unreadable, parse_brl_amount
 from balancete.functions.cnpj import cnpj_digits, cnpj_digits_valid
+from balancete.functions.periods import lineage_quarter, lineage_year, quarter_start_date
 from balancete.operators.ledger import EXPENSE_ACCOUNT_PREFIX, expense_lines
 from balancete.operators.ordering import LINE_ORDER
 from balancete.plans.sizing import bounded_broadcast
@@ -211,3 +212,54 @@ FROM (SELECT "CNPJ", count(DISTINCT razao_social) AS names, count(*) AS rows FRO
       HAVING count(DISTINCT razao_social) >= 2) g
 JOIN first f ON f."CNPJ" = g."CNPJ"
 """
+
+
+# Days after a quarter's end within which its lines usually land.
+LANDING_GRACE_DAYS = 75
+
+
+def late_landing_lines(
+    ledger: DataFrame,
+    grace_days: int = LANDING_GRACE_DAYS,
+    prefix: str = EXPENSE_ACCOUNT_PREFIX,
+) -> DataFrame:
+    """Expense lines landing more than ``grace_days`` after their filing quarter ended.
+
+    The period is the member's lineage year and quarter; members without a
+    year or with a quarter outside 1-4 have no quarter end and are left out.
+    One row per (reg_ans, year, quarter) with late lines, their count, the
+    largest delay in days and the landing span.
+    """
+    ano = lineage_year(F.col("member"))
+    trimestre = lineage_quarter(F.col("member"))
+    quarter_end = F.date_sub(F.add_months(quarter_start_date(ano, trimestre), 3), 1)
+    delay = F.datediff(F.to_date(F.col("loaded_at")), quarter_end)
+    dated = (
+        expense_lines(ledger, prefix)
+        .select("reg_ans", "loaded_at", ano.alias("ano"), trimestre.alias("trimestre"), "member")
+        .filter((F.col("ano") > 0) & F.col("trimestre").between(1, 4))
+        .withColumn("delay_days", delay)
+        .filter(F.col("delay_days") > grace_days)
+    )
+    return dated.groupBy("reg_ans", "ano", "trimestre").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.max("delay_days").cast("int").alias("max_delay_days"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
+LATE_LANDING_LINES_SQL = """
+WITH dated AS (
+    SELECT reg_ans, loaded_at,
+           coalesce(TRY_CAST(regexp_extract(member, '([0-9]{4})', 1) AS INTEGER), 0) AS ano,
+           coalesce(TRY_CAST(regexp_extract(member, '([0-9])T', 1) AS INTEGER), 0) AS trimestre
+    FROM ledger_lines WHERE cd_conta_contabil LIKE '4%'),
+late AS (
+    SELECT *, date_diff('day', CAST(make_date(ano, trimestre * 3 - 2, 1) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE),
+                        CAST(loaded_at AS DATE)) AS delay_days
+    FROM dated WHERE ano > 0 AND trimestre BETWEEN 1 AND 4)
+SELECT reg_ans, ano, trimestre, count(*) AS late_lines, CAST(max(delay_days) AS INTEGER) AS max_delay_days,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM late WHERE delay_days > 75 GROUP BY reg_ans, ano, trimestre
+"""
