@@ -8,19 +8,18 @@ streams write under the session's checkpoint folder (see ``plans.workspace``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from balancete.functions.formatting import format_brl_money, format_dmy_date
 from balancete.operators import audit, ledger, lookups, manifest, reports
-from balancete.plans import publish
-from balancete.schemas import CONSOLIDATED
-from balancete.sources import archives as archive_source
-from balancete.sources import delimited, listings
 from balancete.operators import enrich as enrichment
 from balancete.operators.enrich import REGISTRY_BY_CNPJ_COLUMNS
+from balancete.plans import publish
 from balancete.plans.expense_flow import CONSOLIDATED_SQL, EXPENSE_FLOW_SQL, FACT_SQL, ExpenseFlow
 from balancete.plans.workspace import new_run_folder
+from balancete.schemas import CONSOLIDATED
+from balancete.sources import archives as archive_source
+from balancete.sources import delimited, listings
 from balancete.sources.tables import TableFolder
 
 
@@ -352,9 +351,12 @@ def stage_csv_handoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Publishes the fact and dimension tables; returns the fact rows."""
-    flow = _flow(spark, folder)
+    """Publishes the fact and dimension tables; returns the fact rows.
+
+    Both tables derive from the enriched entries, which are written once first.
+    """
     run = new_run_folder(spark, "star-schema")
+    flow = ExpenseFlow.from_folder(spark, folder, run)
     fact, _ = publish.publish_star_schema(spark, flow.enriched_ordered, run)
     return fact
 

@@ -1,6 +1,10 @@
-"""Quarterly ZIP archives: member inventory and extraction of ledger lines.
+"""Ledger files: quarterly ZIP archives and loose CSV/TXT files.
 
-An archive row holds the ZIP bytes. Spark hands archives to Python workers in
+Both are inventoried (status, encoding, separator, header, line count) and
+extracted into the canonical ledger columns by the same per-file rules.
+
+An archive row holds the ZIP bytes; loose files are read with Spark's
+``binaryFile`` source. Spark hands archives to Python workers in
 Arrow batches (``mapInPandas``); each worker opens its archives with the
 standard ``zipfile`` module and yields bounded batches of rows, so a large
 archive streams through without being decoded whole. Everything after the
@@ -87,22 +91,22 @@ def is_read_member(name: str) -> bool:
     return name.lower().endswith(READ_SUFFIXES)
 
 
-def _open_without_bom(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
-    stream = zf.open(info)
-    buffered = io.BufferedReader(stream, _CHUNK)
+def _open_without_bom(opener):
+    """``opener()`` gives a fresh binary stream of one file; a leading BOM is skipped."""
+    buffered = io.BufferedReader(opener(), _CHUNK)
     if buffered.peek(len(UTF8_BOM))[: len(UTF8_BOM)] == UTF8_BOM:
         buffered.read(len(UTF8_BOM))
     return buffered
 
 
-def detect_encoding(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str:
-    """'UTF-8' if the whole member (after a BOM) decodes strictly, else 'ISO-8859-1'.
+def detect_encoding(opener) -> str:
+    """'UTF-8' if the whole file (after a BOM) decodes strictly, else 'ISO-8859-1'.
 
-    Reading the member to its end also verifies its checksum.
+    Reading a ZIP member to its end also verifies its checksum.
     """
     decoder = codecs.getincrementaldecoder("utf-8")("strict")
     valid = True
-    with _open_without_bom(zf, info) as raw:
+    with _open_without_bom(opener) as raw:
         while True:
             chunk = raw.read(_CHUNK)
             if not chunk:
@@ -124,9 +128,9 @@ def normalize_header(name: str) -> str:
     return name.replace('"', "").strip().upper()
 
 
-def _header_and_records(zf, info, encoding):
-    """(separator, header names, record iterator) of one member."""
-    text = io.TextIOWrapper(_open_without_bom(zf, info), encoding=encoding, newline="")
+def _header_and_records(opener, encoding):
+    """(text stream, separator, header names, record iterator) of one file."""
+    text = io.TextIOWrapper(_open_without_bom(opener), encoding=encoding, newline="")
     first = text.readline()
     line = first.rstrip("\r\n")
     separator = ";" if len(line.split(";")) >= 2 else ","
@@ -136,6 +140,54 @@ def _header_and_records(zf, info, encoding):
     return text, separator, header, records
 
 
+_READ_ERRORS = (zipfile.BadZipFile, OSError, EOFError, ValueError, csv.Error)
+
+
+def _member_opener(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
+    return lambda: zf.open(info)
+
+
+def _describe(opener) -> tuple:
+    """(status, encoding, separator, header, data lines, error) of one readable file."""
+    try:
+        encoding = detect_encoding(opener)
+        text, separator, header, records = _header_and_records(opener, encoding)
+        with text:
+            count = sum(1 for rec in records if rec)
+        return (STATUS_READ, encoding, separator, header, count, None)
+    except _READ_ERRORS as exc:
+        return (STATUS_UNREADABLE, None, None, None, None, repr(exc))
+
+
+def _line_batches(key, name: str, opener, columns) -> Iterator[pd.DataFrame]:
+    """Data records of one file in canonical columns, in batches of bounded size.
+
+    A file that cannot be read to its end yields nothing.
+    """
+    try:
+        encoding = detect_encoding(opener)
+    except _READ_ERRORS:
+        return
+    text, _, header, records = _header_and_records(opener, encoding)
+    positions = _role_positions(header)
+    rows = []
+    with text:
+        for record_no, rec in enumerate(records, start=1):
+            if not rec:
+                continue
+            values = []
+            for field in _LINE_FIELDS:
+                pos = positions[field]
+                value = rec[pos] if pos is not None and pos < len(rec) else None
+                values.append(value if value != "" else None)
+            rows.append((key, name, record_no, *values))
+            if len(rows) >= _BATCH_ROWS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
+
+
 def _role_positions(header: list[str]) -> dict[str, int | None]:
     positions = {}
     for role, aliases in LEDGER_ALIASES.items():
@@ -166,14 +218,8 @@ def inventory_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
                     if not is_read_member(info.filename):
                         out.append((archive_id, info.filename, STATUS_IGNORED, None, None, None, None, None))
                         continue
-                    try:
-                        encoding = detect_encoding(zf, info)
-                        text, separator, header, records = _header_and_records(zf, info, encoding)
-                        with text:
-                            count = sum(1 for rec in records if rec)
-                        out.append((archive_id, info.filename, STATUS_READ, encoding, separator, header, count, None))
-                    except (zipfile.BadZipFile, OSError, EOFError, ValueError, csv.Error) as exc:
-                        out.append((archive_id, info.filename, STATUS_UNREADABLE, None, None, None, None, repr(exc)))
+                    opener = _member_opener(zf, info)
+                    out.append((archive_id, info.filename, *_describe(opener)))
         yield pd.DataFrame(out, columns=INVENTORY_SCHEMA.fieldNames())
 
 
@@ -193,28 +239,7 @@ def extract_archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                 for info in zf.infolist():
                     if info.is_dir() or not is_read_member(info.filename):
                         continue
-                    try:
-                        encoding = detect_encoding(zf, info)
-                    except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                        continue
-                    text, _, header, records = _header_and_records(zf, info, encoding)
-                    positions = _role_positions(header)
-                    rows = []
-                    with text:
-                        for record_no, rec in enumerate(records, start=1):
-                            if not rec:
-                                continue
-                            values = []
-                            for field in _LINE_FIELDS:
-                                pos = positions[field]
-                                value = rec[pos] if pos is not None and pos < len(rec) else None
-                                values.append(value if value != "" else None)
-                            rows.append((archive_id, info.filename, record_no, *values))
-                            if len(rows) >= _BATCH_ROWS:
-                                yield pd.DataFrame(rows, columns=columns)
-                                rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=columns)
+                    yield from _line_batches(archive_id, info.filename, _member_opener(zf, info), columns)
 
 
 def member_inventory(archives: DataFrame) -> DataFrame:
@@ -254,8 +279,70 @@ def archive_expense_ledger(
     )
 
 
-def member_base_name(path: str) -> str:
-    return posixpath.basename(path)
+FILE_LINES_SCHEMA = StructType(
+    [StructField("path", StringType()), *[f for f in RAW_LINES_SCHEMA.fields if f.name != "archive_id"]]
+)
+
+FILE_INVENTORY_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        *[f for f in INVENTORY_SCHEMA.fields if f.name not in ("archive_id", "member")],
+    ]
+)
+
+
+def extract_file_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: data records of loose files (``path``, ``content`` rows)."""
+    columns = ["path", *RAW_LINES_SCHEMA.fieldNames()[1:]]
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            if not is_read_member(path):
+                continue
+            data = bytes(content)
+            yield from _line_batches(path, posixpath.basename(path), lambda: io.BytesIO(data), columns)
+
+
+def inventory_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: one description row per loose file."""
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"]):
+            if not is_read_member(path):
+                out.append((path, STATUS_IGNORED, None, None, None, None, None))
+                continue
+            data = bytes(content)
+            out.append((path, *_describe(lambda: io.BytesIO(data))))
+        yield pd.DataFrame(out, columns=FILE_INVENTORY_SCHEMA.fieldNames())
+
+
+def _ledger_files(spark, folder: str) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "content")
+    )
+
+
+def file_inventory(spark, folder: str) -> DataFrame:
+    """One row per file under ``folder`` with status, encoding, separator and header."""
+    return _ledger_files(spark, folder).mapInPandas(inventory_files, FILE_INVENTORY_SCHEMA)
+
+
+def file_expense_ledger(spark, folder: str, prefix: str = EXPENSE_ACCOUNT_PREFIX) -> DataFrame:
+    """Expense lines of the CSV/TXT files under ``folder``, in the canonical ledger columns.
+
+    Each file is read with the same dialect and header rules as archive
+    members; ``arquivo_origem`` is the file's base name.
+    """
+    lines = _ledger_files(spark, folder).mapInPandas(extract_file_lines, FILE_LINES_SCHEMA)
+    return lines.filter(F.col("cd_conta_contabil").startswith(prefix)).select(
+        "reg_ans",
+        "cd_conta_contabil",
+        "descricao",
+        parse_brl_amount(F.col("vl_saldo_final")).alias("vl_saldo_final"),
+        F.col("member").alias("arquivo_origem"),
+    )
 
 
 ship_by_value(__name__)

@@ -9,7 +9,10 @@ fixed lookup. Each micro-batch is processed with ``foreachBatch``:
    arrive later never rename an operator;
 3. entries are validated; valid ones are enriched and appended to the
    enriched table, rejected ones to the quarantine with their reason;
-4. per-batch partial totals are appended for the running reports.
+4. per-batch partial totals are appended for the running reports, and every
+   ``snapshot_every`` batches the last snapshot and the partial totals since
+   it are folded into a new snapshot, so reading the running totals never
+   re-aggregates the whole history.
 
 Every output is a Parquet table partitioned by ``batch_id`` and written with
 dynamic partition overwrite, so a micro-batch replayed after a failure
@@ -23,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from balancete.operators import consolidate as consolidation
 from balancete.operators import enrich as enrichment
@@ -41,6 +44,28 @@ NAMES_SCHEMA = StructType(
     ]
 )
 
+OPERATOR_TOTALS_SCHEMA = StructType(
+    [
+        StructField("CNPJ", StringType()),
+        StructField("Ano", IntegerType()),
+        StructField("Trimestre", IntegerType()),
+        StructField("total", MONEY_TOTAL),
+        StructField("entries", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+REASON_COUNTS_SCHEMA = StructType(
+    [
+        StructField("Ano", IntegerType()),
+        StructField("Trimestre", IntegerType()),
+        StructField("motivo_rejeicao", StringType()),
+        StructField("entries", LongType()),
+        StructField("amount", MONEY_TOTAL),
+        StructField("batch_id", LongType()),
+    ]
+)
+
 
 def ledger_line_stream(
     spark: SparkSession,
@@ -68,11 +93,39 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+# Batches between two snapshots of the running totals.
+SNAPSHOT_EVERY = 50
+
+_OPERATOR_KEYS = ("CNPJ", "Ano", "Trimestre")
+_REASON_KEYS = ("Ano", "Trimestre", "motivo_rejeicao")
+
+
+def _operator_measures() -> list:
+    return [
+        F.sum("total").cast(MONEY_TOTAL).alias("total"),
+        F.sum("entries").cast("long").alias("entries"),
+    ]
+
+
+def _reason_measures() -> list:
+    return [
+        F.sum("entries").cast("long").alias("entries"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
+    ]
+
+
 class LedgerStreamJob:
     """State and outputs of one incremental ledger ingestion under ``folder``."""
 
-    def __init__(self, spark: SparkSession, registry: DataFrame, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        registry: DataFrame,
+        folder: str,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
         self.spark = spark
+        self.snapshot_every = snapshot_every
         self.registry = registry
         self.folder = folder.rstrip("/")
         self.registry_rows = registry.count()
@@ -82,14 +135,28 @@ class LedgerStreamJob:
         self.quarantine_path = f"{self.folder}/quarantine"
         self.totals_path = f"{self.folder}/operator_period_deltas"
         self.reasons_path = f"{self.folder}/rejection_deltas"
+        self.totals_snapshot_path = f"{self.folder}/operator_period_snapshots"
+        self.reasons_snapshot_path = f"{self.folder}/rejection_snapshots"
         self.checkpoint_path = f"{self.folder}/checkpoint"
-        spark.createDataFrame([], NAMES_SCHEMA).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(self.names_path)
+        self._schemas = {
+            self.names_path: NAMES_SCHEMA,
+            self.totals_path: OPERATOR_TOTALS_SCHEMA,
+            self.totals_snapshot_path: OPERATOR_TOTALS_SCHEMA,
+            self.reasons_path: REASON_COUNTS_SCHEMA,
+            self.reasons_snapshot_path: REASON_COUNTS_SCHEMA,
+        }
+        for path, schema in self._schemas.items():
+            spark.createDataFrame([], schema).write.mode("append").partitionBy(
+                "batch_id"
+            ).parquet(path)
+
+    def _state(self, path: str) -> DataFrame:
+        """A batch-partitioned state table, read with its declared schema."""
+        return self.spark.read.schema(self._schemas[path]).parquet(path)
 
     def known_names(self, batch_id: int) -> DataFrame:
         """Names given by batches before ``batch_id``."""
-        names = self.spark.read.schema(NAMES_SCHEMA).parquet(self.names_path)
+        names = self._state(self.names_path)
         return names.filter(F.col("batch_id") < batch_id).select("CNPJ", "canonical_name")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,7 +169,7 @@ class LedgerStreamJob:
                 known.select("CNPJ"), "CNPJ", "left_anti"
             )
             _write_batch(first_seen, self.names_path, batch_id)
-            names = self.spark.read.schema(NAMES_SCHEMA).parquet(self.names_path).filter(
+            names = self._state(self.names_path).filter(
                 F.col("batch_id") <= batch_id
             )
             names = bounded_broadcast(
@@ -150,6 +217,43 @@ class LedgerStreamJob:
             self.reasons_path,
             batch_id,
         )
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._snapshot(
+                self.totals_path, self.totals_snapshot_path, _OPERATOR_KEYS, _operator_measures, batch_id
+            )
+            self._snapshot(
+                self.reasons_path, self.reasons_snapshot_path, _REASON_KEYS, _reason_measures, batch_id
+            )
+
+    def _latest_snapshot(self, snapshot_path: str, before: int | None = None) -> int | None:
+        """Batch id of the newest snapshot (older than ``before`` if given), or None."""
+        snapshots = self._state(snapshot_path)
+        if before is not None:
+            snapshots = snapshots.filter(F.col("batch_id") < before)
+        return snapshots.agg(F.max("batch_id")).first()[0]
+
+    def _merged(self, delta_path, snapshot_path, keys, measures, upto: int | None = None) -> DataFrame:
+        """The last snapshot plus the deltas after it, merged.
+
+        With ``upto`` (when writing the snapshot of that batch) only snapshots
+        strictly older than ``upto`` and deltas up to it are used, so a
+        replayed batch rebuilds its snapshot from the same inputs.
+        """
+        base = self._latest_snapshot(snapshot_path, before=upto)
+        deltas = self._state(delta_path)
+        if upto is not None:
+            deltas = deltas.filter(F.col("batch_id") <= upto)
+        parts = deltas
+        if base is not None:
+            snapshot = self._state(snapshot_path).filter(F.col("batch_id") == base)
+            parts = snapshot.unionByName(deltas.filter(F.col("batch_id") > base))
+        return parts.groupBy(*keys).agg(*measures()).select(
+            *[f.name for f in self._schemas[delta_path].fields if f.name != "batch_id"]
+        )
+
+    def _snapshot(self, delta_path, snapshot_path, keys, measures, batch_id: int) -> None:
+        merged = self._merged(delta_path, snapshot_path, keys, measures, upto=batch_id)
+        _write_batch(merged, snapshot_path, batch_id)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Starts the stream; with ``available_now`` it stops once the source is drained."""
@@ -173,25 +277,18 @@ class LedgerStreamJob:
         )
 
     def operator_period_totals(self) -> DataFrame:
-        """Running valid totals per (CNPJ, year, quarter): the per-batch deltas merged."""
-        return (
-            self._table(self.totals_path)
-            .groupBy("CNPJ", "Ano", "Trimestre")
-            .agg(
-                F.sum("total").cast(MONEY_TOTAL).alias("total"),
-                F.sum("entries").cast("long").alias("entries"),
-            )
+        """Running valid totals per (CNPJ, year, quarter): snapshot plus newer deltas."""
+        return self._merged(
+            self.totals_path, self.totals_snapshot_path, _OPERATOR_KEYS, _operator_measures
         )
 
     def rejection_counts(self) -> DataFrame:
         """Running entries and amounts per (year, quarter, reason), valid as null reason."""
-        return (
-            self._table(self.reasons_path)
-            .groupBy("Ano", "Trimestre", "motivo_rejeicao")
-            .agg(
-                F.sum("entries").cast("long").alias("entries"),
-                F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TOTAL).alias("amount"),
-            )
+        merged = self._merged(
+            self.reasons_path, self.reasons_snapshot_path, _REASON_KEYS, _reason_measures
+        )
+        return merged.withColumn(
+            "amount", F.coalesce(F.col("amount"), F.lit(0).cast(MONEY_TOTAL))
         )
 
 

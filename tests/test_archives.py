@@ -82,3 +82,19 @@ def test_extracted_expense_lines(archives):
         ],
         key=lambda r: (r[1], r[2] or ""),
     )
+
+
+def test_loose_files_follow_the_same_rules(spark, tmp_path):
+    from balancete.sources.archives import file_expense_ledger, file_inventory
+
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "1T2025.csv").write_bytes(LATIN1)
+    (tmp_path / "sub" / "1T2025_B.TXT").write_bytes(UTF8_BOM_COMMA)
+    (tmp_path / "leia-me.pdf").write_bytes(b"%PDF-1.4 not a ledger")
+    rows = sorted(tuple(r) for r in file_expense_ledger(spark, str(tmp_path)).collect())
+    assert rows == [
+        ("400001", "411", "DESPESA MÉDICA", Decimal("1234.56"), "1T2025.csv"),
+        ("400003", "41", 'CONSULTA, "GERAL"', Decimal("10.50"), "1T2025_B.TXT"),
+    ]
+    statuses = sorted((r.path.rsplit("/", 1)[-1], r.status, r.encoding) for r in file_inventory(spark, str(tmp_path)).collect())
+    assert statuses == [("1T2025.csv", "read", "ISO-8859-1"), ("1T2025_B.TXT", "read", "UTF-8"), ("leia-me.pdf", "ignored", None)]

@@ -50,7 +50,7 @@ def test_ledger_stream_restart_matches_batch(spark, source):
     out = tempfile.mkdtemp(prefix="ledger-stream-")
     registry = tables.operator_registry()
 
-    first = LedgerStreamJob(spark, registry, out)
+    first = LedgerStreamJob(spark, registry, out, snapshot_every=2)
     stream = ledger_line_stream(spark, landing, "lines_*.parquet", files_per_trigger=1)
     query = first.start(stream, available_now=False)
     # stop after the first micro-batches, then resume from the checkpoint
@@ -61,7 +61,7 @@ def test_ledger_stream_restart_matches_batch(spark, source):
         time.sleep(0.5)
     query.stop()
 
-    resumed = LedgerStreamJob(spark, registry, out)
+    resumed = LedgerStreamJob(spark, registry, out, snapshot_every=2)
     resumed.start(ledger_line_stream(spark, landing, "lines_*.parquet", files_per_trigger=1)).awaitTermination()
 
     flow = ExpenseFlow(tables.ledger_lines(), registry)
@@ -74,6 +74,7 @@ def test_ledger_stream_restart_matches_batch(spark, source):
     assert _multiset(resumed.operator_period_totals()) == _multiset(totals)
     batches = spark.read.parquet(resumed.enriched_path).select("batch_id").distinct().count()
     assert batches >= 2
+    assert spark.read.parquet(resumed.totals_snapshot_path).select("batch_id").distinct().count() >= 1
 
 
 def test_archive_stream_extracts_each_archive_once(spark, source):
