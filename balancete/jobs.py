@@ -259,6 +259,11 @@ def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_landing_lines(TableFolder(spark, folder).ledger_lines())
 
 
+def registry_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration numbers whose name, state or category changed between snapshots."""
+    return audit.registry_snapshot_changes(TableFolder(spark, folder).operator_registry())
+
+
 def registry_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Registration numbers that occur more than once in the registry."""
     return audit.registry_key_conflicts(TableFolder(spark, folder).operator_registry())

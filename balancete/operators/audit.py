@@ -263,3 +263,55 @@ SELECT reg_ans, ano, trimestre, count(*) AS late_lines, CAST(max(delay_days) AS
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM late WHERE delay_days > 75 GROUP BY reg_ans, ano, trimestre
 """
+
+
+_TRACKED_ATTRIBUTES = ("razao_social", "uf", "modalidade")
+
+
+def registry_snapshot_changes(registry: DataFrame) -> DataFrame:
+    """Registration numbers whose name, state or category changed between snapshots.
+
+    Compares the earliest and the latest snapshot of each registration number
+    (rows at one snapshot time are copies); nulls compare as values, so a
+    value that appears or disappears is a change.
+    """
+    attrs = F.struct(*_TRACKED_ATTRIBUTES)
+    per_key = registry.groupBy("registro_operadora").agg(
+        F.count_distinct("snapshot_at").alias("snapshots"),
+        F.min("snapshot_at").alias("first_snapshot_at"),
+        F.max("snapshot_at").alias("last_snapshot_at"),
+        F.min_by(attrs, "snapshot_at").alias("_first"),
+        F.max_by(attrs, "snapshot_at").alias("_last"),
+    )
+    changed = None
+    for a in _TRACKED_ATTRIBUTES:
+        differs = ~F.col(f"_first.{a}").eqNullSafe(F.col(f"_last.{a}"))
+        changed = differs if changed is None else changed | differs
+    return per_key.filter((F.col("snapshots") >= 2) & changed).select(
+        "registro_operadora",
+        "snapshots",
+        "first_snapshot_at",
+        "last_snapshot_at",
+        *[F.col(f"_first.{a}").alias(f"first_{a}") for a in _TRACKED_ATTRIBUTES],
+        *[F.col(f"_last.{a}").alias(f"last_{a}") for a in _TRACKED_ATTRIBUTES],
+    )
+
+
+REGISTRY_SNAPSHOT_CHANGES_SQL = """
+WITH ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY registro_operadora ORDER BY snapshot_at) AS up,
+              ROW_NUMBER() OVER (PARTITION BY registro_operadora ORDER BY snapshot_at DESC) AS down
+    FROM operator_registry),
+g AS (SELECT registro_operadora, count(DISTINCT snapshot_at) AS snapshots,
+             min(snapshot_at) AS first_snapshot_at, max(snapshot_at) AS last_snapshot_at
+      FROM operator_registry GROUP BY registro_operadora)
+SELECT g.registro_operadora, g.snapshots, g.first_snapshot_at, g.last_snapshot_at,
+       f.razao_social AS first_razao_social, f.uf AS first_uf, f.modalidade AS first_modalidade,
+       l.razao_social AS last_razao_social, l.uf AS last_uf, l.modalidade AS last_modalidade
+FROM g
+JOIN ranked f ON f.registro_operadora = g.registro_operadora AND f.up = 1
+JOIN ranked l ON l.registro_operadora = g.registro_operadora AND l.down = 1
+WHERE g.snapshots >= 2
+  AND (f.razao_social IS DISTINCT FROM l.razao_social OR f.uf IS DISTINCT FROM l.uf
+       OR f.modalidade IS DISTINCT FROM l.modalidade)
+"""

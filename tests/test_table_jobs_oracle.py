@@ -24,6 +24,7 @@ CASES = [
     ("amount_parse_failures", jobs.amount_parse_failures, audit.AMOUNT_PARSE_FAILURES_SQL, False),
     ("unmatched_operator_lines", jobs.unmatched_operator_lines, audit.UNMATCHED_OPERATOR_LINES_SQL, False),
     ("late_landing_lines", jobs.late_landing_lines, audit.LATE_LANDING_LINES_SQL, False),
+    ("registry_snapshot_changes", jobs.registry_snapshot_changes, audit.REGISTRY_SNAPSHOT_CHANGES_SQL, False),
     ("registry_key_conflicts", jobs.registry_key_conflicts, audit.REGISTRY_KEY_CONFLICTS_SQL, False),
     ("validate_cnpj", jobs.validate_cnpj, audit.CNPJ_CHECKS_SQL, False),
     ("cnpj_name_variants", jobs.cnpj_name_variants, audit.CNPJ_NAME_VARIANTS_SQL, False),
