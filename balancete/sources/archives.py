@@ -4,12 +4,13 @@ Both are inventoried (status, encoding, separator, header, line count) and
 extracted into the canonical ledger columns by the same per-file rules.
 
 An archive row holds the ZIP bytes; loose files are read with Spark's
-``binaryFile`` source. Spark hands archives to Python workers in
-Arrow batches (``mapInPandas``); each worker opens its archives with the
-standard ``zipfile`` module and yields bounded batches of rows, so a large
-archive streams through without being decoded whole. Everything after the
-extraction (account filter, amount parsing, joins) runs as native Spark
-expressions.
+``binaryFile`` source. Extraction runs in two ``mapInPandas`` passes with a
+shuffle between them: the first opens each archive with the standard
+``zipfile`` module and cuts every member into chunks of whole records (about
+16 MB each); the chunks are repartitioned and the second pass parses them. A
+large archive or member is therefore parsed by many tasks, not by the one
+that read it. Everything after the extraction (account filter, amount
+parsing, joins) runs as native Spark expressions.
 
 Per member: a leading UTF-8 byte-order mark is dropped; the text is UTF-8 when
 all of it decodes strictly, else ISO-8859-1; the separator is ``;`` when the
@@ -24,14 +25,13 @@ from __future__ import annotations
 import codecs
 import csv
 import io
-import posixpath
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from balancete.functions.amounts import parse_brl_amount
 from balancete.operators.ledger import EXPENSE_ACCOUNT_PREFIX
@@ -128,16 +128,36 @@ def normalize_header(name: str) -> str:
     return name.replace('"', "").strip().upper()
 
 
-def _header_and_records(opener, encoding):
-    """(text stream, separator, header names, record iterator) of one file."""
-    text = io.TextIOWrapper(_open_without_bom(opener), encoding=encoding, newline="")
-    first = text.readline()
-    line = first.rstrip("\r\n")
+def _read_header(raw, encoding: str) -> tuple[str, list[str]]:
+    """(separator, normalized header names) from the first line of a stream."""
+    line = raw.readline().decode(encoding).rstrip("\r\n")
     separator = ";" if len(line.split(";")) >= 2 else ","
-    header_fields = next(csv.reader([line], delimiter=separator, quotechar='"'), [])
-    header = [normalize_header(h) for h in header_fields]
-    records = csv.reader(text, delimiter=separator, quotechar='"', doublequote=True)
-    return text, separator, header, records
+    fields = next(csv.reader([line], delimiter=separator, quotechar='"'), [])
+    return separator, [normalize_header(h) for h in fields]
+
+
+def _ends_record(line: bytes, quotes_so_far: int) -> bool:
+    """A newline ends a record when the ``"`` bytes before it are balanced.
+
+    Quotes inside quoted fields are doubled, so the parity rule holds for
+    UTF-8 and ISO-8859-1 text alike (neither puts ``"`` inside other characters).
+    """
+    return line.endswith(b"\n") and quotes_so_far % 2 == 0
+
+
+def count_data_records(raw) -> int:
+    """Non-empty CSV records left in a binary stream, counted at byte level."""
+    count, quotes, open_record = 0, 0, False
+    for line in raw:
+        if not open_record:
+            if line.strip(b"\r\n") == b"":
+                continue
+            open_record = True
+            count += 1
+        quotes += line.count(b'"')
+        if _ends_record(line, quotes):
+            open_record = False
+    return count
 
 
 _READ_ERRORS = (zipfile.BadZipFile, OSError, EOFError, ValueError, csv.Error)
@@ -151,43 +171,14 @@ def _describe(opener) -> tuple:
     """(status, encoding, separator, header, data lines, error) of one readable file."""
     try:
         encoding = detect_encoding(opener)
-        text, separator, header, records = _header_and_records(opener, encoding)
-        with text:
-            count = sum(1 for rec in records if rec)
+        with _open_without_bom(opener) as raw:
+            separator, header = _read_header(raw, encoding)
+            count = count_data_records(raw)
         return (STATUS_READ, encoding, separator, header, count, None)
     except _READ_ERRORS as exc:
         return (STATUS_UNREADABLE, None, None, None, None, repr(exc))
 
 
-def _line_batches(key, name: str, opener, columns) -> Iterator[pd.DataFrame]:
-    """Data records of one file in canonical columns, in batches of bounded size.
-
-    A file that cannot be read to its end yields nothing.
-    """
-    try:
-        encoding = detect_encoding(opener)
-    except _READ_ERRORS:
-        return
-    text, _, header, records = _header_and_records(opener, encoding)
-    positions = _role_positions(header)
-    rows = []
-    with text:
-        for record_no, rec in enumerate(records, start=1):
-            if not rec:
-                continue
-            values = []
-            for field in _LINE_FIELDS:
-                pos = positions[field]
-                value = rec[pos] if pos is not None and pos < len(rec) else None
-                values.append(value if value != "" else None)
-            rows.append((key, name, record_no, *values))
-            if len(rows) >= _BATCH_ROWS:
-                yield pd.DataFrame(rows, columns=columns)
-                rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=columns)
-
-
 def _role_positions(header: list[str]) -> dict[str, int | None]:
     positions = {}
     for role, aliases in LEDGER_ALIASES.items():
@@ -223,13 +214,64 @@ def inventory_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame(out, columns=INVENTORY_SCHEMA.fieldNames())
 
 
-def extract_archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: every data record of every readable member, as text.
+# Size of the record chunks a member is cut into before parsing.
+CHUNK_BYTES = 16 << 20
 
-    Corrupt archives and unreadable members yield nothing (the inventory
-    reports them). Output batches hold at most ``_BATCH_ROWS`` rows.
+CHUNKS_SCHEMA = StructType(
+    [
+        StructField("archive_id", LongType()),
+        StructField("member", StringType()),
+        StructField("chunk_no", LongType()),
+        StructField("first_record_no", LongType()),
+        StructField("encoding", StringType()),
+        StructField("separator", StringType()),
+        StructField("columns", ArrayType(StringType())),
+        StructField("chunk", BinaryType()),
+    ]
+)
+
+
+def _record_chunks(raw, chunk_bytes: int):
+    """Cuts a binary stream of CSV records into chunks of whole records.
+
+    Yields (number of the chunk's first record, bytes); see :func:`_ends_record`.
     """
-    columns = RAW_LINES_SCHEMA.fieldNames()
+    buffer, size, quotes, records, first = [], 0, 0, 0, 1
+    for line in raw:
+        buffer.append(line)
+        size += len(line)
+        quotes += line.count(b'"')
+        if _ends_record(line, quotes):
+            records += 1
+            if size >= chunk_bytes:
+                yield first, b"".join(buffer)
+                buffer, size, first = [], 0, records + 1
+    if buffer:
+        yield first, b"".join(buffer)
+
+
+def _member_chunks(key, name: str, opener, chunk_bytes: int) -> Iterator[tuple]:
+    """Chunk rows of one file; a file that cannot be read to its end gives none."""
+    try:
+        encoding = detect_encoding(opener)
+    except _READ_ERRORS:
+        return
+    with _open_without_bom(opener) as raw:
+        separator, header = _read_header(raw, encoding)
+        for chunk_no, (first, data) in enumerate(_record_chunks(raw, chunk_bytes)):
+            yield (key, name, chunk_no, first, encoding, separator, header, data)
+
+
+def split_archive_members(
+    batches: Iterator[pd.DataFrame], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: each readable member as chunks of whole records.
+
+    The member's encoding, separator and header travel with every chunk, so
+    chunks can be parsed in any task. Corrupt archives and unreadable members
+    yield nothing. One chunk per output batch keeps memory bounded.
+    """
+    columns = CHUNKS_SCHEMA.fieldNames()
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"], batch["content"]):
             zf = _open_archive(content)
@@ -239,7 +281,51 @@ def extract_archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                 for info in zf.infolist():
                     if info.is_dir() or not is_read_member(info.filename):
                         continue
-                    yield from _line_batches(archive_id, info.filename, _member_opener(zf, info), columns)
+                    for row in _member_chunks(archive_id, info.filename, _member_opener(zf, info), chunk_bytes):
+                        yield pd.DataFrame([row], columns=columns)
+
+
+def split_files(batches: Iterator[pd.DataFrame], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: loose CSV/TXT files (``path``, ``content``) as record chunks."""
+    columns = CHUNKS_SCHEMA.fieldNames()
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            if not is_read_member(path):
+                continue
+            data = bytes(content)
+            for row in _member_chunks(None, path, lambda: io.BytesIO(data), chunk_bytes):
+                yield pd.DataFrame([row], columns=columns)
+
+
+def _parsed_chunks(chunks: DataFrame) -> DataFrame:
+    """Chunks spread over tasks, then parsed into canonical text columns."""
+    spread = chunks.repartition("archive_id", "member", "chunk_no")
+    return spread.mapInPandas(parse_member_chunks, RAW_LINES_SCHEMA)
+
+
+def parse_member_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: the data records of each chunk in canonical columns."""
+    columns = RAW_LINES_SCHEMA.fieldNames()
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            positions = _role_positions(list(row.columns))
+            text = io.StringIO(bytes(row.chunk).decode(row.encoding), newline="")
+            records = csv.reader(text, delimiter=row.separator, quotechar='"', doublequote=True)
+            out = []
+            for offset, rec in enumerate(records):
+                if not rec:
+                    continue
+                values = []
+                for field in _LINE_FIELDS:
+                    pos = positions[field]
+                    value = rec[pos] if pos is not None and pos < len(rec) else None
+                    values.append(value if value != "" else None)
+                out.append((row.archive_id, row.member, row.first_record_no + offset, *values))
+                if len(out) >= _BATCH_ROWS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            if out:
+                yield pd.DataFrame(out, columns=columns)
 
 
 def member_inventory(archives: DataFrame) -> DataFrame:
@@ -250,10 +336,16 @@ def member_inventory(archives: DataFrame) -> DataFrame:
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """Every data record of every readable CSV/TXT member, values as text."""
-    return archives.select("archive_id", "content").mapInPandas(
-        extract_archive_lines, RAW_LINES_SCHEMA
+    """Every data record of every readable CSV/TXT member, values as text.
+
+    Members are first cut into chunks of whole records, which are spread over
+    tasks before parsing: a large archive or member is parsed in parallel
+    rather than in the one task that reads it.
+    """
+    chunks = archives.select("archive_id", "content").mapInPandas(
+        split_archive_members, CHUNKS_SCHEMA
     )
+    return _parsed_chunks(chunks)
 
 
 def archive_expense_ledger(
@@ -279,10 +371,6 @@ def archive_expense_ledger(
     )
 
 
-FILE_LINES_SCHEMA = StructType(
-    [StructField("path", StringType()), *[f for f in RAW_LINES_SCHEMA.fields if f.name != "archive_id"]]
-)
-
 FILE_INVENTORY_SCHEMA = StructType(
     [
         StructField("path", StringType()),
@@ -291,17 +379,6 @@ FILE_INVENTORY_SCHEMA = StructType(
 )
 
 
-def extract_file_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: data records of loose files (``path``, ``content`` rows)."""
-    columns = ["path", *RAW_LINES_SCHEMA.fieldNames()[1:]]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            if not is_read_member(path):
-                continue
-            data = bytes(content)
-            yield from _line_batches(path, posixpath.basename(path), lambda: io.BytesIO(data), columns)
-
-
 def inventory_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: one description row per loose file."""
     for batch in batches:
@@ -335,13 +412,14 @@ def file_expense_ledger(spark, folder: str, prefix: str = EXPENSE_ACCOUNT_PREFIX
     Each file is read with the same dialect and header rules as archive
     members; ``arquivo_origem`` is the file's base name.
     """
-    lines = _ledger_files(spark, folder).mapInPandas(extract_file_lines, FILE_LINES_SCHEMA)
+    lines = _parsed_chunks(_ledger_files(spark, folder).mapInPandas(split_files, CHUNKS_SCHEMA))
+    base_name = F.regexp_extract(F.col("member"), r"([^/]*)$", 1)
     return lines.filter(F.col("cd_conta_contabil").startswith(prefix)).select(
         "reg_ans",
         "cd_conta_contabil",
         "descricao",
         parse_brl_amount(F.col("vl_saldo_final")).alias("vl_saldo_final"),
-        F.col("member").alias("arquivo_origem"),
+        base_name.alias("arquivo_origem"),
     )
 
 

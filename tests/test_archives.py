@@ -98,3 +98,40 @@ def test_loose_files_follow_the_same_rules(spark, tmp_path):
     ]
     statuses = sorted((r.path.rsplit("/", 1)[-1], r.status, r.encoding) for r in file_inventory(spark, str(tmp_path)).collect())
     assert statuses == [("1T2025.csv", "read", "ISO-8859-1"), ("1T2025_B.TXT", "read", "UTF-8"), ("leia-me.pdf", "ignored", None)]
+
+
+def _records_via_chunks(content: bytes, chunk_bytes: int):
+    import pandas as pd
+
+    from balancete.sources.archives import parse_member_chunks, split_archive_members
+
+    chunks = list(split_archive_members(iter([pd.DataFrame({"archive_id": [7], "content": [content]})]), chunk_bytes))
+    frames = list(parse_member_chunks(iter(chunks)))
+    rows = [tuple(r) for f in frames for r in f.itertuples(index=False)]
+    return len(chunks), rows
+
+
+def test_chunk_edges_never_split_a_record():
+    import csv as pycsv
+    import io as pyio
+
+    from balancete.sources.archives import count_data_records
+
+    # made-up member: quoted descriptions with newlines, doubled quotes and separators
+    lines = ["REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VALOR"]
+    for i in range(200):
+        desc = f'"linha {i}\r\ncom ""aspas"" e ; separador"' if i % 3 == 0 else f"simples {i}"
+        lines.append(f"4000{i:02d};41{i % 7};{desc};{i},50")
+        if i % 17 == 0:
+            lines.append("")
+    text = "\r\n".join(lines) + "\r\n"
+    content = _zip({"1T2025.csv": text.encode("utf-8")})
+    n_small, small = _records_via_chunks(content, 64)
+    n_big, big = _records_via_chunks(content, 1 << 30)
+    assert n_small > 10 and n_big == 1
+    assert small == big
+    assert len(big) == 200
+    assert {r[6] for r in big if r[5] == "410"} >= {'linha 0\r\ncom "aspas" e ; separador'}
+    body = text.split("\r\n", 1)[1].encode("utf-8")
+    want = sum(1 for rec in pycsv.reader(pyio.StringIO(body.decode("utf-8"), newline=""), delimiter=";") if rec)
+    assert count_data_records(pyio.BytesIO(body)) == want == 200
