@@ -61,6 +61,11 @@ def expense_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.expense_ledger(TableFolder(spark, folder).ledger_lines())
 
 
+def account_group_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense totals, lines and operators per filing period and account group."""
+    return ledger.account_group_totals(TableFolder(spark, folder).ledger_lines())
+
+
 # Expense flow -----------------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import coerce_amount, parse_brl_amount
 from balancete.functions.periods import lineage_quarter, lineage_year, quarter_start_date
+from balancete.schemas import MONEY_TOTAL
 
 # Ledger accounts whose code starts with this prefix are expenses.
 EXPENSE_ACCOUNT_PREFIX = "4"
@@ -129,3 +130,41 @@ SELECT reg_ans, cd_conta_contabil, descricao,
        member AS arquivo_origem
 FROM ledger_lines WHERE cd_conta_contabil LIKE '4%'
 """
+
+
+def account_group_totals(
+    ledger: DataFrame, prefix: str = EXPENSE_ACCOUNT_PREFIX, group_digits: int = 2
+) -> DataFrame:
+    """Expense totals per filing period and account group.
+
+    The group is the first ``group_digits`` characters of the account code
+    (``41`` holds the claims accounts); the period is the member's lineage
+    year and quarter. Repeated lines count, as in consolidation; the total is
+    the sum of the parsed amounts, nulls ignored, 0 if none.
+    """
+    lines = expense_lines(ledger, prefix).select(
+        lineage_year(F.col("member")).alias("Ano"),
+        lineage_quarter(F.col("member")).alias("Trimestre"),
+        F.substring(F.col("cd_conta_contabil"), 1, group_digits).alias("account_group"),
+        parse_brl_amount(F.col("vl_saldo_final")).alias("amount"),
+        "reg_ans",
+    )
+    return lines.groupBy("Ano", "Trimestre", "account_group").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("amount").cast(MONEY_TOTAL), F.lit(0).cast(MONEY_TOTAL)).alias("total"),
+        F.count_distinct("reg_ans").alias("operators"),
+    )
+
+
+ACCOUNT_GROUP_TOTALS_SQL = """
+SELECT coalesce(TRY_CAST(regexp_extract(member, '([0-9]{4})', 1) AS INTEGER), 0) AS "Ano",
+       coalesce(TRY_CAST(regexp_extract(member, '([0-9])T', 1) AS INTEGER), 0) AS "Trimestre",
+       substr(cd_conta_contabil, 1, 2) AS account_group,
+       count(*) AS lines,
+       coalesce(CAST(sum(CASE WHEN vl_saldo_final IS NULL THEN NULL
+            ELSE coalesce(TRY_CAST(replace(replace(vl_saldo_final, '.', ''), ',', '.') AS DECIMAL(15,2)), 0) END)
+            AS DECIMAL(25,2)), CAST(0 AS DECIMAL(25,2))) AS total,
+       count(DISTINCT reg_ans) AS operators
+FROM ledger_lines WHERE cd_conta_contabil LIKE '4%'
+GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 # Token the reader maps to null. Unquoted empty fields (nulls as written) are
 # read as this token; text equal to it would also read as null.
-_NULL_TOKEN = "￿￾"
+_NULL_TOKEN = "\uffff\ufffe"
 
 _COMMON = {
     "sep": ";",

@@ -18,6 +18,7 @@ CASES = [
     ("coerce_amounts", jobs.coerce_amounts, ledger.COERCED_AMOUNTS_SQL, False),
     ("lineage_period", jobs.lineage_period, ledger.MEMBER_PERIODS_SQL, False),
     ("quarter_start_date", jobs.quarter_start_date, ledger.MEMBER_QUARTER_DATES_SQL, False),
+    ("account_group_totals", jobs.account_group_totals, ledger.ACCOUNT_GROUP_TOTALS_SQL, False),
     ("expense_ledger_lines", jobs.expense_ledger_lines, ledger.EXPENSE_LEDGER_SQL, False),
     ("duplicate_ledger_lines", jobs.duplicate_ledger_lines, audit.DUPLICATE_LINES_SQL, False),
     ("restated_ledger_lines", jobs.restated_ledger_lines, audit.RESTATED_LINES_SQL, False),
