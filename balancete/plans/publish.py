@@ -93,9 +93,11 @@ def run_expense_pipeline(
     """Cleaning, validation, enrichment, summary and star load, written under ``folder``.
 
     Writes, in order: the consolidated table (also as compressed CSV), the
-    validated table once, the valid table and the quarantine from it, the
-    enriched table, the summary (also as one compressed CSV file) and the star
-    schema. Returns the audit counts.
+    valid table and the quarantine (both validated from the written
+    consolidated table; the rules are column expressions, so each output
+    re-evaluates them instead of reading an intermediate table), the enriched
+    table, the summary (also as one compressed CSV file) and the star schema.
+    Returns the audit counts.
     """
     flow = ExpenseFlow(ledger, registry)
 
@@ -106,9 +108,7 @@ def run_expense_pipeline(
         consolidated.select(*flow.consolidated.columns), f"{folder}/consolidated_csv_gz"
     )
 
-    validated_path = f"{folder}/validated"
-    _write(validate.with_rejection_reason(consolidated), validated_path)
-    validated = spark.read.parquet(validated_path)
+    validated = validate.with_rejection_reason(consolidated)
     valid_obs, rejected_obs = Observation("valid"), Observation("rejected")
     _write(
         validate.valid_entries(validated)
