@@ -39,3 +39,12 @@ def test_scan_reads_only_needed_columns(spark, folder):
     plan = _plan(jobs.amount_parse_failures(spark, folder))
     assert "vl_saldo_inicial" not in plan
     assert "descricao" not in plan
+
+
+def test_archive_chunks_are_spread_before_parsing(spark, folder):
+    from balancete.sources.archives import archive_expense_ledger
+    from balancete.sources.tables import TableFolder
+
+    plan = _plan(archive_expense_ledger(TableFolder(spark, folder).ledger_archives()))
+    assert plan.count("MapInPandas") == 2
+    assert "Exchange hashpartitioning(archive_id" in plan
