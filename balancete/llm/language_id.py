@@ -225,6 +225,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return rows.mapInArrow(identify, schema)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text", least_share: float = 0.35) -> DataFrame:
+    """``docs`` without texts that are in no language, or in so many that none has ``least_share`` of it."""
+    found = identify_languages(docs.withColumn("identified text", F.col(text_column)), model, "identified text")
+    kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share))
+    return kept.select(*[F.col("row")[name].alias(name) for name in docs.columns])
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """One fifth of the documents, by identifier, that the model never learns from."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
