@@ -19,8 +19,8 @@ from balancete.llm.tables import BLANK_RUN, read_table
 from balancete.plans.workspace import checkpoint_root
 
 TELLING_WORDS = 1000  # that the classifier knows
-LEAST_DOCUMENTS = 10  # with a word, for it to count
-LEAST_WEIGHT = 1.2  # of a word for some domain: it makes it over three times as likely
+LEAST_DOCUMENTS = 8  # with a word, for it to count
+LEAST_WEIGHT = 0.7  # of a word for some domain: it makes it twice as likely
 OPENING = 24  # characters
 BUCKETS = 2**16  # of the index that finds them
 
