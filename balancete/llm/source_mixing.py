@@ -20,7 +20,7 @@ from balancete.plans.workspace import checkpoint_root
 
 TELLING_WORDS = 1000  # that the classifier knows
 LEAST_DOCUMENTS = 8  # with a word, for it to count
-LEAST_WEIGHT = 0.7  # of a word for some domain: it makes it twice as likely
+LEAST_WEIGHT = 1.0  # of a word for some domain: it makes it over 2.7 times as likely
 OPENING = 24  # characters
 BUCKETS = 2**16  # of the index that finds them
 
