@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.formatting import format_brl_money, format_dmy_date
-from balancete.operators import audit, ledger, lookups, manifest, reports
+from balancete.operators import audit, ledger, lookups, manifest, reports, settlement
 from balancete.operators import enrich as enrichment
 from balancete.operators.enrich import REGISTRY_BY_CNPJ_COLUMNS
 from balancete.plans import publish
@@ -33,6 +33,12 @@ def _published_flow(spark: SparkSession, folder: str) -> ExpenseFlow:
     return ExpenseFlow.from_folder(spark, folder, new_run_folder(spark, "expense-flow"))
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    """Writes a table, replacing an earlier one, and reads it back with the same columns."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 # Raw ledger column jobs -------------------------------------------------------
 
 
@@ -56,9 +62,20 @@ def quarter_start_date(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.member_quarter_dates(TableFolder(spark, folder).ledger_lines())
 
 
-def expense_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The expense ledger of landed lines: expense accounts, parsed amounts, lineage."""
-    return ledger.expense_ledger(TableFolder(spark, folder).ledger_lines())
+def expense_ledger_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The expense ledger of landed lines: expense accounts, parsed amounts, lineage.
+
+    Like all jobs with an ``output`` folder, it writes its table there, in place
+    of an earlier one, or else in a new folder for each run.
+    """
+    output = output or new_run_folder(spark, "expense-ledger")
+    return _written(ledger.expense_ledger(TableFolder(spark, folder).ledger_lines()), f"{output}/expense_ledger")
+
+
+def settle_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every filed ledger line once, at its latest restated version."""
+    output = output or new_run_folder(spark, "settled-ledger")
+    return _written(settlement.settle_ledger(TableFolder(spark, folder).ledger_lines()), f"{output}/settled_ledger")
 
 
 def account_group_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,24 +86,56 @@ def account_group_totals(spark: SparkSession, folder: str) -> DataFrame:
 # Expense flow -----------------------------------------------------------------
 
 
-def consolidate_expenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Consolidated entries: tax ID, canonical name, year, quarter, nonzero amount."""
-    return _flow(spark, folder).consolidated
+def consolidate_expenses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Consolidated entries: tax ID, canonical name, year, quarter, nonzero amount.
+
+    Also delivered as compressed CSV.
+    """
+    output = output or new_run_folder(spark, "consolidated")
+    consolidated = _written(_flow(spark, folder).consolidated, f"{output}/consolidated")
+    delimited.export_compressed_csv(consolidated, f"{output}/consolidated_csv_gz")
+    return consolidated
 
 
-def validate_expenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Consolidated entries with the first failing rule's reason (null if valid)."""
-    return _flow(spark, folder).validated
+def validate_expenses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Consolidated entries with the first failing rule's reason (null if valid).
+
+    Writes the valid entries and, with their reasons, the rejected ones.
+    """
+    output = output or new_run_folder(spark, "validated")
+    flow = _flow(spark, folder)
+    valid = _written(flow.valid.select(*flow.consolidated.columns), f"{output}/valid")
+    rejected = _written(flow.rejected.select(*flow.validated.columns), f"{output}/rejected")
+    return valid.withColumn("motivo_rejeicao", F.lit(None).cast("string")).unionByName(rejected)
 
 
-def enrich_valid_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_valid_expenses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Valid entries with category, registration number and state from the registry."""
-    return _flow(spark, folder).enriched
+    output = output or new_run_folder(spark, "enriched")
+    return _written(_flow(spark, folder).enriched, f"{output}/enriched")
+
+
+def summarize_expenses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Names by state ranked on total expenses, with mean, deviation and count.
+
+    Also delivered as one compressed CSV file.
+    """
+    output = output or new_run_folder(spark, "summary")
+    summary = _written(reports.summarize_by_name_and_state(_flow(spark, folder).enriched).coalesce(1), f"{output}/summary")
+    delimited.export_compressed_csv(summary, f"{output}/summary_csv_gz", single_file=True)
+    return summary
 
 
-def summarize_expenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Names by state ranked on total expenses, with mean, deviation and count."""
-    return reports.summarize_by_name_and_state(_flow(spark, folder).enriched)
+def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense totals per operator period before and after repeats and restatements are settled."""
+    flow = _flow(spark, folder)
+    settled = ExpenseFlow(settlement.settle_ledger(flow.ledger), flow.registry)
+    return settlement.restatement_impact(flow.enriched, settled.enriched)
+
+
+def operator_quarter_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarters in which an operator's filing seems to be missing."""
+    return settlement.operator_quarter_gaps(_published_flow(spark, folder).enriched_ordered)
 
 
 def operator_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,10 +235,16 @@ def modality_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.totals_by_period(_published_flow(spark, folder).star, "modalidade")
 
 
-def statistics_document(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's statistics record: KPIs, top five names, state distribution."""
+def statistics_document(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The dashboard's statistics record: KPIs, top five names, state distribution.
+
+    Also delivered as a JSON document.
+    """
+    output = output or new_run_folder(spark, "statistics")
     flow = _published_flow(spark, folder)
-    return reports.statistics_document(flow.fact, flow.star)
+    record = _written(reports.statistics_document(flow.fact, flow.star), f"{output}/statistics")
+    delimited.export_json_document(record, f"{output}/statistics_json")
+    return record
 
 
 def rejected_by_operator(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +273,7 @@ def operator_listing(
     term: str | None = None,
 ) -> DataFrame:
     """One page of the operator list, filtered and sorted by name, with totals."""
-    return lookups.operator_listing(_published_flow(spark, folder).dimension, page, limit, term)
+    return lookups.operator_listing(_flow(spark, folder).dimension, page, limit, term)
 
 
 def lookup_operator(spark: SparkSession, folder: str, cnpj: str | None = None) -> DataFrame:
@@ -360,12 +415,12 @@ def stage_csv_handoff(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.read_stage_csv(spark, path, CONSOLIDATED)
 
 
-def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+def load_star_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publishes the fact and dimension tables; returns the fact rows.
 
     Both tables derive from the enriched entries, which are written once first.
     """
-    run = new_run_folder(spark, "star-schema")
+    run = output or new_run_folder(spark, "star-schema")
     flow = ExpenseFlow.from_folder(spark, folder, run)
     fact, _ = publish.publish_star_schema(spark, flow.enriched_ordered, run)
     return fact
@@ -381,14 +436,14 @@ def format_report_ptbr(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def expense_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+def expense_end_to_end(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Runs the whole expense flow, publishing every table; returns the audit counts."""
     tables = TableFolder(spark, folder)
     run = publish.run_expense_pipeline(
         spark,
         tables.ledger_lines(),
         tables.operator_registry(),
-        new_run_folder(spark, "expense-pipeline"),
+        output or new_run_folder(spark, "expense-pipeline"),
     )
     return spark.read.parquet(f"{run.folder}/audit_counts")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.periods import listed_archive_quarter, listed_archive_year
+from balancete.sources.listings import url_host
 
 # How many year folders, and then how many files, each site keeps.
 NEWEST_YEARS = 3
@@ -14,10 +15,6 @@ NEWEST_FILES = 3
 MANIFEST_COLUMNS = ("host", "year", "quarter", "filename", "url")
 
 
-def page_host(url) -> F.Column:
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
-
-
 def manifest_periods(links: DataFrame) -> DataFrame:
     """Archive links with year and quarter from the file name; unknown names are dropped."""
     archives = links.filter(F.col("kind") == "archive")
@@ -44,7 +41,7 @@ def year_folders(links: DataFrame, newest: int = NEWEST_YEARS) -> DataFrame:
             & F.col("name").rlike(r"^[0-9]{4}$")
         )
         .select(
-            page_host(F.col("page_url")).alias("host"),
+            url_host(F.col("page_url")).alias("host"),
             F.col("name").cast("int").alias("folder_year"),
             F.col("url").alias("folder_url"),
         )
@@ -64,7 +61,7 @@ def latest_files(
     its greatest (page id, position). The per-host top-k windows are filtered
     by rank, which Spark plans as a group limit applied before the shuffle.
     """
-    periods = manifest_periods(links).withColumn("host", page_host(F.col("page_url")))
+    periods = manifest_periods(links).withColumn("host", url_host(F.col("page_url")))
     folders = year_folders(links, newest_years)
     candidates = periods.join(
         folders.select("host", "folder_url"),

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.plans.workspace import checkpoint_root
+
 # Order of ledger lines: landing time, then file, member and line number, then
 # the snapshot time of the registry row the line matched. Rows tied on all of
 # these are identical.
@@ -43,11 +45,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     The rows are range-partitioned by the order (a distributed sort), numbered
     within each range, and shifted by the row count of all earlier ranges. The
     per-range counts are one row per partition, so their running sum is tiny.
+    The sorted rows are checkpointed first, since both halves of the job must
+    see the same ranges.
     Rows tied on the whole order get consecutive numbers in arbitrary order.
     """
-    from pyspark.sql import Window
-
-    ranged = df.orderBy(*order).withColumn("_range", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.orderBy(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )

@@ -94,7 +94,7 @@ class ExpenseFlow:
             return enriched
         path = f"{self.work_folder}/enriched"
         enriched.write.mode("overwrite").parquet(path)
-        return enriched.sparkSession.read.parquet(path)
+        return enriched.sparkSession.read.schema(enriched.schema).parquet(path)
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -44,10 +44,12 @@ def publish_star_schema(
     Both tables are replaced in full. Returns the published (fact, dimension).
     """
     fact_path, dim_path = f"{folder}/fact_despesas", f"{folder}/dim_operadoras"
-    _write(star.build_dimension(enriched_ordered), dim_path)
-    _write(star.build_fact(enriched_ordered), fact_path, partition_by="data_referencia")
-    fact = spark.read.parquet(fact_path)
-    dimension = spark.read.parquet(dim_path)
+    built_dimension, built_fact = star.build_dimension(enriched_ordered), star.build_fact(enriched_ordered)
+    _write(built_dimension, dim_path)
+    # One task for each quarter, more for a large one, so that quarters have few files.
+    _write(built_fact.hint("rebalance", "data_referencia"), fact_path, partition_by="data_referencia")
+    fact = spark.read.schema(built_fact.schema).parquet(fact_path)
+    dimension = spark.read.schema(built_dimension.schema).parquet(dim_path)
     orphans = star.orphan_facts(fact, dimension).limit(1).count()
     if orphans:
         raise OrphanFactError("fact rows without a dimension row were published")
@@ -103,7 +105,7 @@ def run_expense_pipeline(
 
     consolidated_path = f"{folder}/consolidated"
     _write(flow.consolidated_ordered, consolidated_path)
-    consolidated = spark.read.parquet(consolidated_path)
+    consolidated = spark.read.schema(flow.consolidated_ordered.schema).parquet(consolidated_path)
     delimited.export_compressed_csv(
         consolidated.select(*flow.consolidated.columns), f"{folder}/consolidated_csv_gz"
     )
@@ -131,16 +133,15 @@ def run_expense_pipeline(
     )
 
     enriched_path = f"{folder}/enriched"
-    _write(
-        enrich(validate.valid_entries(validated), registry, flow.registry_rows),
-        enriched_path,
-    )
-    enriched_ordered = spark.read.parquet(enriched_path)
+    enriched = enrich(validate.valid_entries(validated), registry, flow.registry_rows)
+    _write(enriched, enriched_path)
+    enriched_ordered = spark.read.schema(enriched.schema).parquet(enriched_path)
     enriched = enriched_ordered.select(*ENRICHED_COLUMNS)
 
     summary_path = f"{folder}/summary"
-    _write(reports.summarize_by_name_and_state(enriched), summary_path)
-    summary = spark.read.parquet(summary_path)
+    summary = reports.summarize_by_name_and_state(enriched)
+    _write(summary, summary_path)
+    summary = spark.read.schema(summary.schema).parquet(summary_path)
     delimited.export_compressed_csv(summary, f"{folder}/summary_csv_gz", single_file=True)
 
     fact, dimension = publish_star_schema(spark, enriched_ordered, folder)

@@ -25,7 +25,10 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import lzma
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -130,37 +133,64 @@ def normalize_header(name: str) -> str:
 
 def _read_header(raw, encoding: str) -> tuple[str, list[str]]:
     """(separator, normalized header names) from the first line of a stream."""
+    csv.field_size_limit(sys.maxsize)
     line = raw.readline().decode(encoding).rstrip("\r\n")
     separator = ";" if len(line.split(";")) >= 2 else ","
     fields = next(csv.reader([line], delimiter=separator, quotechar='"'), [])
     return separator, [normalize_header(h) for h in fields]
 
 
-def _ends_record(line: bytes, quotes_so_far: int) -> bool:
-    """A newline ends a record when the ``"`` bytes before it are balanced.
+def _stays_quoted(line: bytes, separator: bytes, quoted: bool) -> bool:
+    """Whether a quoted field is still open at the end of a line.
 
-    Quotes inside quoted fields are doubled, so the parity rule holds for
-    UTF-8 and ISO-8859-1 text alike (neither puts ``"`` inside other characters).
+    As in CSV parsing, ``"`` opens a field only at its start and a doubled one
+    does not close it; anywhere else it is text. UTF-8 and ISO-8859-1 put the
+    bytes of ``"`` and of the separators inside no other character.
     """
-    return line.endswith(b"\n") and quotes_so_far % 2 == 0
-
-
-def count_data_records(raw) -> int:
+    if not quoted and b'"' not in line:
+        return False
+    at = 0
+    while True:
+        if not quoted:
+            if line[at : at + 1] != b'"':
+                at = line.find(separator, at) + 1
+                if not at:
+                    return False
+                continue
+            at += 1
+        at = line.find(b'"', at)
+        if at < 0:
+            return True
+        quoted = line[at + 1 : at + 2] == b'"'
+        at += 2 if quoted else 1
+        if not quoted:
+            at = line.find(separator, at) + 1
+            if not at:
+                return False
+
+
+def count_data_records(raw, separator: str) -> int:
     """Non-empty CSV records left in a binary stream, counted at byte level."""
-    count, quotes, open_record = 0, 0, False
+    count, quoted = 0, False
     for line in raw:
-        if not open_record:
-            if line.strip(b"\r\n") == b"":
-                continue
-            open_record = True
+        if not quoted and line.strip(b"\r\n"):
             count += 1
-        quotes += line.count(b'"')
-        if _ends_record(line, quotes):
-            open_record = False
+        quoted = _stays_quoted(line, separator.encode(), quoted)
     return count
 
 
-_READ_ERRORS = (zipfile.BadZipFile, OSError, EOFError, ValueError, csv.Error)
+# What damaged, encrypted (RuntimeError) and unsupported members raise when they are read.
+_READ_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    RuntimeError,
+    NotImplementedError,
+    OSError,
+    EOFError,
+    ValueError,
+    csv.Error,
+)
 
 
 def _member_opener(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
@@ -173,7 +203,7 @@ def _describe(opener) -> tuple:
         encoding = detect_encoding(opener)
         with _open_without_bom(opener) as raw:
             separator, header = _read_header(raw, encoding)
-            count = count_data_records(raw)
+            count = count_data_records(raw, separator)
         return (STATUS_READ, encoding, separator, header, count, None)
     except _READ_ERRORS as exc:
         return (STATUS_UNREADABLE, None, None, None, None, repr(exc))
@@ -231,17 +261,17 @@ CHUNKS_SCHEMA = StructType(
 )
 
 
-def _record_chunks(raw, chunk_bytes: int):
+def _record_chunks(raw, chunk_bytes: int, separator: str):
     """Cuts a binary stream of CSV records into chunks of whole records.
 
-    Yields (number of the chunk's first record, bytes); see :func:`_ends_record`.
+    Yields (number of the chunk's first record, bytes); see :func:`_stays_quoted`.
     """
-    buffer, size, quotes, records, first = [], 0, 0, 0, 1
+    buffer, size, quoted, records, first = [], 0, False, 0, 1
     for line in raw:
         buffer.append(line)
         size += len(line)
-        quotes += line.count(b'"')
-        if _ends_record(line, quotes):
+        quoted = _stays_quoted(line, separator.encode(), quoted)
+        if not quoted:
             records += 1
             if size >= chunk_bytes:
                 yield first, b"".join(buffer)
@@ -258,7 +288,7 @@ def _member_chunks(key, name: str, opener, chunk_bytes: int) -> Iterator[tuple]:
         return
     with _open_without_bom(opener) as raw:
         separator, header = _read_header(raw, encoding)
-        for chunk_no, (first, data) in enumerate(_record_chunks(raw, chunk_bytes)):
+        for chunk_no, (first, data) in enumerate(_record_chunks(raw, chunk_bytes, separator)):
             yield (key, name, chunk_no, first, encoding, separator, header, data)
 
 
@@ -306,6 +336,7 @@ def _parsed_chunks(chunks: DataFrame) -> DataFrame:
 def parse_member_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: the data records of each chunk in canonical columns."""
     columns = RAW_LINES_SCHEMA.fieldNames()
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its member
     for batch in batches:
         for row in batch.itertuples(index=False):
             positions = _role_positions(list(row.columns))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from balancete.worker_code import ship_by_value
 
@@ -15,43 +17,68 @@ from balancete.worker_code import ship_by_value
 # to two levels inside it) are not followed.
 MAX_LISTING_DEPTH = 3
 
-# An anchor's href value, double-quoted, single-quoted or bare.
-ANCHOR_HREF_PATTERN = r"""(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)"""
-
 # Links that never lead to archives: parent and current folder, sort links,
 # and site-absolute paths.
 SKIPPED_HREFS = ("../", "./")
 SKIPPED_PREFIXES = ("?", "/")
 
 
+class _Anchors(HTMLParser):
+    """Collects the href of every anchor; comments and other attributes don't count."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.hrefs: list[str] = []
+
+    def handle_starttag(self, tag, attrs):
+        href = dict(reversed(attrs)).get("href") if tag == "a" else None  # the first of repeated attributes
+        if href is not None:
+            self.hrefs.append(href)
+
+
+def _hrefs(html: str | None) -> list[str]:
+    parser = _Anchors()
+    parser.feed(html or "")
+    parser.close()
+    return parser.hrefs
+
+
+def _resolve(base: str | None, href: str | None) -> str | None:
+    try:
+        return None if base is None or href is None else urljoin(base, href)
+    except ValueError:  # such as an unclosed bracket in the host
+        return None
+
+
+def _host(url: str | None) -> str | None:
+    """The host between the slashes, without user and port, whatever characters it holds."""
+    if url is None or "://" not in url:
+        return None
+    place = re.split(r"[/?#\\]", url.split("://", 1)[1], maxsplit=1)[0].rpartition("@")[2]
+    return re.sub(r":[0-9]*$", "", place).lower() or None
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def anchor_hrefs(html: pd.Series) -> pd.Series:
+    return html.map(_hrefs)
+
+
 @F.pandas_udf(StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """RFC 3986 resolution of each href against its page URL."""
-    return pd.Series(
-        [None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)],
-        dtype=object,
-    )
+    """RFC 3986 resolution of each href against its page URL; null if it can't be resolved."""
+    return pd.Series([_resolve(b, h) for b, h in zip(base, href)], dtype=object)
 
 
-def _unquote_attribute(raw: Column) -> Column:
-    value = F.regexp_replace(raw, r"""^["']|["']$""", "")
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
-        value = F.replace(value, F.lit(entity), F.lit(char))
-    return value
+@F.pandas_udf(StringType())
+def url_host(url: pd.Series) -> pd.Series:
+    return pd.Series([_host(u) for u in url], dtype=object)
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Every anchor with an href on each page, numbered from 1 in document order."""
-    hrefs = F.regexp_extract_all(F.col("html"), F.lit(ANCHOR_HREF_PATTERN), 1)
     return pages.select(
-        "page_id", "url", "depth", F.posexplode(hrefs).alias("_pos", "_raw")
-    ).select(
-        "page_id",
-        F.col("url").alias("page_url"),
-        "depth",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        _unquote_attribute(F.col("_raw")).alias("href"),
-    )
+        "page_id", F.col("url").alias("page_url"), "depth", F.posexplode(anchor_hrefs("html")).alias("_pos", "href")
+    ).select("page_id", "page_url", "depth", (F.col("_pos") + 1).cast("int").alias("position"), "href")
 
 
 def link_kind(href: Column) -> Column:
@@ -61,11 +88,7 @@ def link_kind(href: Column) -> Column:
     )
 
 
-def listing_links(pages: DataFrame, max_depth: int = MAX_LISTING_DEPTH) -> DataFrame:
-    """Archive and folder links of listing pages up to ``max_depth``, as absolute URLs.
-
-    Pages fetched twice give their links twice, under each page id.
-    """
+def _resolved_links(pages: DataFrame, max_depth: int) -> DataFrame:
     anchors = page_anchors(pages.filter(F.col("depth").between(0, max_depth)))
     href = F.col("href")
     kept = anchors.filter(~href.isin(*SKIPPED_HREFS))
@@ -84,4 +107,18 @@ def listing_links(pages: DataFrame, max_depth: int = MAX_LISTING_DEPTH) -> DataF
     )
 
 
+def listing_links(pages: DataFrame, max_depth: int = MAX_LISTING_DEPTH) -> DataFrame:
+    """Archive and folder links of listing pages up to ``max_depth``, as absolute URLs.
+
+    Pages fetched twice give their links twice, under each page id. An href
+    that can't be resolved is dropped; :func:`unresolved_links` lists those.
+    """
+    return _resolved_links(pages, max_depth).filter("url is not null")
+
+
+def unresolved_links(pages: DataFrame, max_depth: int = MAX_LISTING_DEPTH) -> DataFrame:
+    """Archive and folder links whose href makes no URL, for the audit of a crawl."""
+    return _resolved_links(pages, max_depth).filter("url is null").drop("url")
+
+
 ship_by_value(__name__)

@@ -23,6 +23,7 @@ Nothing is dropped for arriving late: there is no watermark on the periods.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +33,7 @@ from balancete.operators import consolidate as consolidation
 from balancete.operators import enrich as enrichment
 from balancete.operators import validate
 from balancete.operators.ordering import LINE_ORDER
-from balancete.plans.expense_flow import ENRICHED_COLUMNS, EXPENSE_FLOW_SQL
+from balancete.plans.expense_flow import ENRICHED_COLUMNS, EXPENSE_FLOW_SQL, ExpenseFlow
 from balancete.plans.sizing import bounded_broadcast
 from balancete.schemas import LEDGER_LINES, MONEY_TOTAL
 
@@ -145,6 +146,15 @@ class LedgerStreamJob:
             self.reasons_path: REASON_COUNTS_SCHEMA,
             self.reasons_snapshot_path: REASON_COUNTS_SCHEMA,
         }
+        # The entry tables have the columns that the flow gives for an empty ledger.
+        flow = ExpenseFlow(spark.createDataFrame([], LEDGER_LINES), registry)
+        flow.registry_rows = self.registry_rows
+        for path, entries in (
+            (self.validated_path, flow.validated_ordered),
+            (self.enriched_path, flow.enriched_ordered),
+            (self.quarantine_path, validate.rejected_entries(flow.validated_ordered)),
+        ):
+            self._schemas[path] = StructType([*entries.schema.fields, StructField("batch_id", LongType())])
         for path, schema in self._schemas.items():
             spark.createDataFrame([], schema).write.mode("append").partitionBy(
                 "batch_id"
@@ -154,6 +164,16 @@ class LedgerStreamJob:
         """A batch-partitioned state table, read with its declared schema."""
         return self.spark.read.schema(self._schemas[path]).parquet(path)
 
+    def _batch(self, path: str, batch_id: int) -> DataFrame:
+        """The rows that a batch has written, from its own folder alone; it may have written none."""
+        fields = [field for field in self._schemas[path].fields if field.name != "batch_id"]
+        try:
+            return self.spark.read.schema(StructType(fields)).parquet(f"{path}/batch_id={batch_id}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], StructType(fields))
+
     def known_names(self, batch_id: int) -> DataFrame:
         """Names given by batches before ``batch_id``."""
         names = self._state(self.names_path)
@@ -185,22 +205,16 @@ class LedgerStreamJob:
             consolidated = consolidation.finish_consolidation(named).select(
                 *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
             )
-            _write_batch(
-                validate.with_rejection_reason(consolidated), self.validated_path, batch_id
-            )
+            _write_batch(validate.with_rejection_reason(consolidated), self.validated_path, batch_id)
         finally:
             identified.unpersist()
-        validated = self.spark.read.parquet(self.validated_path).filter(
-            F.col("batch_id") == batch_id
-        ).drop("batch_id")
+        validated = self._batch(self.validated_path, batch_id)
         enriched = enrichment.enrich(
             validate.valid_entries(validated), self.registry, self.registry_rows
         )
         _write_batch(enriched, self.enriched_path, batch_id)
         _write_batch(validate.rejected_entries(validated), self.quarantine_path, batch_id)
-        written = self.spark.read.parquet(self.enriched_path).filter(
-            F.col("batch_id") == batch_id
-        )
+        written = self._batch(self.enriched_path, batch_id)
         _write_batch(
             written.groupBy("CNPJ", "Ano", "Trimestre").agg(
                 F.sum("ValorDespesas").cast(MONEY_TOTAL).alias("total"),
@@ -265,14 +279,11 @@ class LedgerStreamJob:
         )
         return writer.start()
 
-    def _table(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
-
     def enriched(self) -> DataFrame:
-        return self._table(self.enriched_path).select(*ENRICHED_COLUMNS)
+        return self._state(self.enriched_path).select(*ENRICHED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._table(self.quarantine_path).select(
+        return self._state(self.quarantine_path).select(
             *consolidation.CONSOLIDATED_COLUMNS, "motivo_rejeicao"
         )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -134,4 +135,40 @@ def test_chunk_edges_never_split_a_record():
     assert {r[6] for r in big if r[5] == "410"} >= {'linha 0\r\ncom "aspas" e ; separador'}
     body = text.split("\r\n", 1)[1].encode("utf-8")
     want = sum(1 for rec in pycsv.reader(pyio.StringIO(body.decode("utf-8"), newline=""), delimiter=";") if rec)
-    assert count_data_records(pyio.BytesIO(body)) == want == 200
+    assert count_data_records(pyio.BytesIO(body), ";") == want == 200
+
+
+def test_damaged_encrypted_and_unsupported_members_are_reported(spark):
+    """Each archive has one good member beside a bad one; the bytes are damaged by the test."""
+    good, header = b"REG_ANS;CONTA;VALOR\n1;41;2,00\n", b"REG_ANS;CONTA;VALOR\n"
+    plain = _zip({"good.csv": good, "bad.csv": header + b"1;41;3,00\n" * 500})
+    entry = plain.rindex(b"PK\x01\x02")  # the directory entry of bad.csv, the last member
+    local = plain.index(b"bad.csv") - 30
+    data = local + 30 + len(b"bad.csv")
+
+    def changed(*places):
+        content = bytearray(plain)
+        for at, value in places:
+            content[at] = value
+        return bytes(content)
+
+    broken = [
+        changed(*[(data + i, 0xFF) for i in range(12)]),
+        changed((entry + 8, 1), (local + 6, 1)),  # encrypted
+        changed((entry + 10, 9), (local + 8, 9)),  # Deflate64
+    ]
+    rows = [(i, "a.zip", datetime(2025, 1, 1), content) for i, content in enumerate(broken)]
+    archives = spark.createDataFrame(rows, LEDGER_ARCHIVES)
+    found = {(r.archive_id, r.member): r.status for r in member_inventory(archives).collect()}
+    assert found == {(i, m): s for i in range(3) for m, s in (("good.csv", "read"), ("bad.csv", "unreadable"))}
+    assert archive_expense_ledger(archives).count() == 3
+
+
+def test_long_fields_and_stray_quotes(spark):
+    text = b'REG_ANS;CONTA;DESCRICAO;VALOR\n1;41;TUBO 3" ACO;1,00\n2;41;"a ""b""\n;c";2,00\n3;41;' + b"x" * 200_000 + b";3,00\n"
+    archives = spark.createDataFrame([(1, "a.zip", datetime(2025, 1, 1), _zip({"a.csv": text}))], LEDGER_ARCHIVES)
+    assert member_inventory(archives).first().data_lines == 3
+    found = {r.reg_ans: r.descricao for r in archive_expense_ledger(archives).collect()}
+    assert found == {"1": 'TUBO 3" ACO', "2": 'a "b"\n;c', "3": "x" * 200_000}
+    chunks, cut = _records_via_chunks(_zip({"a.csv": text}), 10)
+    assert chunks == 3 and cut == _records_via_chunks(_zip({"a.csv": text}), 1 << 30)[1]

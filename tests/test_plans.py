@@ -8,6 +8,7 @@ import io
 import pytest
 
 from balancete import jobs
+from balancete.plans.expense_flow import ExpenseFlow
 from tests.conftest import table_folders
 
 
@@ -24,7 +25,7 @@ def _plan(df) -> str:
 
 
 def test_flow_is_native_and_pushes_account_filter(spark, folder):
-    plan = _plan(jobs.enrich_valid_expenses(spark, folder))
+    plan = _plan(ExpenseFlow.from_folder(spark, folder).enriched)
     assert "StringStartsWith(cd_conta_contabil,4)" in plan
     assert "EvalPython" not in plan
     assert "BroadcastHashJoin" in plan
@@ -48,3 +49,17 @@ def test_archive_chunks_are_spread_before_parsing(spark, folder):
     plan = _plan(archive_expense_ledger(TableFolder(spark, folder).ledger_archives()))
     assert plan.count("MapInPandas") == 2
     assert "Exchange hashpartitioning(archive_id" in plan
+
+
+def test_large_registries_are_joined_by_shuffle(spark, folder):
+    """Beyond the broadcast bound the flow gives the same rows without broadcasting the registry."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    broadcast, shuffled = (ExpenseFlow.from_folder(spark, folder) for _ in range(2))
+    shuffled.registry_rows = 10**9
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        assert "BroadcastHashJoin" not in _plan(shuffled.enriched)
+        assert shuffled.enriched.exceptAll(broadcast.enriched).isEmpty()
+        assert shuffled.enriched.count() == broadcast.enriched.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from balancete import jobs
-from balancete.operators import audit, enrich, ledger, lookups
+from balancete.operators import audit, enrich, ledger, lookups, settlement
 from balancete.streaming import jobs as streaming_jobs
 from balancete.streaming import ledger_stream
 from balancete.plans import expense_flow
@@ -30,6 +30,8 @@ CASES = [
     ("validate_cnpj", jobs.validate_cnpj, audit.CNPJ_CHECKS_SQL, False),
     ("cnpj_name_variants", jobs.cnpj_name_variants, audit.CNPJ_NAME_VARIANTS_SQL, False),
     ("registry_by_cnpj", jobs.registry_by_cnpj, enrich.REGISTRY_BY_CNPJ_SQL, False),
+    ("settle_ledger", jobs.settle_ledger, settlement.SETTLED_LEDGER_SQL, False),
+    ("operator_quarter_gaps", jobs.operator_quarter_gaps, settlement.OPERATOR_QUARTER_GAPS_SQL, False),
     ("search_operators", jobs.search_operators, lookups.SEARCH_SAUDE_SQL, False),
     ("operator_listing", jobs.operator_listing, lookups.FIRST_PAGE_SQL, True),
     ("lookup_operator", jobs.lookup_operator, lookups.LOOKUP_FIRST_CNPJ_SQL, False),
