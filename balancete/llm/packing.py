@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +51,8 @@ class WordEncoder:
     BLANKS = "\t-\r \x85\xa0"
     PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{BLANKS}{LETTERS}{NUMBERS}]+")
 
-    def __init__(self, definition: str, remembered_words: int = 500_000):
+    def __init__(self, definition: str, remembered_words: int = 400_000):
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -62,8 +64,11 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
+    def __reduce__(self):
+        return WordEncoder, (self.definition, self.remembered_words)
+
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
+        return array(self.kind.char, ids).tobytes()
 
     def _part(self, part: str) -> bytes:
         if part not in self.parts:
@@ -72,7 +77,9 @@ class WordEncoder:
         return self.parts[part]
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() or max(word) < "Ā":
+        if word.isascii() and word.isalpha():
+            found = self._part(word.lower())
+        elif word.isascii() or max(word) < "Ā":
             found = b"".join(map(self._part, self.PARTS.findall(word.lower())))
         else:
             found = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -85,6 +92,7 @@ class WordEncoder:
             return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.words) > self.remembered_words:
             self.words.clear()
+        if len(self.parts) > 2 * self.remembered_words:
             self.parts.clear()
         words = text.replace("\n", " ").split(" ")
         for word in set(words).difference(self.words):
@@ -101,10 +109,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", te
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        # A worker keeps a broadcast object, and with it the words it remembers, between its tasks.
+        shared = spark.sparkContext.broadcast(WordEncoder(file.read()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = shared.value
         end, width = encoder._pack([END]), encoder.kind.itemsize
         part, given = TaskContext.get().partitionId(), {}
         for batch in batches:

@@ -32,6 +32,7 @@ class WordTokenCounter:
     """Counts tokens as ``encode`` gives them, without begin and end tokens."""
 
     def __init__(self, model: bytes, remembered_words: int = 400_000):
+        self.model = model
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces):
@@ -46,6 +47,9 @@ class WordTokenCounter:
         self.remembered_words = remembered_words
         self.known = dict(self.single_tokens)
 
+    def __reduce__(self):
+        return WordTokenCounter, (self.model, self.remembered_words)
+
     def words(self, text: str) -> list[str]:
         """The text cut before each run of spaces, without the first space of the run."""
         if "  " not in text and SPACE not in text and not text.startswith(" "):
@@ -74,13 +78,13 @@ def count_tokens(docs: DataFrame, model_path: str, text_column: str = "text", ou
     The model file is read once here and shipped to the executors.
     """
     with open(model_path, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+        # A worker keeps a broadcast object, and with it the words it remembers, between its tasks.
+        shared = docs.sparkSession.sparkContext.broadcast(WordTokenCounter(file.read()))
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = WordTokenCounter(model.value)
         for texts in batches:
-            yield pd.Series(counter.count(texts.tolist()), dtype="int64")
+            yield pd.Series(shared.value.count(texts.tolist()), dtype="int64")
 
     return docs.withColumn(output, tokens(F.coalesce(F.col(text_column), F.lit(""))))
 
