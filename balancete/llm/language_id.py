@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.tables import read_table
+from balancete.llm.tables import read_table, share
 from balancete.worker_code import ship_by_value
 
 ship_by_value(__name__)
@@ -158,7 +158,7 @@ def learn_languages(
     counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
     letters = Letters.build()
-    shared = docs.sparkSession.sparkContext.broadcast(letters)
+    shared = share(docs.sparkSession, letters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -175,10 +175,10 @@ def learn_languages(
                 {"lang": pa.array([lang] * len(some), pa.string()), "bucket": some.astype(np.int32), "n": here[some]}
             )
 
-    share = F.lit(0.0)
+    fraction = F.lit(0.0)
     for lang in languages:
-        share = F.when(F.col("lang") == lang, documents_per_language / counts[lang]).otherwise(share)
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+        fraction = F.when(F.col("lang") == lang, documents_per_language / counts[lang]).otherwise(fraction)
+    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < fraction * 1_000_000)
     table = np.zeros((TRIPLES + len(SCRIPT_STARTS), len(languages)), np.int64)
     # One row for each language and bucket at most.
     for row in sample.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect():
@@ -197,7 +197,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     character ranges of each language in order. A text that is null or has no
     letter is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     rows = docs.select(
         F.struct(F.lit(0).alias("_"), *[name for name in docs.columns if name != text_column]).alias("row"),
         F.col(text_column).alias("text"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from balancete.llm.tables import read_table
+from balancete.llm.tables import read_table, share
 from balancete.plans.workspace import new_run_folder
 from balancete.worker_code import ship_by_value
 
@@ -110,7 +110,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", te
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
         # A worker keeps a broadcast object, and with it the words it remembers, between its tasks.
-        shared = spark.sparkContext.broadcast(WordEncoder(file.read()))
+        shared = share(spark, WordEncoder(file.read()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value

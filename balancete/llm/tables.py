@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.worker_code import ship_by_value
@@ -24,6 +26,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _ByValue:
+    """Pickles an object together with its class, so that executors needn't import this package."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcasts an object; tasks find it in ``.value``, the same one in all tasks of a worker."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def whole_runs(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, bool]]:
     """Regroups sorted batches so that no run of equal ``key`` columns is cut.
 

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.tables import read_table
+from balancete.llm.tables import read_table, share
 from balancete.worker_code import ship_by_value
 
 ship_by_value(__name__)
@@ -79,7 +79,7 @@ def count_tokens(docs: DataFrame, model_path: str, text_column: str = "text", ou
     """
     with open(model_path, "rb") as file:
         # A worker keeps a broadcast object, and with it the words it remembers, between its tasks.
-        shared = docs.sparkSession.sparkContext.broadcast(WordTokenCounter(file.read()))
+        shared = share(docs.sparkSession, WordTokenCounter(file.read()))
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
