@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.formatting import format_brl_money, format_dmy_date
-from balancete.operators import audit, ledger, lookups, manifest, reports, settlement
+from balancete.operators import audit, ledger, lookups, manifest, reports, settlement, star
 from balancete.operators import enrich as enrichment
 from balancete.operators.enrich import REGISTRY_BY_CNPJ_COLUMNS
 from balancete.plans import publish
@@ -28,17 +28,18 @@ def _flow(spark: SparkSession, folder: str) -> ExpenseFlow:
     return ExpenseFlow.from_folder(spark, folder)
 
 
-def _published_flow(spark: SparkSession, folder: str) -> ExpenseFlow:
-    """A flow whose enriched entries are written once, for jobs joining fact and dimension."""
-    return ExpenseFlow.from_folder(spark, folder, new_run_folder(spark, "expense-flow"))
-
-
 def _written(frame: DataFrame, path: str) -> DataFrame:
     """Writes a table, replacing an earlier one, and reads it back with the same columns."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _operator_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals of each operator quarter, written once: all that the reports read."""
+    quarters = star.operator_quarters(_flow(spark, folder).enriched_ordered)
+    return _written(quarters, f"{new_run_folder(spark, 'operator-quarters')}/operator_quarters")
+
+
 # Raw ledger column jobs -------------------------------------------------------
 
 
@@ -135,7 +136,7 @@ def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_quarter_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Quarters in which an operator's filing seems to be missing."""
-    return settlement.operator_quarter_gaps(_published_flow(spark, folder).enriched_ordered)
+    return settlement.operator_quarter_gaps(_operator_quarters(spark, folder))
 
 
 def operator_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +146,7 @@ def operator_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each expense fact with its operator's name, state and category."""
-    return _published_flow(spark, folder).star
+    return ExpenseFlow.from_folder(spark, folder, new_run_folder(spark, "expense-flow")).star
 
 
 # Reports ----------------------------------------------------------------------
@@ -153,46 +154,44 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total expenses per operator tax ID and quarter, with the operator's name."""
-    flow = _published_flow(spark, folder)
-    return reports.operator_quarter_totals(flow.fact, flow.dimension, flow.registry_rows)
+    return reports.operator_quarter_totals(_operator_quarters(spark, folder))
 
 
 def market_quarter_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean expense entry of the whole market per quarter."""
-    return reports.market_quarter_mean(_flow(spark, folder).fact)
+    return reports.market_quarter_mean(_operator_quarters(spark, folder))
 
 
-def _market_comparison(flow: ExpenseFlow) -> DataFrame:
-    totals = reports.operator_quarter_totals(flow.fact, flow.dimension, flow.registry_rows)
-    return reports.market_comparison(totals, reports.market_quarter_mean(flow.fact))
+def _market_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    quarters = _operator_quarters(spark, folder)
+    return reports.market_comparison(reports.operator_quarter_totals(quarters), reports.market_quarter_mean(quarters))
 
 
 def market_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Operator quarters flagged when their total beats the market's mean entry."""
-    return _market_comparison(_published_flow(spark, folder)).select(
+    return _market_comparison(spark, folder).select(
         "cnpj", "data_referencia", "total", "media_mercado", "acima"
     )
 
 
 def above_market_operators(spark: SparkSession, folder: str) -> DataFrame:
     """Tax IDs above the market mean entry in at least two quarters."""
-    return reports.above_market_operators(_market_comparison(_published_flow(spark, folder)))
+    return reports.above_market_operators(_market_comparison(spark, folder))
 
 
 def above_market_top_names(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten names by above-market operator quarters, namesakes pooled."""
-    return reports.above_market_top_names(_market_comparison(_published_flow(spark, folder)))
+    return reports.above_market_top_names(_market_comparison(spark, folder))
 
 
 def global_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Grand total and mean entry over all published facts."""
-    return reports.global_kpis(_flow(spark, folder).fact)
+    return reports.global_kpis(_operator_quarters(spark, folder))
 
 
 def period_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Each operator's totals in the market's first and last quarter, with growth."""
-    flow = _published_flow(spark, folder)
-    return reports.period_endpoints(flow.fact, flow.dimension, flow.registry_rows)
+    return reports.period_endpoints(_operator_quarters(spark, folder))
 
 
 def top_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,37 +201,37 @@ def top_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
     """The five states with the highest totals, mean per entry and operators."""
-    return reports.top_states(_published_flow(spark, folder).star)
+    return reports.top_states(_operator_quarters(spark, folder))
 
 
 def top_operators(spark: SparkSession, folder: str) -> DataFrame:
     """The five names with the highest totals, all states and tax IDs pooled."""
-    return reports.top_operators(_published_flow(spark, folder).star)
+    return reports.top_operators(_operator_quarters(spark, folder))
 
 
 def approx_top_operators(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate top five names by total, summed in floating point."""
-    return reports.approx_top_operators(_published_flow(spark, folder).star)
+    return reports.approx_top_operators(_operator_quarters(spark, folder))
 
 
 def state_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Total expenses for every known state, largest first."""
-    return reports.state_distribution(_published_flow(spark, folder).star)
+    return reports.state_distribution(_operator_quarters(spark, folder))
 
 
 def approx_state_operator_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct operators per known state, from a HyperLogLog++ sketch."""
-    return reports.approx_state_operator_counts(_published_flow(spark, folder).star)
+    return reports.approx_state_operator_counts(_operator_quarters(spark, folder))
 
 
 def quarterly_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, entries and distinct operators per state and quarter."""
-    return reports.totals_by_period(_published_flow(spark, folder).star, "uf")
+    return reports.totals_by_period(_operator_quarters(spark, folder), "uf")
 
 
 def modality_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, entries and distinct operators per business category and quarter."""
-    return reports.totals_by_period(_published_flow(spark, folder).star, "modalidade")
+    return reports.totals_by_period(_operator_quarters(spark, folder), "modalidade")
 
 
 def statistics_document(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -241,8 +240,7 @@ def statistics_document(spark: SparkSession, folder: str, output: str | None = N
     Also delivered as a JSON document.
     """
     output = output or new_run_folder(spark, "statistics")
-    flow = _published_flow(spark, folder)
-    record = _written(reports.statistics_document(flow.fact, flow.star), f"{output}/statistics")
+    record = _written(reports.statistics_document(_operator_quarters(spark, folder)), f"{output}/statistics")
     delimited.export_json_document(record, f"{output}/statistics_json")
     return record
 
@@ -273,21 +271,21 @@ def operator_listing(
     term: str | None = None,
 ) -> DataFrame:
     """One page of the operator list, filtered and sorted by name, with totals."""
-    return lookups.operator_listing(_flow(spark, folder).dimension, page, limit, term)
+    return lookups.operator_listing(star.operators_of(_operator_quarters(spark, folder)), page, limit, term)
 
 
 def lookup_operator(spark: SparkSession, folder: str, cnpj: str | None = None) -> DataFrame:
     """The dimension row of one tax ID (default: the smallest tax ID present)."""
-    dimension = _published_flow(spark, folder).dimension
+    dimension = star.operators_of(_operator_quarters(spark, folder))
     key = cnpj if cnpj is not None else lookups.first_cnpj(dimension)
     return lookups.lookup_operator(dimension, key)
 
 
 def operator_history(spark: SparkSession, folder: str, cnpj: str | None = None) -> DataFrame:
     """All expense entries of one operator, newest first (default: smallest tax ID)."""
-    flow = _published_flow(spark, folder)
-    key = cnpj if cnpj is not None else lookups.first_cnpj(flow.dimension)
-    return lookups.operator_history(flow.fact, flow.dimension, key)
+    dimension = star.operators_of(_operator_quarters(spark, folder))
+    key = cnpj if cnpj is not None else lookups.first_cnpj(dimension)
+    return lookups.operator_history(_flow(spark, folder).fact, dimension, key)
 
 
 # Audits -----------------------------------------------------------------------

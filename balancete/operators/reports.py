@@ -1,8 +1,10 @@
-"""Period reports over the star schema and the validated entries.
+"""Period reports over the operator quarters and the validated entries.
 
-All are grouped aggregates (partial aggregation before the shuffle, so a hot
-operator or state never lands whole in one task) followed, where the report is
-a top-k, by a sort with limit that plans as ``TakeOrderedAndProject``. Every
+``quarters`` is the table of :func:`balancete.operators.star.operator_quarters`:
+the total and entries of each operator quarter with the operator's attributes.
+All reports are grouped aggregates (partial aggregation before the shuffle, so a
+hot operator or state never lands whole in one task) followed, where the report
+is a top-k, by a sort with limit that plans as ``TakeOrderedAndProject``. Every
 ordering has a tie-break.
 """
 
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 from balancete.functions.exact import divide_round_half_up
 from balancete.operators.enrich import UNKNOWN_ATTRIBUTE
 from balancete.plans.expense_flow import EXPENSE_FLOW_SQL
-from balancete.plans.sizing import bounded_broadcast
 from balancete.schemas import MONEY_TOTAL
 
 
@@ -22,13 +23,13 @@ def _zero_total() -> F.Column:
     return F.lit(0).cast(MONEY_TOTAL)
 
 
-def _total(column: str = "valor_despesa") -> F.Column:
-    return F.sum(column).cast(MONEY_TOTAL)
+def _total() -> F.Column:
+    return F.sum("total").cast(MONEY_TOTAL)
 
 
-def known_states(star: DataFrame) -> DataFrame:
-    """Star rows with a state: not null and not the unknown-state sentinel."""
-    return star.filter(F.col("uf").isNotNull() & (F.col("uf") != F.lit(UNKNOWN_ATTRIBUTE)))
+def known_states(quarters: DataFrame) -> DataFrame:
+    """Operator quarters with a state: not null and not the unknown-state sentinel."""
+    return quarters.filter(F.col("uf").isNotNull() & (F.col("uf") != F.lit(UNKNOWN_ATTRIBUTE)))
 
 
 def summarize_by_name_and_state(enriched: DataFrame) -> DataFrame:
@@ -57,24 +58,20 @@ def summarize_by_name_and_state(enriched: DataFrame) -> DataFrame:
     ).orderBy(F.desc("Total_Despesas"), F.asc("RazaoSocial"), F.asc("UF"))
 
 
-def operator_quarter_totals(
-    fact: DataFrame, dimension: DataFrame, dimension_rows: int | None = None
-) -> DataFrame:
-    """Per (cnpj, quarter): total and entries, then the dimension's name."""
-    totals = fact.groupBy("cnpj", "data_referencia").agg(
-        _total().alias("total"), F.count(F.lit(1)).alias("entries")
-    )
-    names = bounded_broadcast(dimension.select("cnpj", "razao_social"), dimension_rows)
-    return totals.join(names, "cnpj", "inner").select(
-        "cnpj", "data_referencia", "razao_social", "total", "entries"
+def operator_quarter_totals(quarters: DataFrame) -> DataFrame:
+    """Per (cnpj, quarter's first day): name, total and entries."""
+    return (
+        quarters.groupBy("cnpj", "data_referencia", "razao_social")
+        .agg(_total().alias("total"), F.sum("entries").alias("entries"))
+        .select("cnpj", "data_referencia", "razao_social", "total", "entries")
     )
 
 
-def market_quarter_mean(fact: DataFrame) -> DataFrame:
+def market_quarter_mean(quarters: DataFrame) -> DataFrame:
     """Per quarter: market total, entries and mean entry (per entry, not per operator)."""
-    return fact.groupBy("data_referencia").agg(
+    return quarters.groupBy("data_referencia").agg(
         _total().alias("total"),
-        F.count(F.lit(1)).alias("entries"),
+        F.sum("entries").alias("entries"),
     ).select(
         "data_referencia",
         "total",
@@ -130,29 +127,28 @@ def above_market_top_names(comparison: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def period_endpoints(
-    fact: DataFrame, dimension: DataFrame, dimension_rows: int | None = None
-) -> DataFrame:
+def period_endpoints(quarters: DataFrame) -> DataFrame:
     """Each operator's totals in the market's first and last quarter, with growth.
 
-    The bounds are scalar subqueries over the fact; one grouped pass then sums
+    The bounds are scalar subqueries over the quarters; one grouped pass then sums
     both endpoints per CNPJ, so no self-join is needed.
     """
-    first = fact.select(F.min("data_referencia")).scalar()
-    last = fact.select(F.max("data_referencia")).scalar()
-    flagged = fact.select(
+    first = quarters.select(F.min("data_referencia")).scalar()
+    last = quarters.select(F.max("data_referencia")).scalar()
+    flagged = quarters.select(
         "cnpj",
-        "valor_despesa",
+        "razao_social",
+        "total",
         (F.col("data_referencia") == first).alias("_is_first"),
         (F.col("data_referencia") == last).alias("_is_last"),
     ).filter(F.col("_is_first") | F.col("_is_last"))
     per_cnpj = (
-        flagged.groupBy("cnpj")
+        flagged.groupBy("cnpj", "razao_social")
         .agg(
-            F.sum(F.when(F.col("_is_first"), F.col("valor_despesa")))
+            F.sum(F.when(F.col("_is_first"), F.col("total")))
             .cast(MONEY_TOTAL)
             .alias("valor_inicial"),
-            F.sum(F.when(F.col("_is_last"), F.col("valor_despesa")))
+            F.sum(F.when(F.col("_is_last"), F.col("total")))
             .cast(MONEY_TOTAL)
             .alias("valor_final"),
             F.count_if(F.col("_is_first")).alias("_n_first"),
@@ -169,8 +165,7 @@ def period_endpoints(
         places=2,
         factor=100,
     )
-    names = bounded_broadcast(dimension.select("cnpj", "razao_social"), dimension_rows)
-    return per_cnpj.join(names, "cnpj", "inner").select(
+    return per_cnpj.select(
         "cnpj",
         "razao_social",
         "valor_inicial",
@@ -195,14 +190,14 @@ def top_growth(endpoints: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def top_states(star: DataFrame, k: int = 5) -> DataFrame:
+def top_states(quarters: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` states with the highest totals, with mean per entry and operators."""
     return (
-        known_states(star)
+        known_states(quarters)
         .groupBy("uf")
         .agg(
             _total().alias("total_despesas_estado"),
-            F.count(F.lit(1)).alias("_entries"),
+            F.sum("entries").alias("_entries"),
             F.count_distinct("cnpj").alias("qtd_operadoras"),
         )
         .select(
@@ -218,44 +213,44 @@ def top_states(star: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def top_operators(star: DataFrame, k: int = 5) -> DataFrame:
+def top_operators(quarters: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` names with the highest totals, all states and tax IDs pooled."""
     return (
-        star.groupBy("razao_social")
+        quarters.groupBy("razao_social")
         .agg(_total().alias("total"))
         .orderBy(F.desc("total"), F.asc("razao_social"))
         .limit(k)
     )
 
 
-def approx_top_operators(star: DataFrame, k: int = 5) -> DataFrame:
+def approx_top_operators(quarters: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` names by total, summed in floating point instead of exact decimals.
 
     A double sum avoids the arbitrary-precision decimal aggregation; its error
     is far below one percent of any total.
     """
     return (
-        star.groupBy("razao_social")
-        .agg(F.sum(F.col("valor_despesa").cast("double")).alias("total_estimate"))
+        quarters.groupBy("razao_social")
+        .agg(F.sum(F.col("total").cast("double")).alias("total_estimate"))
         .orderBy(F.desc("total_estimate"), F.asc("razao_social"))
         .limit(k)
     )
 
 
-def state_distribution(star: DataFrame) -> DataFrame:
+def state_distribution(quarters: DataFrame) -> DataFrame:
     """Total for every known state, largest first, ties by state."""
     return (
-        known_states(star)
+        known_states(quarters)
         .groupBy("uf")
         .agg(_total().alias("total"))
         .orderBy(F.desc("total"), F.asc("uf"))
     )
 
 
-def approx_state_operator_counts(star: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_state_operator_counts(quarters: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct operators per known state (HyperLogLog++ sketch)."""
     return (
-        known_states(star)
+        known_states(quarters)
         .groupBy("uf")
         .agg(
             F.approx_count_distinct("cnpj", rsd=relative_sd)
@@ -265,18 +260,18 @@ def approx_state_operator_counts(star: DataFrame, relative_sd: float = 0.01) ->
     )
 
 
-def totals_by_period(star: DataFrame, attribute: str) -> DataFrame:
+def totals_by_period(quarters: DataFrame, attribute: str) -> DataFrame:
     """Per (attribute, quarter): total, entries and exact distinct operators."""
-    return star.groupBy(attribute, "data_referencia").agg(
+    return quarters.groupBy(attribute, "data_referencia").agg(
         _total().alias("total"),
-        F.count(F.lit(1)).alias("entries"),
+        F.sum("entries").alias("entries"),
         F.count_distinct("cnpj").alias("operators"),
     )
 
 
-def global_kpis(fact: DataFrame) -> DataFrame:
-    """One row: grand total and mean entry, both 0 on an empty fact."""
-    agg = fact.agg(_total().alias("_t"), F.count(F.lit(1)).alias("_n"))
+def global_kpis(quarters: DataFrame) -> DataFrame:
+    """One row: grand total and mean entry, both 0 without any entry."""
+    agg = quarters.agg(_total().alias("_t"), F.sum("entries").alias("_n"))
     return agg.select(
         F.coalesce(F.col("_t"), _zero_total()).alias("total_geral"),
         F.when(F.col("_n") > 0, F.col("_t").cast("double") / F.col("_n"))
@@ -295,25 +290,25 @@ def _ordered_list(frame: DataFrame, sort_key: str, fields) -> F.Column:
     ).scalar()
 
 
-def statistics_document(fact: DataFrame, star: DataFrame) -> DataFrame:
+def statistics_document(quarters: DataFrame) -> DataFrame:
     """One record: KPIs, the top five names and the full state distribution.
 
     Both lists are small (five rows; one per state) and ordered by an explicit
     sort key inside the array, so their order does not depend on partitions.
     """
-    top = top_operators(star).select(
+    top = top_operators(quarters).select(
         F.struct(
             (-F.col("total")).alias("neg_total"), F.col("razao_social").alias("name_key")
         ).alias("_k"),
         "razao_social",
         "total",
     )
-    states = state_distribution(star).select(
+    states = state_distribution(quarters).select(
         F.struct((-F.col("total")).alias("neg_total"), F.col("uf").alias("uf_key")).alias("_k"),
         "uf",
         "total",
     )
-    return global_kpis(fact).select(
+    return global_kpis(quarters).select(
         "total_geral",
         "media_lancamento",
         _ordered_list(top, "_k", ["razao_social", "total"]).alias("top_5_operadoras"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.operators.ordering import LINE_ORDER, first_by_order
 from balancete.plans.expense_flow import EXPENSE_FLOW_SQL
 from balancete.schemas import MONEY_TOTAL
 
@@ -53,28 +52,28 @@ def restatement_impact(published: DataFrame, settled: DataFrame) -> DataFrame:
     )
 
 
-def operator_quarter_gaps(enriched: DataFrame) -> DataFrame:
+def operator_quarter_gaps(operator_quarters: DataFrame) -> DataFrame:
     """Quarters without expenses of an operator that had some before, where the market has some.
 
-    ``enriched`` carries the line order. Quarters are numbered through, and an
+    Quarters are numbered through, and an
     operator's quarters are one small array, so each operator is one row until
     its gaps are listed. Entries without a year or quarter are counted apart.
     """
-    dated = (F.col("Ano") > 0) & F.col("Trimestre").between(1, 4)
-    quarter = F.when(dated, F.col("Ano") * 4 + F.col("Trimestre") - 1)
-    numbered = enriched.withColumn("quarter", quarter)
+    dated = (F.col("ano") > 0) & F.col("trimestre").between(1, 4)
+    quarter = F.when(dated, F.col("ano") * 4 + F.col("trimestre") - 1)
+    numbered = operator_quarters.withColumn("quarter", quarter)
     market = numbered.agg(F.collect_set("quarter").alias("quarters")).scalar()
-    operators = numbered.groupBy("CNPJ").agg(
-        F.collect_set("quarter").alias("own"), F.count_if(F.col("quarter").isNull()).alias("undated_entries")
+    operators = numbered.groupBy(F.col("cnpj").alias("CNPJ"), "razao_social").agg(
+        F.collect_set("quarter").alias("own"),
+        F.sum(F.when(F.col("quarter").isNull(), F.col("entries")).otherwise(0)).alias("undated_entries"),
     )
-    names = first_by_order(enriched, ["CNPJ"], ["RazaoSocial"], LINE_ORDER)
     gaps = operators.withColumn("gap", F.explode(F.array_except(market, "own"))).filter(F.col("gap") > F.array_min("own"))
     before = F.array_max(F.filter("own", lambda q: q < F.col("gap")))
-    return gaps.withColumn("before", before).join(names, "CNPJ").select(
+    return gaps.withColumn("before", before).select(
         "CNPJ",
         F.floor(F.col("gap") / 4).cast("int").alias("Ano"),
         (F.col("gap") % 4 + 1).cast("int").alias("Trimestre"),
-        F.col("RazaoSocial").alias("razao_social"),
+        "razao_social",
         F.floor(F.col("before") / 4).cast("int").alias("last_ano"),
         (F.col("before") % 4 + 1).cast("int").alias("last_trimestre"),
         (F.array_max("own") > F.col("gap")).alias("resumed"),

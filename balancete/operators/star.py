@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.periods import quarter_start_date
-from balancete.operators.ordering import LINE_ORDER, first_by_order
+from balancete.operators.ordering import LINE_ORDER, first_by_order, order_key
 from balancete.plans.sizing import bounded_broadcast
+from balancete.schemas import MONEY_TOTAL
 
 FACT_COLUMNS = ("cnpj", "data_referencia", "valor_despesa")
 DIMENSION_COLUMNS = ("cnpj", "razao_social", "uf", "modalidade")
@@ -44,6 +45,39 @@ def star_join(
     )
 
 
+def operator_quarters(enriched: DataFrame) -> DataFrame:
+    """Total and entries per CNPJ, year and quarter, with the operator's dimension columns.
+
+    The period reports need no more than this: one row per operator quarter,
+    however many entries there are.
+    """
+    attributes = F.struct(
+        F.col("RazaoSocial").alias("razao_social"), F.col("UF").alias("uf"), F.col("Modalidade").alias("modalidade")
+    )
+    quarters = enriched.groupBy(
+        F.col("CNPJ").alias("cnpj"), F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre")
+    ).agg(
+        F.sum("ValorDespesas").cast(MONEY_TOTAL).alias("total"),
+        F.count(F.lit(1)).alias("entries"),
+        F.min(F.struct(order_key(LINE_ORDER).alias("line"), attributes.alias("attributes"))).alias("first"),
+    )
+    # An operator has as many rows here as it has filed quarters, so none fills a task.
+    return quarters.withColumn("first", F.min("first").over(Window.partitionBy("cnpj"))).select(
+        "cnpj",
+        "ano",
+        "trimestre",
+        quarter_start_date(F.col("ano"), F.col("trimestre")).alias("data_referencia"),
+        "total",
+        "entries",
+        "first.attributes.*",
+    )
+
+
+def operators_of(quarters: DataFrame) -> DataFrame:
+    """The dimension, from the table of :func:`operator_quarters`."""
+    return quarters.select(*DIMENSION_COLUMNS).distinct()
+
+
 def orphan_facts(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Fact rows whose CNPJ has no dimension row; empty for a consistent schema."""
     return fact.join(dimension.select("cnpj"), "cnpj", "left_anti")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from balancete import jobs
 from balancete.operators import reports
+from balancete.operators.enrich import UNKNOWN_ATTRIBUTE
 from balancete.plans import expense_flow
 from tests.conftest import table_folders
 from tests.oracle import assert_same_rows
@@ -45,3 +47,23 @@ def test_matches_sql(spark, folders, name, sql, ordered):
     for folder in folders:
         df = getattr(jobs, name)(spark, folder)
         assert_same_rows(df, folder, sql, ordered=ordered)
+
+
+def test_approximate_reports_stay_within_their_error(spark, folders):
+    for folder in folders:
+        exact = {r.razao_social: float(r.total) for r in jobs.top_operators(spark, folder).collect()}
+        for row in jobs.approx_top_operators(spark, folder).collect():
+            assert row.total_estimate == pytest.approx(exact[row.razao_social], rel=0.01)
+        states = jobs.star_join(spark, folder).groupBy("uf").agg(F.count_distinct("cnpj").alias("n"))
+        operators = {r.uf: r.n for r in states.collect() if r.uf not in (None, UNKNOWN_ATTRIBUTE)}
+        estimates = {r.uf: r.operators_estimate for r in jobs.approx_state_operator_counts(spark, folder).collect()}
+        assert estimates == pytest.approx(operators, rel=0.05)
+
+
+def test_combined_ledger_holds_both_sources(spark, folders):
+    for folder in folders:
+        landed = jobs.expense_ledger_lines(spark, folder)
+        extracted = jobs.ingest_ledger_archives(spark, folder).select(*landed.columns)
+        combined = jobs.combined_expense_ledger(spark, folder)
+        assert combined.count() == landed.count() + extracted.count()
+        assert combined.exceptAll(landed).exceptAll(extracted).isEmpty()

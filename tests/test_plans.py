@@ -63,3 +63,13 @@ def test_large_registries_are_joined_by_shuffle(spark, folder):
         assert shuffled.enriched.count() == broadcast.enriched.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_reports_write_one_row_for_each_operator_quarter(spark, folder):
+    """Reports and lookups leave no copy of the entries behind."""
+    flow = ExpenseFlow.from_folder(spark, folder)
+    quarters = flow.enriched.select("CNPJ", "Ano", "Trimestre").distinct().count()
+    assert quarters < flow.enriched.count()
+    for job in (jobs.top_states, jobs.period_endpoints, jobs.operator_listing, jobs.operator_quarter_gaps):
+        [written] = {file.rsplit("/", 1)[0] for file in job(spark, folder).inputFiles()}
+        assert spark.read.parquet(written).count() == quarters

@@ -16,7 +16,7 @@ from decimal import Decimal
 
 import pytest
 
-from balancete.operators import reports
+from balancete.operators import reports, star
 from balancete.plans.expense_flow import ExpenseFlow
 from balancete.schemas import LEDGER_LINES, OPERATOR_REGISTRY
 
@@ -53,6 +53,11 @@ def flow(spark):
     return ExpenseFlow(ledger, registry)
 
 
+@pytest.fixture(scope="module")
+def quarters(flow):
+    return star.operator_quarters(flow.enriched_ordered)
+
+
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -66,24 +71,26 @@ def test_summary(flow):
     ]
 
 
-def test_market_mean_and_kpis(flow):
-    means = sorted((str(r.data_referencia), r.media_mercado) for r in reports.market_quarter_mean(flow.fact).collect())
+def test_market_mean_and_kpis(quarters):
+    means = sorted((str(r.data_referencia), r.media_mercado) for r in reports.market_quarter_mean(quarters).collect())
     assert means == [("2025-01-01", 150.0), ("2025-04-01", 300.0), ("2025-07-01", 400.0)]
-    kpis = reports.global_kpis(flow.fact).first()
+    kpis = reports.global_kpis(quarters).first()
     assert kpis.total_geral == D("2650.00") and round(kpis.media_lancamento, 2) == 294.44
 
 
-def test_growth_and_states(flow):
-    growth = rows(reports.top_growth(reports.period_endpoints(flow.fact, flow.dimension)))
+def test_growth_and_states(quarters):
+    growth = rows(reports.top_growth(reports.period_endpoints(quarters)))
     assert growth == [(1, "ALFA", D("400.00"), D("600.00"), D("50.00")), (2, "BETA", D("50.00"), D("25.00"), D("-50.00"))]
-    states = [(r.uf, r.total_despesas_estado, round(r.media_por_lancamento, 2), r.qtd_operadoras) for r in reports.top_states(flow.star).collect()]
+    states = [(r.uf, r.total_despesas_estado, round(r.media_por_lancamento, 2), r.qtd_operadoras) for r in reports.top_states(quarters).collect()]
     assert states == [("SP", D("1800.00"), 450.0, 2), ("RJ", D("575.00"), 191.67, 1)]
-    assert rows(reports.state_distribution(flow.star)) == [("SP", D("1800.00")), ("RJ", D("575.00"))]
-    assert rows(reports.top_operators(flow.star)) == [("BETA", D("1375.00")), ("ALFA", D("1000.00")), ("GAMA", D("275.00"))]
+    assert rows(reports.state_distribution(quarters)) == [("SP", D("1800.00")), ("RJ", D("575.00"))]
+    estimates = [(r.razao_social, round(r.total_estimate, 2)) for r in reports.approx_top_operators(quarters).collect()]
+    assert estimates == [("BETA", 1375.0), ("ALFA", 1000.0), ("GAMA", 275.0)]
+    assert rows(reports.top_operators(quarters)) == [("BETA", D("1375.00")), ("ALFA", D("1000.00")), ("GAMA", D("275.00"))]
 
 
-def test_above_market(flow):
-    totals = reports.operator_quarter_totals(flow.fact, flow.dimension)
-    comparison = reports.market_comparison(totals, reports.market_quarter_mean(flow.fact))
+def test_above_market(quarters):
+    totals = reports.operator_quarter_totals(quarters)
+    comparison = reports.market_comparison(totals, reports.market_quarter_mean(quarters))
     assert rows(reports.above_market_operators(comparison)) == [("11222333000181", "ALFA", 2)]
     assert rows(reports.above_market_top_names(comparison)) == [("ALFA", 2), ("BETA", 2)]
