@@ -369,11 +369,7 @@ def combined_expense_ledger(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     landed = ledger.expense_ledger(tables.ledger_lines())
     extracted = archive_source.archive_expense_ledger(tables.ledger_archives()).drop("archive_id")
-    run = new_run_folder(spark, "combined-ledger")
-    path = f"{run}/expense_ledger"
-    landed.write.mode("overwrite").parquet(path)
-    extracted.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*landed.columns)
+    return _written(ledger.union_ledgers(landed, extracted), f"{new_run_folder(spark, 'combined-ledger')}/expense_ledger")
 
 
 def listing_links(spark: SparkSession, folder: str) -> DataFrame:

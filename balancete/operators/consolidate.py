@@ -16,7 +16,7 @@ from balancete.functions.cnpj import cnpj_is_valid
 from balancete.functions.periods import lineage_quarter, lineage_year
 from balancete.functions.text import MISSING_TEXT
 from balancete.operators.ledger import EXPENSE_ACCOUNT_PREFIX, expense_lines
-from balancete.operators.ordering import LINE_ORDER, first_by_order
+from balancete.operators.ordering import LINE_ORDER, first_by_order, order_key
 from balancete.plans.sizing import bounded_broadcast
 
 CONSOLIDATED_COLUMNS = ("CNPJ", "RazaoSocial", "Trimestre", "Ano", "ValorDespesas")
@@ -65,13 +65,24 @@ def canonical_names(joined: DataFrame) -> DataFrame:
     )
 
 
+def names_from_first_lines(
+    lines: DataFrame, registry: DataFrame, registry_rows: int | None = None
+) -> DataFrame:
+    """The :func:`canonical_names` of all ``lines``, joining no more than one line per registration number.
+
+    The first joined row of a CNPJ comes from the first line of one of its numbers.
+    """
+    line = order_key([c for c in LINE_ORDER if c != "snapshot_at"])
+    firsts = lines.groupBy("reg_ans").agg(F.min(line).alias("line")).select("reg_ans", "line.*")
+    return canonical_names(attach_identity(firsts, registry, registry_rows))
+
+
 def apply_canonical_names(
-    joined: DataFrame, registry_rows: int | None = None
+    joined: DataFrame, names: DataFrame, registry_rows: int | None = None
 ) -> DataFrame:
     """Each row takes its CNPJ's canonical name, keeping its own if that is null."""
-    names = bounded_broadcast(canonical_names(joined), registry_rows)
     return (
-        joined.join(names, "CNPJ", "left")
+        joined.join(bounded_broadcast(names, registry_rows), "CNPJ", "left")
         .withColumn("RazaoSocial", F.coalesce(F.col("canonical_name"), F.col("RazaoSocial")))
         .drop("canonical_name")
     )
@@ -106,15 +117,3 @@ def finish_consolidation(named: DataFrame) -> DataFrame:
             CNPJ_VALID: F.coalesce(F.col(CNPJ_VALID), F.lit(False)),
         }
     )
-
-
-def consolidate(
-    ledger: DataFrame,
-    registry: DataFrame,
-    registry_rows: int | None = None,
-    prefix: str = EXPENSE_ACCOUNT_PREFIX,
-) -> DataFrame:
-    """Consolidated entries, carrying the line-order columns for later first-row picks."""
-    joined = identified_expense_lines(ledger, registry, registry_rows, prefix)
-    named = apply_canonical_names(joined, registry_rows)
-    return finish_consolidation(named).select(*CONSOLIDATED_COLUMNS, *LINE_ORDER, CNPJ_VALID)

@@ -58,7 +58,8 @@ class ExpenseFlow:
 
     @cached_property
     def consolidated_ordered(self) -> DataFrame:
-        named = consolidation.apply_canonical_names(self.identified_lines, self.registry_rows)
+        names = consolidation.names_from_first_lines(self.expense_lines, self.registry, self.registry_rows)
+        named = consolidation.apply_canonical_names(self.identified_lines, names, self.registry_rows)
         return consolidation.finish_consolidation(named).select(
             *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
         )

@@ -9,8 +9,8 @@ shuffle between them: the first opens each archive with the standard
 ``zipfile`` module and cuts every member into chunks of whole records (about
 16 MB each); the chunks are repartitioned and the second pass parses them. A
 large archive or member is therefore parsed by many tasks, not by the one
-that read it. Everything after the extraction (account filter, amount
-parsing, joins) runs as native Spark expressions.
+that read it. Lines of other accounts are dropped as they are parsed; everything
+after that (amount parsing, joins) runs as native Spark expressions.
 
 Per member: a leading UTF-8 byte-order mark is dropped; the text is UTF-8 when
 all of it decodes strictly, else ISO-8859-1; the separator is ``;`` when the
@@ -327,24 +327,28 @@ def split_files(batches: Iterator[pd.DataFrame], chunk_bytes: int = CHUNK_BYTES)
                 yield pd.DataFrame([row], columns=columns)
 
 
-def _parsed_chunks(chunks: DataFrame) -> DataFrame:
+def _parsed_chunks(chunks: DataFrame, prefix: str) -> DataFrame:
     """Chunks spread over tasks, then parsed into canonical text columns."""
     spread = chunks.repartition("archive_id", "member", "chunk_no")
-    return spread.mapInPandas(parse_member_chunks, RAW_LINES_SCHEMA)
+    return spread.mapInPandas(lambda batches: parse_member_chunks(batches, prefix), RAW_LINES_SCHEMA)
 
 
-def parse_member_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: the data records of each chunk in canonical columns."""
+def parse_member_chunks(batches: Iterator[pd.DataFrame], prefix: str = "") -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: the data records of each chunk in canonical columns.
+
+    With a ``prefix``, only those of accounts that start with it.
+    """
     columns = RAW_LINES_SCHEMA.fieldNames()
     csv.field_size_limit(sys.maxsize)  # a field may be as long as its member
     for batch in batches:
         for row in batch.itertuples(index=False):
             positions = _role_positions(list(row.columns))
+            account = positions["cd_conta_contabil"]
             text = io.StringIO(bytes(row.chunk).decode(row.encoding), newline="")
             records = csv.reader(text, delimiter=row.separator, quotechar='"', doublequote=True)
             out = []
             for offset, rec in enumerate(records):
-                if not rec:
+                if not rec or prefix and not (account is not None and account < len(rec) and rec[account].startswith(prefix)):
                     continue
                 values = []
                 for field in _LINE_FIELDS:
@@ -366,8 +370,8 @@ def member_inventory(archives: DataFrame) -> DataFrame:
     )
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """Every data record of every readable CSV/TXT member, values as text.
+def archive_lines(archives: DataFrame, prefix: str = "") -> DataFrame:
+    """The data records of every readable CSV/TXT member whose account starts with ``prefix``, values as text.
 
     Members are first cut into chunks of whole records, which are spread over
     tasks before parsing: a large archive or member is parsed in parallel
@@ -376,7 +380,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     chunks = archives.select("archive_id", "content").mapInPandas(
         split_archive_members, CHUNKS_SCHEMA
     )
-    return _parsed_chunks(chunks)
+    return _parsed_chunks(chunks, prefix)
 
 
 def archive_expense_ledger(
@@ -385,12 +389,11 @@ def archive_expense_ledger(
     """Expense lines of the archives in the canonical ledger columns.
 
     ``arquivo_origem`` is the member's base name; the amount is parsed from
-    Brazilian-format text. The account filter and parsing run in the JVM.
+    Brazilian-format text in the JVM.
     """
     base_name = F.regexp_extract(F.col("member"), r"([^/]*)$", 1)
     return (
-        archive_lines(archives)
-        .filter(F.col("cd_conta_contabil").startswith(prefix))
+        archive_lines(archives, prefix)
         .select(
             "archive_id",
             base_name.alias("arquivo_origem"),
@@ -443,9 +446,9 @@ def file_expense_ledger(spark, folder: str, prefix: str = EXPENSE_ACCOUNT_PREFIX
     Each file is read with the same dialect and header rules as archive
     members; ``arquivo_origem`` is the file's base name.
     """
-    lines = _parsed_chunks(_ledger_files(spark, folder).mapInPandas(split_files, CHUNKS_SCHEMA))
+    lines = _parsed_chunks(_ledger_files(spark, folder).mapInPandas(split_files, CHUNKS_SCHEMA), prefix)
     base_name = F.regexp_extract(F.col("member"), r"([^/]*)$", 1)
-    return lines.filter(F.col("cd_conta_contabil").startswith(prefix)).select(
+    return lines.select(
         "reg_ans",
         "cd_conta_contabil",
         "descricao",

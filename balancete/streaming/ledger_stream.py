@@ -34,7 +34,6 @@ from balancete.operators import enrich as enrichment
 from balancete.operators import validate
 from balancete.operators.ordering import LINE_ORDER
 from balancete.plans.expense_flow import ENRICHED_COLUMNS, EXPENSE_FLOW_SQL, ExpenseFlow
-from balancete.plans.sizing import bounded_broadcast
 from balancete.schemas import LEDGER_LINES, MONEY_TOTAL
 
 NAMES_SCHEMA = StructType(
@@ -192,15 +191,8 @@ class LedgerStreamJob:
             names = self._state(self.names_path).filter(
                 F.col("batch_id") <= batch_id
             )
-            names = bounded_broadcast(
-                names.select("CNPJ", "canonical_name"), self.registry_rows
-            )
-            named = (
-                identified.join(names, "CNPJ", "left")
-                .withColumn(
-                    "RazaoSocial", F.coalesce(F.col("canonical_name"), F.col("RazaoSocial"))
-                )
-                .drop("canonical_name")
+            named = consolidation.apply_canonical_names(
+                identified, names.select("CNPJ", "canonical_name"), self.registry_rows
             )
             consolidated = consolidation.finish_consolidation(named).select(
                 *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
