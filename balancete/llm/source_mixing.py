@@ -141,6 +141,7 @@ def fit_rates(
     highest_rate: float = 1.0,
     steps: int = 25,
     tolerance: float = 1e-3,
+    at_most: frozenset[str] = frozenset(),
 ) -> Column:
     """The rate of each row of ``measured`` (``tokens``, ``posteriors``) as an expression.
 
@@ -148,6 +149,9 @@ def fit_rates(
     and its target, weighed by the domain's size. The whole is as large as it can
     be without repeating documents, and no rate exceeds ``highest_rate``. Each step of the projected gradient is
     one pass that sums one number for each domain.
+
+    The target of a domain in ``at_most`` is an upper bound: a domain with less
+    stays as it is and does not make the whole smaller.
     """
 
     def expected(rate: Column) -> list[float]:
@@ -158,13 +162,15 @@ def fit_rates(
         return F.lit(1.0)
     weights = [targets.get(domain, 0.0) for domain in domains]
     have = expected(F.lit(1.0))
-    whole = min((h / w for h, w in zip(have, weights) if w > 0), default=0.0)
+    sizes = {domain: h / w for domain, h, w in zip(domains, have, weights) if w > 0}
+    whole = min((size for domain, size in sizes.items() if domain not in at_most), default=min(sizes.values(), default=0.0))
     if whole <= 0:
         return F.lit(1.0)  # a target without documents can't be met by any rates
+    goals = [min(h, w * whole) if domain in at_most else w * whole for domain, h, w in zip(domains, have, weights)]
     taken: list[list[float]] = []
     now = have
     for _ in range(steps):
-        miss = [n - w * whole for n, w in zip(now, weights)]
+        miss = [n - goal for n, goal in zip(now, goals)]
         if max(map(abs, miss)) <= tolerance * whole:
             break
         taken.append([m / h if h else 0.0 for m, h in zip(miss, have)])
@@ -179,6 +185,7 @@ def mix_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     highest_rate: float = 1.0,
+    at_most: frozenset[str] = frozenset(),
 ) -> tuple[DataFrame, list[str]]:
     """``row`` (the input row without its text), ``tokens``, ``posteriors``, ``rate`` and ``copies``; and the domains.
 
@@ -186,6 +193,7 @@ def mix_documents(
     number, whose fraction is decided by a hash of the identifier. Rates are
     rounded to hundredths, so what the fit leaves open drops no document.
     A null or empty text has no tokens and takes the rate of its posteriors.
+    Targets of domains in ``at_most`` are upper bounds.
     """
     checkpoint_root(docs.sparkSession)
     model = learn_domains(docs, labels, id_column, text_column)
@@ -195,7 +203,7 @@ def mix_documents(
     measured = rows.select("row", F.size("words").alias("tokens"), _features(F.col("words"), F.col("text")).alias("features"))
     posteriors = model.posteriors(F.col("features")) if model.domains else F.array().cast("array<double>")
     measured = measured.select("row", "tokens", posteriors.alias("posteriors")).checkpoint()
-    rate = F.round(fit_rates(measured, model.domains, targets, highest_rate), 2)
+    rate = F.round(fit_rates(measured, model.domains, targets, highest_rate, at_most=at_most), 2)
     draw = F.pmod(F.xxhash64(F.lit("copies"), f"row.{id_column}"), F.lit(1_000_000)) / 1_000_000
     return measured.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int")), model.domains
 
@@ -210,6 +218,7 @@ def take_copies(docs: DataFrame, mixed: DataFrame, id_column: str = "doc_id") ->
 
 # The mixture for training: mostly good text, little of poor quality, nothing toxic.
 QUALITY_TARGETS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
+QUALITY_LIMITS = frozenset({"poor"})  # a corpus with less poor text than its target loses no good text for it
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -222,6 +231,6 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domain probabilities and the rate at which the training mixture takes it."""
     labels = quality_domains(read_table(spark, folder, "labels"))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    mixed, domains = mix_documents(docs, labels, QUALITY_TARGETS)
+    mixed, domains = mix_documents(docs, labels, QUALITY_TARGETS, at_most=QUALITY_LIMITS)
     probabilities = [F.get("posteriors", F.lit(i)).alias(f"p_{domain}") for i, domain in enumerate(domains)]
     return mixed.select("row.doc_id", "tokens", *probabilities, "rate", "copies")

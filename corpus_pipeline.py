@@ -14,7 +14,7 @@ from balancete.llm.exact_dedup import drop_exact_copies
 from balancete.llm.language_id import keep_identified, learn_languages
 from balancete.llm.ngram_join import drop_near_copies
 from balancete.llm.packing import packed_pieces
-from balancete.llm.source_mixing import QUALITY_TARGETS, mix_documents, quality_domains, take_copies
+from balancete.llm.source_mixing import QUALITY_LIMITS, QUALITY_TARGETS, mix_documents, quality_domains, take_copies
 from balancete.llm.tables import read_table
 from balancete.plans.workspace import new_run_folder
 
@@ -34,7 +34,8 @@ def drop_near(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thins out poor text and drops toxic text; good text stays whole."""
-    mixed, _ = mix_documents(docs, quality_domains(read_table(spark, folder, "labels")), QUALITY_TARGETS)
+    labels = quality_domains(read_table(spark, folder, "labels"))
+    mixed, _ = mix_documents(docs, labels, QUALITY_TARGETS, at_most=QUALITY_LIMITS)
     return take_copies(docs, mixed)
 
 

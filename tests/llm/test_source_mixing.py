@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.llm.source_mixing import QUALITY_TARGETS, fit_rates, mix_documents, quality_domains, take_copies
+from balancete.llm.source_mixing import QUALITY_LIMITS, QUALITY_TARGETS, fit_rates, mix_documents, quality_domains, take_copies
 from balancete.llm.tables import read_table
 
 
@@ -46,6 +46,20 @@ def test_poor_text_is_thinned_and_good_text_stays(spark, corpus):
     assert taken.columns == docs.columns and taken.count() == sum(r.copies for r in found.values())
 
 
+def test_a_clean_corpus_stays_whole(spark, documents):
+    """Made-up texts of which one in 200 is poor and one in 20 toxic, each marked by an odd word."""
+    draw = random.Random(2)
+    kinds = ["poor" if i % 200 == 0 else "toxic" if i % 20 == 1 else "good" for i in range(2000)]
+    marks = {"poor": ["zzz"], "toxic": ["xxx"], "good": []}
+    docs = documents([(i, " ".join([f"w{draw.randrange(400)}" for _ in range(40)] + marks[k])) for i, k in enumerate(kinds)])
+    labels = spark.createDataFrame(list(enumerate(kinds)), "doc_id long, domain string")
+    mixed, _ = mix_documents(docs, labels, QUALITY_TARGETS, at_most=QUALITY_LIMITS)
+    kept = {k: 0 for k in marks}
+    for row in mixed.collect():
+        kept[kinds[row.row.doc_id]] += row.copies
+    assert kept["good"] >= 0.99 * kinds.count("good") and kept["poor"] >= 8 and kept["toxic"] <= 10
+
+
 def test_odd_rows_and_no_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     rows = documents([(1, None), (1, "a b"), (None, ""), (4, "word " * 30_000)]).withColumnRenamed("n_chars", "rate")
