@@ -21,7 +21,6 @@ from balancete.plans.workspace import checkpoint_root
 TELLING_WORDS = 1000  # that the classifier knows
 LEAST_DOCUMENTS = 8  # with a word, for it to count
 LEAST_WEIGHT = 1.0  # of a word for some domain: it makes it over 2.7 times as likely
-OPENING = 24  # characters
 BUCKETS = 2**16  # of the index that finds them
 
 
@@ -99,8 +98,9 @@ def learn_domains(
 ) -> DomainClassifier:
     """Learns from about ``labelled_documents`` rows of ``labels`` (``id_column``, ``domain``) at most.
 
-    Of texts with the same opening and domain one is used. Otherwise the rare
-    words of a text with many copies would seem to tell its domain.
+    Of texts with the same words and domain one is used. Otherwise the rare
+    words of a text with many copies would seem to tell its domain. The whole
+    text counts, as different documents may well start with the same banner.
     """
     known = labels.select(F.col(id_column).alias("id"), "domain").dropna().dropDuplicates(["id"])
     share = labelled_documents / max(known.count(), 1)
@@ -112,9 +112,10 @@ def learn_domains(
     least = F.when(F.col("word") == 0, 1).otherwise(LEAST_DOCUMENTS)
     every = F.lit(0).cast("long")  # stands for a word that all documents have
     words = (
-        docs.select(F.col(id_column).alias("id"), text.alias("text"), F.substring(text, 1, OPENING).alias("opening"))
+        docs.select(F.col(id_column).alias("id"), text.alias("text"))
         .join(F.broadcast(sample), "id")
-        .dropDuplicates(["domain", "opening"])
+        .withColumn("content", F.sha2(F.lower(F.array_join(_words(F.col("text")), " ")), 256))
+        .dropDuplicates(["domain", "content"])
         .select("domain", F.explode(F.array_distinct(F.concat(F.array(every), _features(_words(F.col("text")), F.col("text"))))).alias("word"))
         .groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(f"d{i}") for i, d in enumerate(domains)])
     )

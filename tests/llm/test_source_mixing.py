@@ -60,6 +60,15 @@ def test_a_clean_corpus_stays_whole(spark, documents):
     assert kept["good"] >= 0.99 * kinds.count("good") and kept["poor"] >= 8 and kept["toxic"] <= 10
 
 
+def test_a_common_banner_hides_no_labelled_text(spark, corpus, documents):
+    _, rows = corpus
+    docs = documents([(i, "Welcome to the archive of all pages. " + text) for i, text in rows])
+    labels = spark.createDataFrame([(i, "good" if i % 3 else "toxic") for i in range(0, 600, 2)], "doc_id long, domain string")
+    mixed, _ = mix_documents(docs, labels, QUALITY_TARGETS, at_most=QUALITY_LIMITS)
+    copies = {r.row.doc_id: r.copies for r in mixed.collect()}
+    assert sum(copies[i] for i in copies if i % 3) >= 395 and sum(copies[i] for i in copies if i % 3 == 0) <= 5
+
+
 def test_odd_rows_and_no_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     rows = documents([(1, None), (1, "a b"), (None, ""), (4, "word " * 30_000)]).withColumnRenamed("n_chars", "rate")
