@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from balancete.llm.tables import read_table, share
+from balancete.llm.tables import read_table, share, shuffle_partitions
 from balancete.plans.workspace import new_run_folder
 from balancete.worker_code import ship_by_value
 
@@ -177,8 +177,9 @@ class Mixture:
         return begins[some] - start, lengths[some], windows[:-1][some], offsets[some]
 
 
-def _queue_starts(tokens: DataFrame, smallest_share: float) -> tuple[DataFrame, list[int]]:
-    """For each source and task the queue and where its tokens start there; the queues' tokens.
+def _queue_starts(tokens: DataFrame, smallest_share: float) -> tuple[DataFrame, list[int], int]:
+    """For each source and task its queue, where its tokens start in the source, and the source's tokens;
+    the queues' tokens; and the number of the queue that sources share.
 
     Sources below ``smallest_share`` of all tokens queue up together, so that
     no window holds slivers of them; there are at most ``1 / smallest_share``
@@ -199,11 +200,39 @@ def _queue_starts(tokens: DataFrame, smallest_share: float) -> tuple[DataFrame,
     number = F.lit(pooled)
     for place, row in enumerate(large):
         number = F.when(F.col("queue") == row.queue, place).otherwise(number)
-    earlier = Window.partitionBy("number").orderBy("queue", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.withColumn("number", number).select(
-        "queue", "part", "number", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start")
+    source = Window.partitionBy("queue")  # one row for each task at most
+    earlier = source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        F.col("queue").alias("source"),
+        F.col("part").alias("task"),
+        number.alias("number"),
+        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"),
+        F.sum("tokens").over(source).alias("source_tokens"),
     )
-    return starts, sizes
+    return starts, sizes, pooled
+
+
+def _interleave(rows: DataFrame) -> DataFrame:
+    """``rows`` of the shared queue with ``begin``, so that every stretch of it holds its sources in proportion.
+
+    Documents are ordered by the share of their source's tokens that comes
+    before them. A hash of the source says which token of a document counts,
+    or else all sources would begin together and those with one document would
+    all come first. Equal ranges of that share hold about equally many tokens:
+    each is summed on its own and starts after the ranges before it.
+    """
+    chunks = shuffle_partitions(rows.sparkSession)
+    counted = F.pmod(F.xxhash64("queue"), F.lit(1_000_000)) / 1_000_000 * F.col("doc_tokens")
+    rows = rows.withColumn("place", (F.col("begin") + counted) / F.col("source_tokens"))
+    rows = rows.withColumn("chunk", F.least(F.floor(F.col("place") * chunks), F.lit(chunks - 1)).cast("int"))
+    before = Window.partitionBy("number").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy("number", "chunk").agg(F.sum("doc_tokens").alias("tokens"))
+        .select("chunk", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("chunk_start"))
+    )
+    within = Window.partitionBy("chunk").orderBy("place", "queue", "begin").rowsBetween(Window.unboundedPreceding, -1)
+    summed = rows.withColumn("within", F.coalesce(F.sum("doc_tokens").over(within), F.lit(0)))
+    return summed.join(F.broadcast(starts), "chunk").withColumn("begin", F.col("chunk_start") + F.col("within"))
 
 
 def pack(
@@ -219,11 +248,12 @@ def pack(
     unsigned little-endian 32-bit integers), ``doc_tokens``, ``sequence_id``, ``offset``.
 
     Every window but the last is full. Null and empty texts give their closing
-    id alone, rows without a source share a queue, and repeated rows are packed
-    as often as they come.
+    id alone, and repeated rows are packed as often as they come. Sources below
+    ``smallest_share`` and rows without a source share a queue, in which their
+    documents alternate in proportion to the tokens of each source.
     """
     tokens = tokenize(docs, tokenizer_path, id_column, text_column, queue_column)
-    starts, sizes = _queue_starts(tokens, smallest_share)
+    starts, sizes, shared = _queue_starts(tokens, smallest_share)
     with open(tokenizer_path, encoding="utf-8") as file:
         stored = WordEncoder(file.read()).kind
     mixture = Mixture(sizes, window)
@@ -245,10 +275,14 @@ def pack(
                 yield _pieces(batch, rows, pieces, ids)
 
     joined = tokens.join(
-        starts, tokens["queue"].eqNullSafe(starts["queue"]) & (tokens["part"] == starts["part"])
-    ).select("id", "ids", "doc_tokens", "number", (F.col("start") + F.col("before")).alias("begin"))
+        starts, F.col("queue").eqNullSafe(F.col("source")) & (F.col("part") == F.col("task"))
+    ).select("id", "ids", "doc_tokens", "number", (F.col("start") + F.col("before")).alias("begin"), "queue", "source_tokens")
+    columns = ["id", "ids", "doc_tokens", "number", "begin"]
+    placed = joined.filter(F.col("number") != shared).select(columns)
+    if shared < len(sizes):
+        placed = placed.union(_interleave(joined.filter(F.col("number") == shared)).select(columns))
     kind = dict(docs.dtypes)[id_column]
-    return joined.mapInArrow(
+    return placed.mapInArrow(
         cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 

@@ -71,6 +71,21 @@ def test_every_id_is_packed_once(documents):
         check(rows, pack(documents(rows), PATH, window=window).collect(), window)
 
 
+def test_many_small_sources_alternate(documents):
+    """200 sources of equal size, and as many with one document each."""
+    rows = [(i, "some words of text " * 5, f"s{i // 20}") for i in range(4000)]
+    rows += [(4000 + i, "some words of text " * 5, f"one{i}") for i in range(200)]
+    found = pack(documents(rows), PATH, window=2048).collect()
+    check(rows, found, 2048)
+    windows = {}
+    for r in found:
+        windows.setdefault(r.sequence_id, []).append(rows[r.id][2])
+    windows.pop(max(windows))
+    assert all(len(set(sources)) > 0.8 * len(sources) for sources in windows.values())
+    half = [source for number, sources in windows.items() if number < len(windows) / 2 for source in sources]
+    assert 60 < sum(source.startswith("one") for source in half) < 140
+
+
 def test_one_small_source_and_empty_table(documents):
     check([(1, "a", "s")], pack(documents([(1, "a", "s")]), PATH).collect(), 2048)
     assert pack(documents([]), PATH).count() == 0
