@@ -25,6 +25,10 @@ ship_by_value(__name__)
 UNKNOWN = "und"
 TRIPLES = 2**16  # hash buckets of letter triples
 CHUNK = 1_000_000  # characters that are scored at a time
+# How far the mean log-probability of a text's triples may lie below that of the labelled texts.
+# Texts in a language of their own lie 3 to 6 below; a short text may be odd by chance.
+LARGEST_GAP = 2.5
+CHANCE_GAP = 5.0  # by the root of the number of letters
 
 # First code points of the ranges that scripts lie in: Latin, Greek, Cyrillic, Armenian,
 # Hebrew, Arabic, Indic scripts, Thai and its neighbours, Georgian, Hangul, Ethiopic, other
@@ -77,15 +81,16 @@ class LanguageModel:
     weights: np.ndarray  # log-probability of each triple, by language
     candidates: np.ndarray  # whether a script is in use, by script and language
     letters: Letters
+    typical: np.ndarray  # mean log-probability of the triples of labelled texts, by language
+    used_scripts: np.ndarray  # whether any language uses a script
     switch_penalty: float = 12.0
 
-    def _scores(self, words: Words) -> np.ndarray:
-        scores = np.add.reduceat(self.weights[words.triples], words.first, axis=0)
+    def _scores(self, words: Words, scores: np.ndarray) -> np.ndarray:
         return np.where(self.candidates[words.script], scores, scores.min(axis=1, keepdims=True) - 100)
 
-    def _labels(self, words: Words) -> np.ndarray:
+    def _labels(self, words: Words, scores: np.ndarray) -> np.ndarray:
         """The best label of every word; texts advance side by side, longest first."""
-        scores = self._scores(words)
+        scores = self._scores(words, scores)
         lengths = np.diff(words.bounds)
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = words.bounds[:-1][order], lengths[order]
@@ -111,10 +116,22 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> list[tuple[str, float, list[dict]]]:
         """For each text its main language, the share of letters in it, and its spans."""
+        return [found[:3] for found in self.examine(texts)]
+
+    def _familiar(self, words: Words, scores: np.ndarray, labels: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+        """Whether each text looks like the labelled ones: mostly in their scripts, and made of their triples."""
+        gaps = self.typical[labels] * words.size - scores[np.arange(len(labels)), labels]
+        letters = np.maximum(np.bincount(text_of, words.size, texts), 1)
+        readable = np.bincount(text_of, words.size * self.used_scripts[words.script], texts) >= letters / 2
+        return readable & (np.bincount(text_of, gaps, texts) / letters <= LARGEST_GAP + CHANCE_GAP / np.sqrt(letters))
+
+    def examine(self, texts: list[str]) -> list[tuple[str, float, list[dict], bool]]:
+        """What :meth:`predict` gives, and whether the text is in a learned language at all."""
         words = Words(texts, self.letters)
         if not len(words.first) or not self.languages:
-            return [(UNKNOWN, 0.0, [])] * len(texts)
-        labels = self._labels(words)
+            return [(UNKNOWN, 0.0, [], False)] * len(texts)
+        scores = np.add.reduceat(self.weights[words.triples], words.first, axis=0)
+        labels = self._labels(words, scores)
         text_of = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         letters = np.zeros((len(texts), len(self.languages)))
         np.add.at(letters, (text_of, labels), words.size)
@@ -126,9 +143,10 @@ class LanguageModel:
             spans[text].append({"start": start, "end": end, "lang": self.languages[label]})
         total, main = letters.sum(axis=1), letters.argmax(axis=1)
         share = letters.max(axis=1) / np.maximum(total, 1)
+        familiar = self._familiar(words, scores, labels, text_of, len(texts)).tolist()
         return [
-            (self.languages[m], float(s), found) if found else (UNKNOWN, 0.0, [])
-            for m, s, found in zip(main, share, spans)
+            (self.languages[m], float(s), found, known) if found else (UNKNOWN, 0.0, [], False)
+            for m, s, found, known in zip(main, share, spans, familiar)
         ]
 
 
@@ -186,16 +204,19 @@ def learn_languages(
     seen, scripts = table[:TRIPLES] + 0.5, table[TRIPLES:]
     weights = np.log(seen / seen.sum(axis=0)).astype(np.float32)
     candidates = scripts >= 0.01 * np.maximum(scripts.sum(axis=0), 1)
-    candidates |= ~candidates.any(axis=1, keepdims=True)  # a script that no language uses excludes none
-    return LanguageModel(languages, weights, candidates, letters)
+    used = candidates.any(axis=1)
+    candidates |= ~used[:, None]  # a script that no language uses excludes none
+    typical = (table[:TRIPLES] * weights).sum(axis=0) / np.maximum(table[:TRIPLES].sum(axis=0), 1)
+    return LanguageModel(languages, weights, candidates, letters, typical, used)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``row`` (the input row without its text), ``lang_pred``, ``score`` and ``spans``.
+    """``row`` (the input row without its text), ``lang_pred``, ``score``, ``spans`` and ``familiar``.
 
     ``score`` is the share of letters in the main language. ``spans`` are the
     character ranges of each language in order. A text that is null or has no
-    letter is ``und`` with score 0.
+    letter is ``und`` with score 0. ``familiar`` is false for texts that look
+    like none of the learned languages; ``lang_pred`` is then the closest one.
     """
     shared = share(docs.sparkSession, model)
     rows = docs.select(
@@ -210,7 +231,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             texts = [text or "" for text in batch.column("text").to_pylist()]
             found: list = [None] * len(texts)
             for chunk in _chunks(texts):
-                for place, result in zip(chunk, shared.value.predict([texts[place] for place in chunk])):
+                for place, result in zip(chunk, shared.value.examine([texts[place] for place in chunk])):
                     found[place] = result
             yield pa.RecordBatch.from_pydict(
                 {
@@ -218,17 +239,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
                     "lang_pred": pa.array([x[0] for x in found], pa.string()),
                     "score": pa.array([x[1] for x in found], pa.float64()),
                     "spans": pa.array([x[2] for x in found], spans),
+                    "familiar": pa.array([x[3] for x in found], pa.bool_()),
                 }
             )
 
-    schema = f"row {row}, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
+    schema = f"row {row}, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>, familiar boolean"
     return rows.mapInArrow(identify, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text", least_share: float = 0.35) -> DataFrame:
-    """``docs`` without texts that are in no language, or in so many that none has ``least_share`` of it."""
+    """``docs`` without texts that are in no learned language, or in so many that none has ``least_share`` of it."""
     found = identify_languages(docs.withColumn("identified text", F.col(text_column)), model, "identified text")
-    kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share))
+    kept = found.filter(F.col("familiar") & (F.col("score") >= least_share))
     return kept.select(*[F.col("row")[name].alias(name) for name in docs.columns])
 
 

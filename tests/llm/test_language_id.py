@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.llm.language_id import held_out, identify_languages, learn_languages
+from balancete.llm.language_id import held_out, identify_languages, keep_identified, learn_languages
 from balancete.llm.tables import read_table
 
 # Common words of each language, from which the test makes up texts.
@@ -50,6 +50,14 @@ def test_odd_rows(documents, model):
     assert by_id[4] == ("de", 1.0) and by_id[5][0] in WORDS
 
 
+def test_texts_in_no_learned_language_are_dropped(documents, model):
+    finnish = "hallitus hyväksyi uuden koululain ja kansalaiset pyysivät lisää tietoa asiasta " * 5
+    rows = [(i, text(lang, 40, 100 + i)) for i, lang in enumerate(WORDS)] + [(3, text("en", 30, 7) + " " + text("ru", 20, 8))]
+    rows += [(10, "政府批准了新的教育法 公民要求更多信息 " * 5), (11, "水水水"), (12, finnish), (13, "123 --"), (14, None)]
+    kept = keep_identified(documents(rows), model)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+
+
 def test_nothing_to_learn_from(documents):
     empty = learn_languages(documents([]))
     assert [r.lang_pred for r in identify_languages(documents([(1, "some text")]), empty).collect()] == ["und"]
