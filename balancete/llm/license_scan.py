@@ -4,6 +4,7 @@ A text is cut into sentences, and each normalised sentence that a licence or a
 licence notice holds becomes an identifier. Licences are then recognised as
 ordered sequences of identifiers, so a full licence text, a file header and a
 one-line notice all count, and a lone sentence out of context does not.
+SPDX-License-Identifier lines name their licences themselves.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from balancete.worker_code import ship_by_value
 ship_by_value(__name__)
 
 # Every rule has a sentence with one of these, so other texts need no closer look.
-STEMS = "licen|permi|warrant|liab|redistribut"
-# A sentence ends after . ! ? : ; before white space, or at an empty line.
-SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+STEMS = "licen|permi|warrant|liab|redistribut|unencumbered|jurisdictions|eclipse"
+# A sentence ends after . ! ? : ; before white space, or at a line without letters or digits.
+SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n[\W_]*\n")
+SPDX_NAME = r"\(*[A-Za-z0-9][\w.+:-]*\)*"
+SPDX_LINE = re.compile(rf"SPDX-License-Identifier:[ \t]*({SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_NAME})*)", re.IGNORECASE)
+# Older names of the GNU licences, which leave open or mark with a + whether later versions count.
+SPDX_OLD_NAME = re.compile(r"(A?GPL|LGPL)-(\d\.\d)(\+?)")
 
 
 def normalise(sentence: str) -> str:
@@ -33,11 +38,26 @@ def normalise(sentence: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
+def spdx_statements(text: str) -> list[dict]:
+    """The licences that SPDX lines name; what follows WITH is an exception to one, not a licence."""
+    found = []
+    for line in SPDX_LINE.finditer(text):
+        for name in re.split(r"\s+(?:AND|OR)\s+", line[1], flags=re.IGNORECASE):
+            name = name.split()[0].strip("()")
+            if old := SPDX_OLD_NAME.fullmatch(name):
+                name = f"{old[1]}-{old[2]}-{'or-later' if old[3] else 'only'}"
+            found.append({"license": name, "start": line.start(), "end": line.end()})
+    return found
+
+
 class LicenseRules:
     def __init__(self, sentences: dict[str, str], rules: list[tuple[str, list[str]]], unknown_between: int = 2):
         # Some licence sentences hold a ; themselves and are known by their parts.
         self.parts = {i: [p for p in map(normalise, SENTENCE_END.split(s)) if p] for i, s in sentences.items()}
         self.known_parts = {part for parts in self.parts.values() for part in parts}
+        self.by_first_word: dict[str, list[str]] = {}  # longest first
+        for part in sorted(self.known_parts, key=lambda part: (-len(part), part)):
+            self.by_first_word.setdefault(part.split(" ")[0], []).append(part)
         self.identifiers: dict[str, list[str]] = {}  # by their first part
         for identifier, parts in self.parts.items():
             self.identifiers.setdefault(parts[0], []).append(identifier)
@@ -46,17 +66,33 @@ class LicenseRules:
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
         self.unknown_between = unknown_between
 
+    def _known_lines(self, lines: list[str], first: int) -> int:
+        """How many of the normalised lines from ``first`` on make up a known sentence, or 0."""
+        for part in self.by_first_word.get(lines[first].split(" ")[0], ()):
+            so_far = ""
+            for number in range(first, len(lines)):
+                so_far = f"{so_far} {lines[number]}".strip()
+                if so_far == part:
+                    return number - first + 1
+                if not part.startswith(so_far + " "):
+                    break
+        return 0
+
     def _segments(self, text: str) -> list[tuple[str, int, int]]:
-        """Normalised sentences with their places; a sentence that no licence starts with is cut at its lines."""
+        """Normalised sentences with their places; an unknown one is cut at its lines, save for known ones in it."""
         found, start = [], 0
         for end in [*[(m.start(), m.end()) for m in SENTENCE_END.finditer(text)], (len(text), len(text))]:
             sentence = text[start : end[0]]
             whole = normalise(sentence)
             if "\n" in sentence and whole not in self.known_parts:
-                at = start
-                for line in sentence.split("\n"):
-                    found.append((normalise(line), at, at + len(line)))
-                    at += len(line) + 1
+                at, number, lines = start, 0, sentence.split("\n")
+                words = [normalise(line) for line in lines]
+                while number < len(lines):
+                    taken = (self._known_lines(words, number) if words[number] else 0) or 1
+                    length = sum(map(len, lines[number : number + taken])) + taken - 1
+                    found.append((" ".join(filter(None, words[number : number + taken])), at, at + length))
+                    at += length + 1
+                    number += taken
             else:
                 found.append((whole, start, end[0]))
             start = end[1]
@@ -89,7 +125,7 @@ class LicenseRules:
                     break
             else:
                 at += 1
-        return found
+        return sorted(found + spdx_statements(text), key=lambda statement: statement["start"])
 
 
 def scan_licenses(

@@ -24,6 +24,22 @@ SENTENCES = {
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "gpl-3-reference": "This work is licensed under the GNU General Public License, version 3.",
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "gpl-2-only-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "lgpl-2.1-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "cc0-work": "This work is licensed under a Creative Commons Zero v1.0 Universal License.",
+    "cc0-reference": "Licensed under CC0 1.0.",
+    "cc0-reference-universal": "Licensed under CC0 1.0 Universal.",
+    "cc0-laws": 'The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of authorship and/or a database (each, a "Work").',
+    "unlicense-free": "This is free and unencumbered software released into the public domain.",
+    "boost-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:',
+    "boost-reference": "Distributed under the Boost Software License, Version 1.0.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "epl-2-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "epl-2-place": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl-1-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "epl-1-place": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
     "cc-by-reference": "Licensed under CC BY 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-sa-reference": "Licensed under CC BY-SA 4.0.",
@@ -48,7 +64,23 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl-2-free", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl-2-free"]),
     ("GPL-3.0-only", ["gpl-3-reference"]),
+    ("GPL-2.0-only", ["gpl-2-only-free"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free"]),
     ("MPL-2.0", ["mpl-subject"]),
+    ("CC0-1.0", ["cc0-work"]),
+    ("CC0-1.0", ["cc0-reference"]),
+    ("CC0-1.0", ["cc0-reference-universal"]),
+    ("CC0-1.0", ["cc0-laws"]),
+    ("Unlicense", ["unlicense-free"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("BSL-1.0", ["boost-reference"]),
+    ("Zlib", ["zlib-grant"]),
+    ("EPL-2.0", ["epl-2-terms"]),
+    ("EPL-2.0", ["epl-2-place"]),
+    ("EPL-1.0", ["epl-1-terms"]),
+    ("EPL-1.0", ["epl-1-place"]),
     ("CC-BY-4.0", ["cc-by-reference"]),
     ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-reference"]),

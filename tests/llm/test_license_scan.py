@@ -19,6 +19,22 @@ def test_every_rule_is_found_in_its_own_text_however_it_is_wrapped():
             assert names(f"Some words before.\n\n{shown}\n\nWords after.") == [name], (name, shown)
 
 
+def test_source_headers():
+    """Notices that follow a copyright line without a full stop."""
+    mit = " ".join(SENTENCES[f"mit-{x}"] for x in ("grant", "notice", "warranty", "liability"))
+    for name, text in (("MIT", mit), ("ISC", SENTENCES["isc-grant"]), ("LGPL-2.1-or-later", SENTENCES["lgpl-2.1-free"])):
+        for mark, between in ((" * ", [""]), ("# ", [""]), ("// ", []), ("", [])):
+            lines = ["Copyright (c) 2020 The Authors", *between, *textwrap.wrap(text, 70)]
+            header = "\n".join((mark + line).rstrip() for line in lines)
+            assert names(f"/*\n{header}\n */\nint main() {{}}\n") == [name], header
+
+
+def test_spdx_lines():
+    assert names("// SPDX-License-Identifier: MIT\nint x;") == ["MIT"]
+    assert names("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause */") == ["GPL-2.0-or-later", "BSD-3-Clause"]
+    assert names("SPDX-License-Identifier:\n") == []
+
+
 def test_order_and_distance_matter():
     grant, source, binary, last = (SENTENCES[f"bsd-{x}"] for x in ("grant", "source", "binary", "names"))
     assert names(" ".join([grant, source, binary])) == ["BSD-2-Clause"]
