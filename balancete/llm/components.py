@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.plans.workspace import checkpoint_root
+from balancete.worker_code import ship_by_value
+
+ship_by_value(__name__)
+
+
+def smallest_tied(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest member that a chain of ties ``left``-``right`` leads each of ``size`` members to."""
+    label = np.arange(size)
+    while True:
+        low = np.minimum(label[left], label[right])
+        new = label.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

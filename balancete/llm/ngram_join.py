@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.components import connected_components
+from balancete.llm.components import connected_components, smallest_tied
 from balancete.llm.tables import BLANK_RUN, read_table, whole_runs
 from balancete.plans.workspace import checkpoint_root
 from balancete.worker_code import ship_by_value
@@ -89,20 +89,6 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "node": batch.column("node"), "signature": rows})
 
 
-def _components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest member that each of ``size`` members is tied to."""
-    label = np.arange(size)
-    while True:
-        low = np.minimum(label[left], label[right])
-        new = label.copy()
-        np.minimum.at(new, left, low)
-        np.minimum.at(new, right, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _alike(values: np.ndarray, left: np.ndarray, right: np.ndarray, fewest: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs between ``left`` and ``right`` members that stay likely; within one group if both are equal."""
     first = values[:, :STEP]
@@ -168,7 +154,7 @@ def _compare(fewest: dict[int, int], threshold: float | None) -> Callable:
                     left, right = left[real], right[real]
                 if not len(left):
                     continue
-                label = _components(size, left, right)
+                label = smallest_tied(size, left, right)
                 count = np.bincount(left, copies[here][right], size) + np.bincount(right, copies[here][left], size)
                 some = np.flatnonzero(count)
                 rows.append(start + some)

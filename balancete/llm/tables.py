@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balancete.worker_code import ship_by_value
 
@@ -26,6 +27,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def join_unique(rows: DataFrame, table: DataFrame, key: str, weight: str, hottest: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` to a table that has each key once, though very many rows may share a key.
+
+    ``weight`` says how many rows have a key. The ``hottest`` keys are broadcast,
+    so their rows stay where they are; no other key has more than one in
+    ``hottest`` of all rows. ``table`` must give the same rows each time it is read.
+    """
+    hot = F.broadcast(table.orderBy(F.desc(weight), key).limit(hottest))
+    rest = rows.join(hot.select(key), key, "left_anti").join(table, key)
+    return rows.join(hot, key).union(rest)
+
+
 class _ByValue:
     """Pickles an object together with its class, so that executors needn't import this package."""
 
