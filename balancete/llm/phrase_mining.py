@@ -33,8 +33,10 @@ ship_by_value(__name__)
 
 UNKNOWN = "und"
 TABLE_BITS = 27  # the table of frequent phrases has 2^27 bits, 16 MB
+TURN = 11  # bits by which a phrase's hash is turned before the next word's is added
 WORDS = 1_000_000  # words in runs whose phrases are counted together
 TEXT_BYTES = 8_000_000  # texts whose words are counted together
+RANKED_PARTS = 64
 BLANK, PIECE = 1, 2
 
 # What each byte is to words and pieces of text.
@@ -58,51 +60,64 @@ def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(kinds == PIECE), starts), np.searchsorted(text_ends, starts, "right")
 
 
+def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers the different values; where each occurs first, and the number of each value."""
+    codes = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1)), codes
+
+
 class Occurrences:
     """The phrases of ``length`` words in runs of adjacent words.
 
-    ``at`` is where each occurrence starts, in order, and ``codes`` which of the
-    different ``phrases`` it is; phrases of several languages are different.
+    ``langs`` numbers the language in ``names`` of each word. ``at`` is where each
+    occurrence starts, in order, and ``codes`` which of the different phrases it
+    is; those start first at ``first``. Phrases of several languages are different.
     """
 
-    def __init__(self, words: pa.Array, langs: np.ndarray, runs: np.ndarray, length: int):
-        names, lang_codes = np.unique(langs, return_inverse=True)
-        codes = words.dictionary_encode().indices.to_numpy().astype(np.int64) * max(len(names), 1) + lang_codes
+    def __init__(self, words: pa.Array, runs: np.ndarray, langs: np.ndarray, names: list[str], length: int):
+        self.words, self.runs, self.langs, self.names, self.length = words, runs, langs, names, length
+        self.word_first, self.word_codes = numbered(words)
+        first, codes = numbered(self.word_codes * len(names) + langs)
         at = np.arange(len(words))
         for _ in range(length - 1):
             # Joins each occurrence with the one at the next position of its run.
             left = np.flatnonzero((at[1:] == at[:-1] + 1) & (runs[at[1:]] == runs[at[:-1]]))
-            codes = np.unique(codes, return_inverse=True)[1]
-            at, codes = at[left], codes[left] * len(codes) + codes[left + 1]
-        _, first, self.codes = np.unique(codes, return_index=True, return_inverse=True)
-        self.words, self.runs, self.at, self.length = words, runs, at, length
-        self.langs = langs[at[first]]
-        parts = [words.take(pa.array(at[first] + place)) for place in range(length)]
-        self.phrases = pc.binary_join_element_wise(*parts, " ")
+            first, codes = numbered(codes[left] * len(first) + codes[left + 1])
+            at = at[left]
+        self.at, self.codes, self.first = at, codes, at[first]
 
     def counts(self) -> pa.RecordBatch:
         """How often each phrase occurs; for single words also, with a null phrase, how many a language has."""
-        n, langs, phrases = np.bincount(self.codes, minlength=len(self.phrases)), self.langs, self.phrases
+        parts = [self.words.take(pa.array(self.first + place)) for place in range(self.length)]
+        phrases, langs = pc.binary_join_element_wise(*parts, " "), self.langs[self.first]
+        n = np.bincount(self.codes, minlength=len(langs))
         if self.length == 1:
-            names, codes = np.unique(langs, return_inverse=True)
-            langs, n = np.append(langs, names), np.append(n, np.bincount(codes, n, len(names)).astype(np.int64))
-            phrases = pa.concat_arrays([phrases, pa.nulls(len(names), pa.string())])
-        return pa.RecordBatch.from_pydict({"lang": pa.array(langs, pa.string()), "phrase": phrases, "n": n})
+            n = np.append(n, np.bincount(self.langs, minlength=len(self.names)))
+            langs = np.append(langs, np.arange(len(self.names)))
+            phrases = pa.concat_arrays([phrases, pa.nulls(len(self.names), pa.string())])
+        return pa.RecordBatch.from_pydict({"lang": pa.array(self.names, pa.string()).take(pa.array(langs)), "phrase": phrases, "n": n})
+
+    def are_frequent(self, table: np.ndarray) -> np.ndarray:
+        """Which of the different phrases have their bit set in the table of :func:`_table_of`."""
+        words = self.words.take(pa.array(self.word_first)).to_pylist()
+        hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in words], np.uint64)
+        keys = np.array([xxhash.xxh64_intdigest(name.encode(), 42) for name in self.names], np.uint64)[self.langs[self.first]]
+        for place in range(self.length):
+            keys = (keys << np.uint64(TURN) | keys >> np.uint64(64 - TURN)) ^ hashes[self.word_codes[self.first + place]]
+        keys >>= np.uint64(64 - TABLE_BITS)
+        return (table.view(np.uint64)[keys >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     def frequent_runs(self, table: np.ndarray) -> pa.RecordBatch:
         """The runs that are left of occurrences of frequent phrases, if they can be extended."""
-        frequent = is_frequent(table, self.langs, self.phrases)[self.codes]
-        at, codes = self.at[frequent], self.codes[frequent]
+        at = self.at[self.are_frequent(table)[self.codes]]
         goes_on = (at[1:] == at[:-1] + 1) & (self.runs[at[1:]] == self.runs[at[:-1]])
         first = np.flatnonzero(np.append(True, ~goes_on)[: len(at)])
         sizes = np.diff(first, append=len(at))
-        first, sizes = first[sizes > 1], sizes[sizes > 1] + self.length - 1
+        first, sizes = at[first[sizes > 1]], sizes[sizes > 1] + self.length - 1
         ends = np.cumsum(sizes)
-        places = np.arange(sizes.sum()) + np.repeat(at[first] - ends + sizes, sizes)
-        runs = pa.ListArray.from_arrays(
-            pa.array(np.append(0, ends), pa.int32()), self.words.take(pa.array(places))
-        )
-        return pa.RecordBatch.from_pydict({"lang": pa.array(self.langs[codes[first]], pa.string()), "words": runs})
+        places = np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)
+        runs = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), self.words.take(pa.array(places)))
+        return pa.RecordBatch.from_pydict({"lang": pa.array(self.names, pa.string()).take(pa.array(self.langs[first])), "words": runs})
 
 
 def _in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
@@ -112,7 +127,8 @@ def _in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             some = batch.slice(start, end - start)
             words, pieces, texts = split_words(some.column("text").to_pylist())
-            yield Occurrences(words, np.array(some.column("lang").to_pylist(), object)[texts], pieces, 1)
+            langs = some.column("lang").dictionary_encode()
+            yield Occurrences(words, pieces, langs.indices.to_numpy()[texts], langs.dictionary.to_pylist(), 1)
 
 
 def _in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Occurrences]:
@@ -122,8 +138,8 @@ def _in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Occurre
         table = pa.Table.from_batches(held).combine_chunks()
         words = table.column("words").combine_chunks()
         runs = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
-        langs = np.array(table.column("lang").to_pylist(), object)
-        return Occurrences(words.flatten(), langs[runs], runs, length)
+        langs = table.column("lang").combine_chunks().dictionary_encode()
+        return Occurrences(words.flatten(), runs, langs.indices.to_numpy()[runs], langs.dictionary.to_pylist(), length)
 
     for batch in batches:
         held.append(batch)
@@ -139,19 +155,15 @@ def _each(occurrences: Callable, result: Callable) -> Callable:
     return lambda batches: (result(found) for found in occurrences(batches))
 
 
-def is_frequent(table: np.ndarray, langs: np.ndarray, phrases: pa.Array) -> np.ndarray:
-    """Which phrases have their bit set in the table of :func:`_table_of`."""
-    seeds = {lang: xxhash.xxh64_intdigest(lang.encode(), 42) for lang in set(langs.tolist())}
-    hashes = [xxhash.xxh64_intdigest(p.encode(), seeds[lang]) for lang, p in zip(langs.tolist(), phrases.to_pylist())]
-    keys = np.array(hashes, np.uint64) >> np.uint64(64 - TABLE_BITS)
-    return (table.view(np.uint64)[keys >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _table_of(frequent: DataFrame) -> Broadcast:
     """A table of bits in which each frequent phrase sets one: as large for any number of phrases."""
-    key = F.shiftrightunsigned(F.xxhash64("lang", "phrase"), 64 - TABLE_BITS)
+
+    def turned(key: Column, word: Column) -> Column:
+        return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN)).bitwiseXOR(F.xxhash64(word))
+
+    key = F.shiftrightunsigned(F.aggregate(F.split("phrase", " "), F.xxhash64("lang"), turned), 64 - TABLE_BITS)
     bits = F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")
-    found = frequent.select(key.alias("key")).groupBy(F.shiftright("key", 6).alias("at")).agg(bits).toArrow()
+    found = frequent.filter("phrase is not null").select(key.alias("key")).groupBy(F.shiftright("key", 6).alias("at")).agg(bits).toArrow()
     table = np.zeros(2 ** (TABLE_BITS - 6), np.int64)
     table[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return share(frequent.sparkSession, table)
@@ -226,10 +238,13 @@ def collocations(
     kept = scored.withColumn("key", key).join(longer, "key", "left").filter(
         F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # Ranked in parts first, so that a language's last ranking has a bounded number of rows.
+    part_rank = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).orderBy(*order))
+    kept = kept.withColumn("rank", part_rank).filter(F.col("rank") <= best)
     words = frequent.filter("phrase is null").select("lang", "n")
     return (
-        kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best).join(words, "lang")
+        kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= best).join(words, "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     )
 
