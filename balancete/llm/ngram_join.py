@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm.components import connected_components, smallest_tied
-from balancete.llm.tables import BLANK_RUN, read_table, whole_runs
+from balancete.llm.tables import BLANK_RUN, join_unique, read_table, whole_runs
 from balancete.plans.workspace import checkpoint_root
 from balancete.worker_code import ship_by_value
 
@@ -259,10 +259,11 @@ def similar_documents(
     classes = tied.join(tied.groupBy("root").agg(F.min("first_id").alias("class_id")), "root")
     found = (
         nodes.select("node", "first_id", "copies").join(links, "node", "left").join(classes.select("node", "class_id"), "node", "left")
-        .select("node", F.coalesce("class_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("node", "copies", F.coalesce("class_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .checkpoint()
     )
     wordless = texts.filter("text = ''").select("id", "node", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return prints.select("id", "node").join(found, "node").select("id", "node", "class_id", "n_links").union(wordless)
+    return join_unique(prints.select("id", "node"), found, "node", "copies").select("id", "node", "class_id", "n_links").union(wordless)
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
