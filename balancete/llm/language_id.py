@@ -43,13 +43,13 @@ SCRIPT_STARTS = [
 class Letters:
     """Which characters belong to words, and their lower case."""
 
-    in_word: np.ndarray
+    in_word: np.ndarray  # 1: a letter, 2: a mark that may follow one
     lower: np.ndarray
 
     @classmethod
     def build(cls) -> Letters:
-        characters = list(map(chr, range(0x30000)))
-        word = np.array([unicodedata.category(c)[0] in "LM" for c in characters])
+        characters = list(map(chr, range(0x34000)))
+        word = np.array([" LM".find(unicodedata.category(c)[0]) for c in characters]).clip(0).astype(np.uint8)
         lower = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in characters], np.uint32)
         return cls(word, lower)
 
@@ -61,7 +61,12 @@ class Words:
         joined = " " + " ".join(texts) + " "
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = np.minimum(codes, len(letters.lower) - 1)
-        inside = letters.in_word[codes]
+        kinds = letters.in_word[codes]
+        inside = kinds > 0
+        if ((kinds[1:] == 2) & ~inside[:-1]).any():  # marks without a letter before them, as in emoji
+            places = np.arange(len(codes))
+            letter, gap = (np.maximum.accumulate(np.where(some, places, 0)) for some in (kinds == 1, ~inside))
+            inside &= letter > gap
         codes = np.where(inside, letters.lower[codes], 0).astype(np.uint32)
         at = np.flatnonzero(inside)
         mixed = codes[at - 1] * np.uint32(2654435761) + codes[at] * np.uint32(2246822519) + codes[at + 1] * np.uint32(3266489917)

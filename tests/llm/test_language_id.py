@@ -58,6 +58,14 @@ def test_texts_in_no_learned_language_are_dropped(documents, model):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
 
 
+def test_marks_belong_to_words_only_after_a_letter(documents, model):
+    rows = [(1, "❤️ 100%"), (2, "☎️ 555-1234"), (3, "\u0301"), (4, "❤️ the and of"), (5, "\U00030001")]
+    found = {r.row.doc_id: r.lang_pred for r in identify_languages(documents(rows), model).collect()}
+    assert found[1] == found[2] == found[3] == "und" and found[4] == "en" and found[5] != "und"
+    plain, marked = (model.predict([text])[0][2] for text in ("e\u0301te\u0301 x", "\u0301 e\u0301te\u0301 x"))
+    assert len(plain) == len(marked)
+
+
 def test_nothing_to_learn_from(documents):
     empty = learn_languages(documents([]))
     assert [r.lang_pred for r in identify_languages(documents([(1, "some text")]), empty).collect()] == ["und"]
