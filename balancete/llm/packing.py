@@ -28,6 +28,7 @@ from balancete.worker_code import ship_by_value
 ship_by_value(__name__)
 
 END = 1  # the id that closes each document
+LONGEST_REMEMBERED = 32  # characters; in text without spaces a word can be a whole paragraph
 
 
 def byte_letters() -> dict[int, str]:
@@ -71,20 +72,20 @@ class WordEncoder:
         return array(self.kind.char, ids).tobytes()
 
     def _part(self, part: str) -> bytes:
-        if part not in self.parts:
+        found = self.parts.get(part)
+        if found is None:
             spelled = part if part.isascii() and part.isprintable() else "".join(map(self.letters.__getitem__, part.encode()))
-            self.parts[part] = self._pack([token.id for token in self.merge(spelled)])
-        return self.parts[part]
+            found = self._pack([token.id for token in self.merge(spelled)])
+            if len(part) <= LONGEST_REMEMBERED:
+                self.parts[part] = found
+        return found
 
     def _word(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
-            found = self._part(word.lower())
-        elif word.isascii() or max(word) < "Ā":
-            found = b"".join(map(self._part, self.PARTS.findall(word.lower())))
-        else:
-            found = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self.words[word] = found
-        return found
+            return self._part(word.lower())
+        if word.isascii() or max(word) < "Ā":
+            return b"".join(map(self._part, self.PARTS.findall(word.lower())))
+        return self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed integers of type ``kind``."""
@@ -95,8 +96,11 @@ class WordEncoder:
         if len(self.parts) > 2 * self.remembered_words:
             self.parts.clear()
         words = text.replace("\n", " ").split(" ")
+        long = {}
         for word in set(words).difference(self.words):
-            self._word(word)
+            (self.words if len(word) <= LONGEST_REMEMBERED else long)[word] = self._word(word)
+        if long:
+            return b"".join(long[word] if word in long else self.words[word] for word in words)
         return b"".join(map(self.words.__getitem__, words))
 
 

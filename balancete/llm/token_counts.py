@@ -26,6 +26,7 @@ from balancete.worker_code import ship_by_value
 ship_by_value(__name__)
 
 SPACE = "▁"  # how pieces write a space
+LONGEST_REMEMBERED = 32  # characters; in text without spaces a word can be a whole paragraph
 
 
 class WordTokenCounter:
@@ -66,9 +67,13 @@ class WordTokenCounter:
                 continue
             words = self.words(text)
             rest = [word for word in set(words) if word not in self.known]
-            if rest:
-                self.known.update(zip(rest, map(len, self.processor.encode(rest, num_threads=1))))
-            counts.append(sum(map(self.known.__getitem__, words)))
+            long = {}
+            for word, ids in zip(rest, self.processor.encode(rest, num_threads=1) if rest else []):
+                (self.known if len(word) <= LONGEST_REMEMBERED else long)[word] = len(ids)
+            if long:
+                counts.append(sum(long[word] if word in long else self.known[word] for word in words))
+            else:
+                counts.append(sum(map(self.known.__getitem__, words)))
         return counts
 
 

@@ -36,6 +36,13 @@ def test_special_strings_and_long_words():
         assert ids(text) == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_long_words_are_not_remembered():
+    for i in range(20):
+        text = str(i) * 500 + " it's " + "水" * 300 + " " + "é" * 200
+        assert ids(text) == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert max(map(len, [*ENCODER.words, *ENCODER.parts])) <= 32
+
+
 def test_each_window_holds_the_mixture():
     mixture = Mixture([70_001, 20_002, 9_999], 128)
     pieces = [np.stack(mixture.cut(q, 0, size)) for q, size in enumerate((70_001, 20_002, 9_999))]

@@ -51,3 +51,14 @@ def test_null_text_and_clashing_column(documents, library):
     table = documents([(1, None), (2, ""), (3, "one two three")]).withColumnRenamed("n_chars", "n_tokens")
     counts = {r.doc_id: r.n_tokens for r in count_tokens(table, MODEL).collect()}
     assert counts == {1: 0, 2: 0, 3: len(library.encode("one two three"))}
+
+
+def test_long_words_are_counted_but_not_remembered(counter, library):
+    texts = [str(i) * 500 + " short " + "水" * 300 + str(i) for i in range(20)]
+    assert counter.count(texts) == [len(library.encode(text)) for text in texts]
+    assert max(map(len, set(counter.known) - set(counter.single_tokens))) <= 32
+
+
+def test_empty_table_and_repeated_rows(documents):
+    assert count_tokens(documents([]), MODEL).count() == 0
+    assert [r.n_tokens for r in count_tokens(documents([(1, "one two")] * 3), MODEL).collect()] == [2, 2, 2]
