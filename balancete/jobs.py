@@ -11,12 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.formatting import format_brl_money, format_dmy_date
-from balancete.operators import audit, ledger, lookups, manifest, reports, settlement, star
+from balancete.operators import (
+    audit,
+    ledger,
+    ledger_checks,
+    lookups,
+    manifest,
+    reachability,
+    registry_history,
+    repairs,
+    reports,
+    settlement,
+    star,
+    trends,
+    validate,
+)
 from balancete.operators import enrich as enrichment
 from balancete.operators.enrich import REGISTRY_BY_CNPJ_COLUMNS
 from balancete.plans import publish
 from balancete.plans.expense_flow import CONSOLIDATED_SQL, EXPENSE_FLOW_SQL, FACT_SQL, ExpenseFlow
-from balancete.plans.workspace import new_run_folder
+from balancete.plans.workspace import new_run_folder, remove_run_folder
 from balancete.schemas import CONSOLIDATED
 from balancete.sources import archives as archive_source
 from balancete.sources import delimited, listings
@@ -104,9 +118,11 @@ def validate_expenses(spark: SparkSession, folder: str, output: str | None = Non
     Writes the valid entries and, with their reasons, the rejected ones.
     """
     output = output or new_run_folder(spark, "validated")
-    flow = _flow(spark, folder)
-    valid = _written(flow.valid.select(*flow.consolidated.columns), f"{output}/valid")
-    rejected = _written(flow.rejected.select(*flow.validated.columns), f"{output}/rejected")
+    work = new_run_folder(spark, "all-validated")
+    validated = _written(_flow(spark, folder).validated, work)
+    valid = _written(validate.valid_entries(validated), f"{output}/valid")
+    rejected = _written(validate.rejected_entries(validated), f"{output}/rejected")
+    remove_run_folder(spark, work)
     return valid.withColumn("motivo_rejeicao", F.lit(None).cast("string")).unionByName(rejected)
 
 
@@ -139,6 +155,54 @@ def operator_quarter_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return settlement.operator_quarter_gaps(_operator_quarters(spark, folder))
 
 
+def expense_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operator quarter's distance from the operator's usual quarter, in standard deviations."""
+    return trends.expense_volatility(_operator_quarters(spark, folder))
+
+
+def expense_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter from which each operator's spending stays at another level."""
+    return trends.expense_level_shifts(_operator_quarters(spark, folder))
+
+
+def expense_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile of expense entries for every span of quarters."""
+    sketches = trends.quarter_sketches(_flow(spark, folder).enriched)
+    return trends.quantiles_of_spans(_written(sketches, f"{new_run_folder(spark, 'quarter-sketches')}/sketches"))
+
+
+def recover_filing_periods(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Valid entries dated from the file's name or the line's date where the lineage has no period."""
+    output = output or new_run_folder(spark, "recovered-periods")
+    flow = ExpenseFlow.from_folder(spark, folder, carried=["data"])
+    return _written(repairs.recover_periods(flow.enriched_ordered), f"{output}/fact_despesas")
+
+
+def repair_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Quarantined entries that pass validation once damaged identifiers are repaired.
+
+    Also writes the quarantine that remains.
+    """
+    output, work = output or new_run_folder(spark, "repaired"), new_run_folder(spark, "tried-repairs")
+    flow = ExpenseFlow.from_folder(spark, folder, carried=["reg_ans"])
+    rejected = validate.rejected_entries(flow.validated_ordered)
+    tried = _written(repairs.repair_quarantine(rejected, flow.registry, flow.canonical_names, flow.registry_rows), work)
+    remaining = tried.filter(F.size("repaired") == 0).select(*flow.validated.columns)
+    remaining.write.mode("overwrite").parquet(f"{output}/rejected")
+    repaired = tried.select("Trimestre", "Ano", "ValorDespesas", F.explode("repaired").alias("entry"))
+    repaired = repaired.select("entry.CNPJ", "entry.RazaoSocial", "Trimestre", "Ano", "ValorDespesas", "entry.reparo")
+    repaired = _written(repaired, f"{output}/repaired")
+    remove_run_folder(spark, work)
+    return repaired
+
+
+def registry_as_of_expenses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Expense lines with the registry data known when they landed."""
+    output = output or new_run_folder(spark, "registry-as-of")
+    flow = _flow(spark, folder)
+    return _written(registry_history.registry_as_of(flow.ledger, flow.registry, flow.registry_rows), f"{output}/expense_lines")
+
+
 def operator_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per tax ID with a valid expense: name, state and category."""
     return _flow(spark, folder).dimension
@@ -291,6 +355,16 @@ def operator_history(spark: SparkSession, folder: str, cnpj: str | None = None)
 # Audits -----------------------------------------------------------------------
 
 
+def account_rollup_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense accounts whose sub-accounts were filed as well, with both balances."""
+    return ledger_checks.account_rollup_check(settlement.settle_ledger(TableFolder(spark, folder).ledger_lines()))
+
+
+def opening_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening balances of accounts beside their closing balances of the quarter before."""
+    return ledger_checks.opening_balance_check(settlement.settle_ledger(TableFolder(spark, folder).ledger_lines()))
+
+
 def duplicate_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger lines that landed more than once, identical in every column."""
     return audit.duplicate_lines(TableFolder(spark, folder).ledger_lines())
@@ -378,6 +452,12 @@ def listing_links(spark: SparkSession, folder: str) -> DataFrame:
     return links.select("page_id", "position", "href", "url", "name", "kind")
 
 
+def reachable_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives and folders that a crawl from the root pages can reach, and orphaned pages."""
+    pages = TableFolder(spark, folder).listing_pages()
+    return reachability.reachable(pages, listings.listing_links(pages, max_depth=None))
+
+
 def manifest_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Listed archives with year and quarter from the file name."""
     links = listings.listing_links(TableFolder(spark, folder).listing_pages())

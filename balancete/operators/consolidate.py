@@ -8,6 +8,8 @@ sentinel ``N/A`` for a missing ID or name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +95,12 @@ def identified_expense_lines(
     registry: DataFrame,
     registry_rows: int | None = None,
     prefix: str = EXPENSE_ACCOUNT_PREFIX,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Expense lines with parsed amount, periods and registry identity, before naming."""
+    """Expense lines with parsed amount, periods and registry identity, before naming.
+
+    ``carried`` names more columns of the ledger that stay with each line.
+    """
     lines = expense_lines(ledger, prefix).select(
         "archive",
         "member",
@@ -104,6 +110,7 @@ def identified_expense_lines(
         parse_brl_amount(F.col("vl_saldo_final")).alias("ValorDespesas"),
         lineage_quarter(F.col("member")).alias("Trimestre"),
         lineage_year(F.col("member")).alias("Ano"),
+        *[name for name in carried if name != "reg_ans"],
     )
     return attach_identity(lines, registry, registry_rows)
 

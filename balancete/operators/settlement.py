@@ -17,9 +17,12 @@ LINE_KEY = ("archive", "member", "line_no")
 
 
 def settle_ledger(lines: DataFrame) -> DataFrame:
-    """Each (archive, member, line number) once, with all columns of its latest landing."""
+    """Each (archive, member, line number) once, with all columns of its latest landing.
+
+    A version without a landing time counts as the earliest.
+    """
     others = [name for name in lines.columns if name not in LINE_KEY]
-    latest = F.max_by(F.struct(*others), "loaded_at").alias("latest")
+    latest = F.max_by(F.struct(*others), F.struct("loaded_at")).alias("latest")
     settled = lines.groupBy(*LINE_KEY).agg(latest).select(*LINE_KEY, "latest.*")
     return settled.select(*lines.columns)
 
@@ -83,7 +86,7 @@ def operator_quarter_gaps(operator_quarters: DataFrame) -> DataFrame:
 
 SETTLED_LEDGER_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM ledger_lines)
-QUALIFY row_number() OVER (PARTITION BY archive, member, line_no ORDER BY loaded_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY archive, member, line_no ORDER BY loaded_at DESC NULLS LAST) = 1
 """
 
 OPERATOR_QUARTER_GAPS_SQL = EXPENSE_FLOW_SQL + """

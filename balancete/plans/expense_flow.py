@@ -11,6 +11,7 @@ running the whole flow twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +28,23 @@ class ExpenseFlow:
     """Stages of the expense flow over one ledger and one registry."""
 
     def __init__(
-        self, ledger: DataFrame, registry: DataFrame, work_folder: str | None = None
+        self,
+        ledger: DataFrame,
+        registry: DataFrame,
+        work_folder: str | None = None,
+        carried: Sequence[str] = (),
     ):
         self.ledger = ledger
         self.registry = registry
         self.work_folder = work_folder
+        self.carried = tuple(carried)  # columns of the ledger that the ordered stages keep
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, work_folder: str | None = None
+        cls, spark: SparkSession, folder: str, work_folder: str | None = None, carried: Sequence[str] = ()
     ) -> "ExpenseFlow":
         tables = TableFolder(spark, folder)
-        return cls(tables.ledger_lines(), tables.operator_registry(), work_folder)
+        return cls(tables.ledger_lines(), tables.operator_registry(), work_folder, carried)
 
     @cached_property
     def registry_rows(self) -> int:
@@ -53,15 +59,19 @@ class ExpenseFlow:
     def identified_lines(self) -> DataFrame:
         """Expense lines joined to the registry, before names and zero amounts."""
         return consolidation.identified_expense_lines(
-            self.ledger, self.registry, self.registry_rows
+            self.ledger, self.registry, self.registry_rows, carried=self.carried
         )
 
+    @cached_property
+    def canonical_names(self) -> DataFrame:
+        """The name of each CNPJ's first line, zero amounts included (``CNPJ``, ``canonical_name``)."""
+        return consolidation.names_from_first_lines(self.expense_lines, self.registry, self.registry_rows)
+
     @cached_property
     def consolidated_ordered(self) -> DataFrame:
-        names = consolidation.names_from_first_lines(self.expense_lines, self.registry, self.registry_rows)
-        named = consolidation.apply_canonical_names(self.identified_lines, names, self.registry_rows)
+        named = consolidation.apply_canonical_names(self.identified_lines, self.canonical_names, self.registry_rows)
         return consolidation.finish_consolidation(named).select(
-            *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
+            *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, *self.carried, consolidation.CNPJ_VALID
         )
 
     @cached_property

@@ -21,7 +21,8 @@ from balancete.operators.validate import REASON_AMOUNT, REASON_CNPJ, REASON_NAME
 from balancete.plans.expense_flow import ENRICHED_COLUMNS, ExpenseFlow
 from balancete.operators.manifest import latest_files, pending_files
 from balancete.sources import delimited
-from balancete.sources.archives import archive_expense_ledger, member_inventory
+from balancete.plans.workspace import new_run_folder, remove_run_folder
+from balancete.sources.archives import archive_parts, expense_ledger_of, inventory_of, parsed_lines
 from balancete.sources.listings import listing_links
 
 
@@ -187,11 +188,17 @@ def ingest_archives(
     """Extracts every archive into the ledger table and writes the member report.
 
     Corrupt archives and unreadable members are listed in the report and
-    skipped. Returns (ledger, report), both read back from ``folder``.
+    skipped. The archives are opened once: their members, cut into chunks, are
+    written first, and both tables come from those. Returns (ledger, report), both
+    read back from ``folder``.
     """
     report_path, ledger_path = f"{folder}/archive_report", f"{folder}/archive_ledger"
-    _write(member_inventory(archives), report_path)
-    _write(archive_expense_ledger(archives), ledger_path)
+    parts_path = new_run_folder(spark, "archive-parts")
+    archive_parts(archives).write.parquet(parts_path)
+    parts = spark.read.parquet(parts_path)
+    _write(inventory_of(parts), report_path)
+    _write(expense_ledger_of(parsed_lines(parts)), ledger_path)
+    remove_run_folder(spark, parts_path)
     return spark.read.parquet(ledger_path), spark.read.parquet(report_path)
 
 

@@ -30,6 +30,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+_made: set[str] = set()
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Removes the intermediate tables in a folder that :func:`new_run_folder` named in this process."""
+    if folder not in _made:
+        raise ValueError(f"{folder} is no folder of this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _made.remove(folder)

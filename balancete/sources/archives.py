@@ -4,15 +4,16 @@ Both are inventoried (status, encoding, separator, header, line count) and
 extracted into the canonical ledger columns by the same per-file rules.
 
 An archive row holds the ZIP bytes; loose files are read with Spark's
-``binaryFile`` source. Extraction runs in two ``mapInPandas`` passes with a
-shuffle between them: the first opens each archive with the standard
-``zipfile`` module and cuts every member into chunks of whole records (about
-16 MB each); the chunks are repartitioned and the second pass parses them. A
-large archive or member is therefore parsed by many tasks, not by the one
-that read it. Lines of other accounts are dropped as they are parsed; everything
+``binaryFile`` source. The first of two ``mapInPandas`` passes opens each archive
+with the standard ``zipfile`` module, describes every member and cuts its text
+into chunks of whole records (about 16 MB each); the second pass parses the
+chunks. A large archive or member is therefore parsed by many tasks, not by the
+one that read it. No file can end the job: whatever reading one raises is put
+into its description. Lines of other accounts are dropped as they are parsed; everything
 after that (amount parsing, joins) runs as native Spark expressions.
 
-Per member: a leading UTF-8 byte-order mark is dropped; the text is UTF-8 when
+Per member: lines end with a line feed, a carriage return or both; a leading
+UTF-8 byte-order mark is dropped; the text is UTF-8 when
 all of it decodes strictly, else ISO-8859-1; the separator is ``;`` when the
 header line split on it gives 2 or more fields, else ``,``; fields may be
 quoted with ``"`` and doubled quotes inside; an empty field is null. Header
@@ -25,16 +26,14 @@ from __future__ import annotations
 import codecs
 import csv
 import io
-import lzma
 import sys
 import zipfile
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from balancete.functions.amounts import parse_brl_amount
 from balancete.operators.ledger import EXPENSE_ACCOUNT_PREFIX
@@ -61,23 +60,31 @@ STATUS_UNREADABLE = "unreadable"
 _CHUNK = 1 << 20
 _BATCH_ROWS = 10_000
 
-INVENTORY_SCHEMA = StructType(
+# What the first pass gives: a description of each file, and its text in chunks.
+# A chunk's row repeats what is needed to parse it.
+PARTS_SCHEMA = StructType(
     [
         StructField("archive_id", LongType()),
         StructField("member", StringType()),
+        StructField("member_no", IntegerType()),
         StructField("status", StringType()),
         StructField("encoding", StringType()),
         StructField("separator", StringType()),
         StructField("columns", ArrayType(StringType())),
         StructField("data_lines", LongType()),
         StructField("error", StringType()),
+        StructField("chunk_no", LongType()),
+        StructField("first_record_no", LongType()),
+        StructField("chunk", BinaryType()),
     ]
 )
+DESCRIPTION = ("status", "encoding", "separator", "columns", "data_lines", "error")
 
 RAW_LINES_SCHEMA = StructType(
     [
         StructField("archive_id", LongType()),
         StructField("member", StringType()),
+        StructField("member_no", IntegerType()),
         StructField("record_no", LongType()),
         StructField("data_referencia", StringType()),
         StructField("reg_ans", StringType()),
@@ -131,12 +138,23 @@ def normalize_header(name: str) -> str:
     return name.replace('"', "").strip().upper()
 
 
-def _read_header(raw, encoding: str) -> tuple[str, list[str]]:
-    """(separator, normalized header names) from the first line of a stream."""
+def _lines(raw) -> Iterator[bytes]:
+    """The lines of a binary stream with their endings, whichever of the three kinds each has."""
+    rest = b""
+    while chunk := raw.read(_CHUNK):
+        # The last line may go on in the next chunk, as may its ending.
+        *whole, rest = (rest + chunk).splitlines(keepends=True)
+        yield from whole
+    if rest:
+        yield rest
+
+
+def _read_header(line: bytes, encoding: str) -> tuple[str, list[str]]:
+    """(separator, normalized header names) from the first line of a file."""
     csv.field_size_limit(sys.maxsize)
-    line = raw.readline().decode(encoding).rstrip("\r\n")
-    separator = ";" if len(line.split(";")) >= 2 else ","
-    fields = next(csv.reader([line], delimiter=separator, quotechar='"'), [])
+    text = line.decode(encoding).rstrip("\r\n")
+    separator = ";" if len(text.split(";")) >= 2 else ","
+    fields = next(csv.reader([text], delimiter=separator, quotechar='"'), [])
     return separator, [normalize_header(h) for h in fields]
 
 
@@ -169,44 +187,26 @@ def _stays_quoted(line: bytes, separator: bytes, quoted: bool) -> bool:
                 return False
 
 
-def count_data_records(raw, separator: str) -> int:
-    """Non-empty CSV records left in a binary stream, counted at byte level."""
-    count, quoted = 0, False
-    for line in raw:
-        if not quoted and line.strip(b"\r\n"):
-            count += 1
+def _records(lines: Iterator[bytes], separator: str) -> Iterator[bytes]:
+    """Whole CSV records, cut as :mod:`csv` parses them; an empty line is one of its own."""
+    open_lines: list[bytes] = []
+    quoted = False
+    for line in lines:
         quoted = _stays_quoted(line, separator.encode(), quoted)
-    return count
-
-
-# What damaged, encrypted (RuntimeError) and unsupported members raise when they are read.
-_READ_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    RuntimeError,
-    NotImplementedError,
-    OSError,
-    EOFError,
-    ValueError,
-    csv.Error,
-)
-
+        if quoted:
+            open_lines.append(line)
+        elif open_lines:
+            yield b"".join([*open_lines, line])
+            open_lines = []
+        else:
+            yield line
+    if open_lines:
+        yield b"".join(open_lines)
 
-def _member_opener(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
-    return lambda: zf.open(info)
 
-
-def _describe(opener) -> tuple:
-    """(status, encoding, separator, header, data lines, error) of one readable file."""
-    try:
-        encoding = detect_encoding(opener)
-        with _open_without_bom(opener) as raw:
-            separator, header = _read_header(raw, encoding)
-            count = count_data_records(raw, separator)
-        return (STATUS_READ, encoding, separator, header, count, None)
-    except _READ_ERRORS as exc:
-        return (STATUS_UNREADABLE, None, None, None, None, repr(exc))
+def count_data_records(raw, separator: str) -> int:
+    """Non-empty CSV records left in a binary stream."""
+    return sum(1 for record in _records(_lines(raw), separator) if record.strip(b"\r\n"))
 
 
 def _role_positions(header: list[str]) -> dict[str, int | None]:
@@ -216,121 +216,89 @@ def _role_positions(header: list[str]) -> dict[str, int | None]:
     return positions
 
 
-def _open_archive(content: bytes) -> zipfile.ZipFile | None:
-    try:
-        return zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError):
-        return None
-
-
-def inventory_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: one inventory row per member (or per corrupt archive)."""
-    for batch in batches:
-        out = []
-        for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            zf = _open_archive(content)
-            if zf is None:
-                out.append((archive_id, None, STATUS_CORRUPT, None, None, None, None, "not a readable ZIP"))
-                continue
-            with zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    if not is_read_member(info.filename):
-                        out.append((archive_id, info.filename, STATUS_IGNORED, None, None, None, None, None))
-                        continue
-                    opener = _member_opener(zf, info)
-                    out.append((archive_id, info.filename, *_describe(opener)))
-        yield pd.DataFrame(out, columns=INVENTORY_SCHEMA.fieldNames())
-
-
 # Size of the record chunks a member is cut into before parsing.
 CHUNK_BYTES = 16 << 20
 
-CHUNKS_SCHEMA = StructType(
-    [
-        StructField("archive_id", LongType()),
-        StructField("member", StringType()),
-        StructField("chunk_no", LongType()),
-        StructField("first_record_no", LongType()),
-        StructField("encoding", StringType()),
-        StructField("separator", StringType()),
-        StructField("columns", ArrayType(StringType())),
-        StructField("chunk", BinaryType()),
-    ]
-)
-
-
-def _record_chunks(raw, chunk_bytes: int, separator: str):
-    """Cuts a binary stream of CSV records into chunks of whole records.
-
-    Yields (number of the chunk's first record, bytes); see :func:`_stays_quoted`.
-    """
-    buffer, size, quoted, records, first = [], 0, False, 0, 1
-    for line in raw:
-        buffer.append(line)
-        size += len(line)
-        quoted = _stays_quoted(line, separator.encode(), quoted)
-        if not quoted:
-            records += 1
-            if size >= chunk_bytes:
-                yield first, b"".join(buffer)
-                buffer, size, first = [], 0, records + 1
-    if buffer:
-        yield first, b"".join(buffer)
-
 
-def _member_chunks(key, name: str, opener, chunk_bytes: int) -> Iterator[tuple]:
-    """Chunk rows of one file; a file that cannot be read to its end gives none."""
+def _file_parts(name: str, opener: Callable, chunk_bytes: int | None) -> Iterator[dict]:
+    """The chunks of one file, if ``chunk_bytes`` is given, and then its description."""
+    if not is_read_member(name):
+        yield {"status": STATUS_IGNORED}
+        return
     try:
         encoding = detect_encoding(opener)
-    except _READ_ERRORS:
+        with _open_without_bom(opener) as raw:
+            lines = _lines(raw)
+            separator, header = _read_header(next(lines, b""), encoding)
+            found = {"status": STATUS_READ, "encoding": encoding, "separator": separator, "columns": header}
+            data_lines = chunk_no = size = 0
+            first, held = 1, []
+            for number, record in enumerate(_records(lines, separator), 1):
+                data_lines += bool(record.strip(b"\r\n"))
+                if chunk_bytes is None:
+                    continue
+                held.append(record)
+                size += len(record)
+                if size >= chunk_bytes:
+                    yield {**found, "chunk_no": chunk_no, "first_record_no": first, "chunk": b"".join(held)}
+                    chunk_no, first, held, size = chunk_no + 1, number + 1, [], 0
+            if held:
+                yield {**found, "chunk_no": chunk_no, "first_record_no": first, "chunk": b"".join(held)}
+        yield {**found, "data_lines": data_lines}
+    except Exception as error:  # damaged files make the readers raise almost anything
+        yield {"status": STATUS_UNREADABLE, "error": repr(error)}
+
+
+def _archive_parts(content: bytes, chunk_bytes: int | None) -> Iterator[dict]:
+    """The parts of all members of an archive, or one that says why it can't be opened."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except Exception as error:  # as above
+        yield {"status": STATUS_CORRUPT, "error": repr(error)}
         return
-    with _open_without_bom(opener) as raw:
-        separator, header = _read_header(raw, encoding)
-        for chunk_no, (first, data) in enumerate(_record_chunks(raw, chunk_bytes, separator)):
-            yield (key, name, chunk_no, first, encoding, separator, header, data)
-
-
-def split_archive_members(
-    batches: Iterator[pd.DataFrame], chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: each readable member as chunks of whole records.
-
-    The member's encoding, separator and header travel with every chunk, so
-    chunks can be parsed in any task. Corrupt archives and unreadable members
-    yield nothing. One chunk per output batch keeps memory bounded.
-    """
-    columns = CHUNKS_SCHEMA.fieldNames()
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            zf = _open_archive(content)
-            if zf is None:
-                continue
-            with zf:
-                for info in zf.infolist():
-                    if info.is_dir() or not is_read_member(info.filename):
-                        continue
-                    for row in _member_chunks(archive_id, info.filename, _member_opener(zf, info), chunk_bytes):
-                        yield pd.DataFrame([row], columns=columns)
+    with archive:
+        members = [info for info in archive.infolist() if not info.is_dir()]
+        for number, info in enumerate(members, 1):
+            for part in _file_parts(info.filename, lambda: archive.open(info), chunk_bytes):
+                yield {"member": info.filename, "member_no": number, **part}
+
+
+def _frames(parts: Iterator[dict]) -> Iterator[pd.DataFrame]:
+    """One frame for each chunk, so that no more than one is held; descriptions go together."""
+    held = []
+    for part in parts:
+        held.append([part.get(name) for name in PARTS_SCHEMA.fieldNames()])
+        if "chunk" in part or len(held) >= _BATCH_ROWS:
+            yield pd.DataFrame(held, columns=PARTS_SCHEMA.fieldNames(), dtype=object)
+            held = []
+    if held:
+        yield pd.DataFrame(held, columns=PARTS_SCHEMA.fieldNames(), dtype=object)
+
+
+def split_archive_members(batches: Iterator[pd.DataFrame], chunk_bytes: int | None = CHUNK_BYTES) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: the parts of each archive (``archive_id``, ``content``)."""
+    return _frames(
+        {"archive_id": archive_id, **part}
+        for batch in batches
+        for archive_id, content in zip(batch["archive_id"], batch["content"])
+        for part in _archive_parts(content, chunk_bytes)
+    )
 
 
-def split_files(batches: Iterator[pd.DataFrame], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: loose CSV/TXT files (``path``, ``content``) as record chunks."""
-    columns = CHUNKS_SCHEMA.fieldNames()
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            if not is_read_member(path):
-                continue
-            data = bytes(content)
-            for row in _member_chunks(None, path, lambda: io.BytesIO(data), chunk_bytes):
-                yield pd.DataFrame([row], columns=columns)
+def split_files(batches: Iterator[pd.DataFrame], chunk_bytes: int | None = CHUNK_BYTES) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: the parts of loose files (``path``, ``content``); ``member`` is the path."""
+    return _frames(
+        {"member": path, **part}
+        for batch in batches
+        for path, content in zip(batch["path"], batch["content"])
+        for part in _file_parts(path, lambda: io.BytesIO(content), chunk_bytes)
+    )
 
 
-def _parsed_chunks(chunks: DataFrame, prefix: str) -> DataFrame:
-    """Chunks spread over tasks, then parsed into canonical text columns."""
-    spread = chunks.repartition("archive_id", "member", "chunk_no")
-    return spread.mapInPandas(lambda batches: parse_member_chunks(batches, prefix), RAW_LINES_SCHEMA)
+def parsed_lines(parts: DataFrame, prefix: str = EXPENSE_ACCOUNT_PREFIX) -> DataFrame:
+    """The records in the chunks of ``parts`` whose account starts with ``prefix``, values as text."""
+    chunks = parts.filter("chunk is not null")
+    return chunks.mapInPandas(lambda batches: parse_member_chunks(batches, prefix), RAW_LINES_SCHEMA)
 
 
 def parse_member_chunks(batches: Iterator[pd.DataFrame], prefix: str = "") -> Iterator[pd.DataFrame]:
@@ -355,7 +323,7 @@ def parse_member_chunks(batches: Iterator[pd.DataFrame], prefix: str = "") -> It
                     pos = positions[field]
                     value = rec[pos] if pos is not None and pos < len(rec) else None
                     values.append(value if value != "" else None)
-                out.append((row.archive_id, row.member, row.first_record_no + offset, *values))
+                out.append((row.archive_id, row.member, row.member_no, row.first_record_no + offset, *values))
                 if len(out) >= _BATCH_ROWS:
                     yield pd.DataFrame(out, columns=columns)
                     out = []
@@ -363,67 +331,48 @@ def parse_member_chunks(batches: Iterator[pd.DataFrame], prefix: str = "") -> It
                 yield pd.DataFrame(out, columns=columns)
 
 
-def member_inventory(archives: DataFrame) -> DataFrame:
-    """One row per archive member with status, encoding, separator, header, line count."""
+def archive_parts(archives: DataFrame, chunk_bytes: int | None = CHUNK_BYTES) -> DataFrame:
+    """Every archive's members, described and cut into chunks (:data:`PARTS_SCHEMA`)."""
     return archives.select("archive_id", "content").mapInPandas(
-        inventory_archives, INVENTORY_SCHEMA
+        lambda batches: split_archive_members(batches, chunk_bytes), PARTS_SCHEMA
     )
 
 
-def archive_lines(archives: DataFrame, prefix: str = "") -> DataFrame:
-    """The data records of every readable CSV/TXT member whose account starts with ``prefix``, values as text.
+def inventory_of(parts: DataFrame) -> DataFrame:
+    """One row per member, or per archive that can't be opened: status, dialect, header, line count, error."""
+    return parts.filter("chunk_no is null").select("archive_id", "member", *DESCRIPTION)
 
-    Members are first cut into chunks of whole records, which are spread over
-    tasks before parsing: a large archive or member is parsed in parallel
-    rather than in the one task that reads it.
-    """
-    chunks = archives.select("archive_id", "content").mapInPandas(
-        split_archive_members, CHUNKS_SCHEMA
-    )
-    return _parsed_chunks(chunks, prefix)
 
+def member_inventory(archives: DataFrame) -> DataFrame:
+    """The inventory of archives whose lines aren't needed."""
+    return inventory_of(archive_parts(archives, None))
 
-def archive_expense_ledger(
-    archives: DataFrame, prefix: str = EXPENSE_ACCOUNT_PREFIX
-) -> DataFrame:
-    """Expense lines of the archives in the canonical ledger columns.
+
+def expense_ledger_of(lines: DataFrame, *more: str) -> DataFrame:
+    """Parsed lines in the canonical ledger columns, and ``more`` of their own.
 
     ``arquivo_origem`` is the member's base name; the amount is parsed from
     Brazilian-format text in the JVM.
     """
-    base_name = F.regexp_extract(F.col("member"), r"([^/]*)$", 1)
-    return (
-        archive_lines(archives, prefix)
-        .select(
-            "archive_id",
-            base_name.alias("arquivo_origem"),
-            "reg_ans",
-            "cd_conta_contabil",
-            "descricao",
-            parse_brl_amount(F.col("vl_saldo_final")).alias("vl_saldo_final"),
-        )
+    return lines.select(
+        "archive_id",
+        F.regexp_extract("member", r"([^/]*)$", 1).alias("arquivo_origem"),
+        "reg_ans",
+        "cd_conta_contabil",
+        "descricao",
+        parse_brl_amount(F.col("vl_saldo_final")).alias("vl_saldo_final"),
+        *more,
     )
 
 
-FILE_INVENTORY_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        *[f for f in INVENTORY_SCHEMA.fields if f.name not in ("archive_id", "member")],
-    ]
-)
+def _spread(parts: DataFrame) -> DataFrame:
+    """Chunks dealt to all tasks, as one task may have read a large archive."""
+    return parts.filter("chunk is not null").repartition("archive_id", "member", "chunk_no")
 
 
-def inventory_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: one description row per loose file."""
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            if not is_read_member(path):
-                out.append((path, STATUS_IGNORED, None, None, None, None, None))
-                continue
-            data = bytes(content)
-            out.append((path, *_describe(lambda: io.BytesIO(data))))
-        yield pd.DataFrame(out, columns=FILE_INVENTORY_SCHEMA.fieldNames())
+def archive_expense_ledger(archives: DataFrame, prefix: str = EXPENSE_ACCOUNT_PREFIX) -> DataFrame:
+    """Expense lines of the archives in the canonical ledger columns."""
+    return expense_ledger_of(parsed_lines(_spread(archive_parts(archives)), prefix))
 
 
 def _ledger_files(spark, folder: str) -> DataFrame:
@@ -437,7 +386,8 @@ def _ledger_files(spark, folder: str) -> DataFrame:
 
 def file_inventory(spark, folder: str) -> DataFrame:
     """One row per file under ``folder`` with status, encoding, separator and header."""
-    return _ledger_files(spark, folder).mapInPandas(inventory_files, FILE_INVENTORY_SCHEMA)
+    parts = _ledger_files(spark, folder).mapInPandas(lambda batches: split_files(batches, None), PARTS_SCHEMA)
+    return parts.select(F.col("member").alias("path"), *DESCRIPTION)
 
 
 def file_expense_ledger(spark, folder: str, prefix: str = EXPENSE_ACCOUNT_PREFIX) -> DataFrame:
@@ -446,15 +396,9 @@ def file_expense_ledger(spark, folder: str, prefix: str = EXPENSE_ACCOUNT_PREFIX
     Each file is read with the same dialect and header rules as archive
     members; ``arquivo_origem`` is the file's base name.
     """
-    lines = _parsed_chunks(_ledger_files(spark, folder).mapInPandas(split_files, CHUNKS_SCHEMA), prefix)
-    base_name = F.regexp_extract(F.col("member"), r"([^/]*)$", 1)
-    return lines.select(
-        "reg_ans",
-        "cd_conta_contabil",
-        "descricao",
-        parse_brl_amount(F.col("vl_saldo_final")).alias("vl_saldo_final"),
-        base_name.alias("arquivo_origem"),
-    )
+    parts = _ledger_files(spark, folder).mapInPandas(split_files, PARTS_SCHEMA)
+    ledger = expense_ledger_of(parsed_lines(_spread(parts), prefix))
+    return ledger.select("reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_final", "arquivo_origem")
 
 
 ship_by_value(__name__)

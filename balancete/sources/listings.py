@@ -31,9 +31,9 @@ class _Anchors(HTMLParser):
         self.hrefs: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        href = dict(reversed(attrs)).get("href") if tag == "a" else None  # the first of repeated attributes
-        if href is not None:
-            self.hrefs.append(href)
+        named = dict(reversed(attrs)) if tag == "a" else {}  # the first of repeated attributes
+        if "href" in named:
+            self.hrefs.append(named["href"] or "")
 
 
 def _hrefs(html: str | None) -> list[str]:
@@ -88,8 +88,8 @@ def link_kind(href: Column) -> Column:
     )
 
 
-def _resolved_links(pages: DataFrame, max_depth: int) -> DataFrame:
-    anchors = page_anchors(pages.filter(F.col("depth").between(0, max_depth)))
+def _resolved_links(pages: DataFrame, max_depth: int | None) -> DataFrame:
+    anchors = page_anchors(pages if max_depth is None else pages.filter(F.col("depth").between(0, max_depth)))
     href = F.col("href")
     kept = anchors.filter(~href.isin(*SKIPPED_HREFS))
     for prefix in SKIPPED_PREFIXES:
@@ -107,8 +107,8 @@ def _resolved_links(pages: DataFrame, max_depth: int) -> DataFrame:
     )
 
 
-def listing_links(pages: DataFrame, max_depth: int = MAX_LISTING_DEPTH) -> DataFrame:
-    """Archive and folder links of listing pages up to ``max_depth``, as absolute URLs.
+def listing_links(pages: DataFrame, max_depth: int | None = MAX_LISTING_DEPTH) -> DataFrame:
+    """Archive and folder links of listing pages up to ``max_depth`` (null: any), as absolute URLs.
 
     Pages fetched twice give their links twice, under each page id. An href
     that can't be resolved is dropped; :func:`unresolved_links` lists those.
@@ -116,7 +116,7 @@ def listing_links(pages: DataFrame, max_depth: int = MAX_LISTING_DEPTH) -> DataF
     return _resolved_links(pages, max_depth).filter("url is not null")
 
 
-def unresolved_links(pages: DataFrame, max_depth: int = MAX_LISTING_DEPTH) -> DataFrame:
+def unresolved_links(pages: DataFrame, max_depth: int | None = MAX_LISTING_DEPTH) -> DataFrame:
     """Archive and folder links whose href makes no URL, for the audit of a crawl."""
     return _resolved_links(pages, max_depth).filter("url is null").drop("url")
 

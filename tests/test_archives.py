@@ -106,9 +106,10 @@ def _records_via_chunks(content: bytes, chunk_bytes: int):
 
     from balancete.sources.archives import parse_member_chunks, split_archive_members
 
-    chunks = list(split_archive_members(iter([pd.DataFrame({"archive_id": [7], "content": [content]})]), chunk_bytes))
+    parts = split_archive_members(iter([pd.DataFrame({"archive_id": [7], "content": [content]})]), chunk_bytes)
+    chunks = [part for part in parts if part["chunk"].notna().all()]
     frames = list(parse_member_chunks(iter(chunks)))
-    rows = [tuple(r) for f in frames for r in f.itertuples(index=False)]
+    rows = [tuple(r) for f in frames for r in f.drop(columns="member_no").itertuples(index=False)]
     return len(chunks), rows
 
 
@@ -172,3 +173,44 @@ def test_long_fields_and_stray_quotes(spark):
     assert found == {"1": 'TUBO 3" ACO', "2": 'a "b"\n;c', "3": "x" * 200_000}
     chunks, cut = _records_via_chunks(_zip({"a.csv": text}), 10)
     assert chunks == 3 and cut == _records_via_chunks(_zip({"a.csv": text}), 1 << 30)[1]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_all_line_endings_give_the_same_lines_and_counts(spark, ending):
+    lines = ["REG_ANS;CONTA;DESCRICAO;VALOR", "1;41;a;1,00", "", "2;42;\"b\nc\rd\";2,00", "3;31;x;3,00", "4;43;\"e\"\"\";4,00"]
+    text = ending.join(lines).encode()
+    archives = spark.createDataFrame([(1, "a.zip", datetime(2025, 1, 1), _zip({"a.csv": text, "b.csv": text + ending.encode()}))], LEDGER_ARCHIVES)
+    found = {r.member: (r.status, r.columns, r.data_lines) for r in member_inventory(archives).collect()}
+    assert found == dict.fromkeys(["a.csv", "b.csv"], ("read", ["REG_ANS", "CONTA", "DESCRICAO", "VALOR"], 4))
+    ledger = sorted((r.arquivo_origem, r.reg_ans, r.descricao) for r in archive_expense_ledger(archives).collect())
+    assert ledger == [(m, *line) for m in ("a.csv", "b.csv") for line in (("1", "a"), ("2", "b\nc\rd"), ("4", 'e"'))]
+    for chunk_bytes in (1, 20):
+        assert len(_records_via_chunks(_zip({"a.csv": text}), chunk_bytes)[1]) == 4
+
+
+def test_line_endings_across_the_bytes_read_at_a_time(monkeypatch):
+    import io as pyio
+
+    from balancete.sources import archives as source
+
+    text = b"a;b\r\n1;2\r3;4\n\r\n5;6\n\r7;8"
+    for size in range(1, 12):
+        monkeypatch.setattr(source, "_CHUNK", size)
+        assert list(source._lines(pyio.BytesIO(text))) == text.splitlines(keepends=True)
+
+
+def test_bad_archives_are_reported_and_the_others_read(spark):
+    """The bytes are damaged by the test; every archive but the first is bad in its own way."""
+    from balancete.plans.publish import ingest_archives
+    from balancete.plans.workspace import new_run_folder
+
+    good = _zip({"1T2025.csv": b"REG_ANS;CONTA;VALOR\r1;41;2,00\r"})
+    newer = bytearray(good)
+    newer[good.rindex(b"PK\x01\x02") + 6] = 99  # the ZIP version needed to read the member
+    contents = [good, bytes(newer), b"", b"PK", good[:-10], b"\x00" * 100, None]
+    rows = [(i, "a.zip", datetime(2025, 1, 1), content) for i, content in enumerate(contents)]
+    archives = spark.createDataFrame(rows, LEDGER_ARCHIVES)
+    ledger, report = ingest_archives(spark, archives, new_run_folder(spark, "test-ingest"))
+    assert [(r.archive_id, r.reg_ans) for r in ledger.collect()] == [(0, "1")]
+    statuses = {r.archive_id: (r.status, r.error is None) for r in report.collect()}
+    assert statuses == {0: ("read", True)} | dict.fromkeys(range(1, 7), ("corrupt", False))

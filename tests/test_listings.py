@@ -133,12 +133,13 @@ def test_awkward_pages(spark):
     html = (
         '<a data-href="no.zip">x</a><!-- <a href="old.zip">x</a> --><a title="a > b" href="1T2024.zip">x</a>'
         '<a href="http://[bad/1T2024.zip">x</a><a href="a&#32;b.zip">x</a><A HREF=2T2024.ZIP>x</A>'
+        '<a href>x</a><a href="3T2024.zip">x</a>'
     )
     rows = [(1, "http://dados_abertos.example/x y/", 0, None, html)]
     pages = spark.createDataFrame(rows, "page_id long, url string, depth int, fetched_at timestamp, html string")
     found = {r.position: (r.href, r.url) for r in listing_links(pages).collect()}
     base = "http://dados_abertos.example/x y/"
-    names = {1: ("1T2024.zip", "1T2024.zip"), 3: ("a b.zip", "a b.zip"), 4: ("2T2024.ZIP", "2T2024.ZIP")}
+    names = {1: ("1T2024.zip", "1T2024.zip"), 3: ("a b.zip", "a b.zip"), 4: ("2T2024.ZIP", "2T2024.ZIP"), 6: ("3T2024.zip", "3T2024.zip")}
     assert found == {at: (href, base + name) for at, (href, name) in names.items()}
     assert [r.href for r in unresolved_links(pages).collect()] == ["http://[bad/1T2024.zip"]
     assert pages.select(url_host("url")).first()[0] == "dados_abertos.example"

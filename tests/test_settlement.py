@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from balancete import jobs
+from balancete.operators.settlement import settle_ledger
 from balancete.plans.publish import run_expense_pipeline
 from balancete.schemas import LEDGER_LINES, OPERATOR_REGISTRY
 from balancete.streaming.ledger_stream import LedgerStreamJob
@@ -72,3 +73,9 @@ def test_micro_batches_without_entries(spark, folder, tmp_path):
         job.process_batch(spark.createDataFrame(rows, LEDGER_LINES), number)
         assert job.enriched().count() == (number == 2) and job.quarantine().count() == (number > 0)
     assert [r.total for r in job.operator_period_totals().collect()] == [Decimal("2.00")]
+
+
+def test_lines_without_a_landing_time_are_settled(spark):
+    lines = [line(1, "41", "10,00", landed=None), line(2, "41", "5,00", landed=None), line(2, "41", "7,00")]
+    settled = settle_ledger(spark.createDataFrame(lines, LEDGER_LINES)).collect()
+    assert {r.line_no: (r.vl_saldo_final, r.loaded_at) for r in settled} == {1: ("10,00", None), 2: ("7,00", DAY)}

@@ -5,7 +5,17 @@ from __future__ import annotations
 import pytest
 
 from balancete import jobs
-from balancete.operators import audit, enrich, ledger, lookups, settlement
+from balancete.operators import (
+    audit,
+    enrich,
+    ledger,
+    ledger_checks,
+    lookups,
+    registry_history,
+    repairs,
+    settlement,
+    trends,
+)
 from balancete.streaming import jobs as streaming_jobs
 from balancete.streaming import ledger_stream
 from balancete.plans import expense_flow
@@ -32,6 +42,12 @@ CASES = [
     ("registry_by_cnpj", jobs.registry_by_cnpj, enrich.REGISTRY_BY_CNPJ_SQL, False),
     ("settle_ledger", jobs.settle_ledger, settlement.SETTLED_LEDGER_SQL, False),
     ("operator_quarter_gaps", jobs.operator_quarter_gaps, settlement.OPERATOR_QUARTER_GAPS_SQL, False),
+    ("registry_as_of_expenses", jobs.registry_as_of_expenses, registry_history.REGISTRY_AS_OF_SQL, False),
+    ("account_rollup_check", jobs.account_rollup_check, ledger_checks.ACCOUNT_ROLLUP_SQL, False),
+    ("opening_balance_check", jobs.opening_balance_check, ledger_checks.OPENING_BALANCE_SQL, False),
+    ("expense_volatility", jobs.expense_volatility, trends.EXPENSE_VOLATILITY_SQL, False),
+    ("recover_filing_periods", jobs.recover_filing_periods, repairs.RECOVERED_PERIODS_SQL, False),
+    ("repair_quarantine", jobs.repair_quarantine, repairs.REPAIRED_ENTRIES_SQL, False),
     ("search_operators", jobs.search_operators, lookups.SEARCH_SAUDE_SQL, False),
     ("operator_listing", jobs.operator_listing, lookups.FIRST_PAGE_SQL, True),
     ("lookup_operator", jobs.lookup_operator, lookups.LOOKUP_FIRST_CNPJ_SQL, False),
