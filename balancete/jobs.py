@@ -28,7 +28,9 @@ from balancete.operators import (
 )
 from balancete.operators import enrich as enrichment
 from balancete.operators.enrich import REGISTRY_BY_CNPJ_COLUMNS
+from balancete.operators.similar_names import similar_names
 from balancete.plans import publish
+from balancete.plans.archive_load import load_archives
 from balancete.plans.expense_flow import CONSOLIDATED_SQL, EXPENSE_FLOW_SQL, FACT_SQL, ExpenseFlow
 from balancete.plans.workspace import new_run_folder, remove_run_folder
 from balancete.schemas import CONSOLIDATED
@@ -391,6 +393,11 @@ def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_landing_lines(TableFolder(spark, folder).ledger_lines())
 
 
+def similar_operator_names(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of legal names in the registry that differ only in spelling."""
+    return similar_names(TableFolder(spark, folder).operator_registry(), max_edits)
+
+
 def registry_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Registration numbers whose name, state or category changed between snapshots."""
     return audit.registry_snapshot_changes(TableFolder(spark, folder).operator_registry())
@@ -438,6 +445,16 @@ def ingest_ledger_archives(spark: SparkSession, folder: str) -> DataFrame:
     return extracted
 
 
+def load_new_archives(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fetched archives added to the star schema; returns their valid entries.
+
+    With the same ``output`` folder, a rerun replaces the rows of the same archives.
+    """
+    output, work = output or new_run_folder(spark, "archive-star"), new_run_folder(spark, "landed-entries")
+    flow = ExpenseFlow.from_folder(spark, folder, work)
+    return load_archives(spark, TableFolder(spark, folder).ledger_archives(), flow, output)
+
+
 def combined_expense_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The landed-lines ledger and the archive ledger appended into one table."""
     tables = TableFolder(spark, folder)

@@ -59,10 +59,10 @@ def attach_identity(
     ).drop("registro_operadora")
 
 
-def canonical_names(joined: DataFrame) -> DataFrame:
+def canonical_names(joined: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Per non-null CNPJ, the name on its first joined row in line order (maybe null)."""
     named = joined.filter(F.col("CNPJ").isNotNull())
-    return first_by_order(named, ["CNPJ"], ["RazaoSocial"], LINE_ORDER).withColumnRenamed(
+    return first_by_order(named, ["CNPJ"], ["RazaoSocial"], order).withColumnRenamed(
         "RazaoSocial", "canonical_name"
     )
 

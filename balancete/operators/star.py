@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +16,20 @@ FACT_COLUMNS = ("cnpj", "data_referencia", "valor_despesa")
 DIMENSION_COLUMNS = ("cnpj", "razao_social", "uf", "modalidade")
 
 
-def build_fact(enriched: DataFrame) -> DataFrame:
-    """One fact row per enriched entry, dated on the first day of its quarter."""
+def build_fact(enriched: DataFrame, *more: str) -> DataFrame:
+    """One fact row per enriched entry, dated on the first day of its quarter, with ``more`` of its columns."""
     return enriched.select(
         F.col("CNPJ").alias("cnpj"),
         quarter_start_date(F.col("Ano"), F.col("Trimestre")).alias("data_referencia"),
         F.col("ValorDespesas").alias("valor_despesa"),
+        *more,
     )
 
 
-def build_dimension(enriched: DataFrame) -> DataFrame:
+def build_dimension(enriched: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """One row per CNPJ with the name, state and category of its first enriched row."""
     first = first_by_order(
-        enriched, ["CNPJ"], ["RazaoSocial", "UF", "Modalidade"], LINE_ORDER
+        enriched, ["CNPJ"], ["RazaoSocial", "UF", "Modalidade"], order
     )
     return first.select(
         F.col("CNPJ").alias("cnpj"),

@@ -112,10 +112,11 @@ def quantiles_of_spans(sketches: DataFrame) -> DataFrame:
     """Median and 95th percentile of the entries in every span of quarters, from their sketches."""
     quarter = F.struct("ano", "trimestre")
     numbered = sketches.withColumn("quarter", quarter)
-    market = numbered.agg(F.array_sort(F.collect_set("quarter")).alias("quarters")).scalar()
+    market = numbered.agg(F.collect_set("quarter").alias("quarters")).scalar()
     spans = (
-        numbered.withColumn("first", F.explode(F.filter(market, lambda q: q <= F.col("quarter"))))
-        .withColumn("last", F.explode(F.filter(market, lambda q: q >= F.col("quarter"))))
+        numbered.withColumn("market", market)
+        .withColumn("first", F.explode(F.filter("market", lambda q: q <= F.col("quarter"))))
+        .withColumn("last", F.explode(F.filter("market", lambda q: q >= F.col("quarter"))))
         .groupBy("first", "last")
         .agg(F.sum("entries").alias("entries"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
     )

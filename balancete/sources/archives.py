@@ -28,7 +28,7 @@ import csv
 import io
 import sys
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -301,29 +301,34 @@ def parsed_lines(parts: DataFrame, prefix: str = EXPENSE_ACCOUNT_PREFIX) -> Data
     return chunks.mapInPandas(lambda batches: parse_member_chunks(batches, prefix), RAW_LINES_SCHEMA)
 
 
+def chunk_records(part) -> Iterator[tuple[int, list[str]]]:
+    """The non-empty records of a chunk with their numbers in the file."""
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its member
+    text = io.StringIO(bytes(part.chunk).decode(part.encoding), newline="")
+    records = csv.reader(text, delimiter=part.separator, quotechar='"', doublequote=True)
+    return ((number, record) for number, record in enumerate(records, int(part.first_record_no)) if record)
+
+
+def picked(record: list[str], positions: Iterable[int | None]) -> list[str | None]:
+    """The fields at some positions; missing and empty ones are null."""
+    return [(record[at] or None) if at is not None and at < len(record) else None for at in positions]
+
+
 def parse_member_chunks(batches: Iterator[pd.DataFrame], prefix: str = "") -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: the data records of each chunk in canonical columns.
 
     With a ``prefix``, only those of accounts that start with it.
     """
     columns = RAW_LINES_SCHEMA.fieldNames()
-    csv.field_size_limit(sys.maxsize)  # a field may be as long as its member
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            positions = _role_positions(list(row.columns))
-            account = positions["cd_conta_contabil"]
-            text = io.StringIO(bytes(row.chunk).decode(row.encoding), newline="")
-            records = csv.reader(text, delimiter=row.separator, quotechar='"', doublequote=True)
+        for part in batch.itertuples(index=False):
+            roles = _role_positions(list(part.columns))
+            positions, account = [roles[field] for field in _LINE_FIELDS], [roles["cd_conta_contabil"]]
             out = []
-            for offset, rec in enumerate(records):
-                if not rec or prefix and not (account is not None and account < len(rec) and rec[account].startswith(prefix)):
+            for number, record in chunk_records(part):
+                if prefix and not (picked(record, account)[0] or "").startswith(prefix):
                     continue
-                values = []
-                for field in _LINE_FIELDS:
-                    pos = positions[field]
-                    value = rec[pos] if pos is not None and pos < len(rec) else None
-                    values.append(value if value != "" else None)
-                out.append((row.archive_id, row.member, row.member_no, row.first_record_no + offset, *values))
+                out.append((part.archive_id, part.member, part.member_no, number, *picked(record, positions)))
                 if len(out) >= _BATCH_ROWS:
                     yield pd.DataFrame(out, columns=columns)
                     out = []
@@ -367,7 +372,7 @@ def expense_ledger_of(lines: DataFrame, *more: str) -> DataFrame:
 
 def _spread(parts: DataFrame) -> DataFrame:
     """Chunks dealt to all tasks, as one task may have read a large archive."""
-    return parts.filter("chunk is not null").repartition("archive_id", "member", "chunk_no")
+    return parts.repartition("archive_id", "member", "chunk_no")
 
 
 def archive_expense_ledger(archives: DataFrame, prefix: str = EXPENSE_ACCOUNT_PREFIX) -> DataFrame:
@@ -384,6 +389,11 @@ def _ledger_files(spark, folder: str) -> DataFrame:
     )
 
 
+def file_parts(spark, folder: str) -> DataFrame:
+    """Every CSV/TXT file under ``folder``, described and cut into chunks (:data:`PARTS_SCHEMA`)."""
+    return _spread(_ledger_files(spark, folder).mapInPandas(split_files, PARTS_SCHEMA))
+
+
 def file_inventory(spark, folder: str) -> DataFrame:
     """One row per file under ``folder`` with status, encoding, separator and header."""
     parts = _ledger_files(spark, folder).mapInPandas(lambda batches: split_files(batches, None), PARTS_SCHEMA)
@@ -396,8 +406,7 @@ def file_expense_ledger(spark, folder: str, prefix: str = EXPENSE_ACCOUNT_PREFIX
     Each file is read with the same dialect and header rules as archive
     members; ``arquivo_origem`` is the file's base name.
     """
-    parts = _ledger_files(spark, folder).mapInPandas(split_files, PARTS_SCHEMA)
-    ledger = expense_ledger_of(parsed_lines(_spread(parts), prefix))
+    ledger = expense_ledger_of(parsed_lines(file_parts(spark, folder), prefix))
     return ledger.select("reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_final", "arquivo_origem")
 
 

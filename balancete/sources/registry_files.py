@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from balancete.schemas import OPERATOR_REGISTRY
-from balancete.sources.archives import STATUS_READ, file_inventory
+from balancete.sources.archives import STATUS_IGNORED, STATUS_READ, chunk_records, file_inventory, file_parts, picked
+from balancete.worker_code import ship_by_value
 
 # Accepted header names of each registry column, first present wins.
 REGISTRY_ALIASES = {
@@ -66,3 +70,36 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     }
     values["snapshot_at"] = F.col("_metadata.file_modification_time")
     return rows.select(*[values[name].alias(name) for name in OPERATOR_REGISTRY.fieldNames()])
+
+
+# The columns of the registry that consolidation and enrichment need, under the names they have there.
+REGISTRY_TABLE = {"reg_ans": "registro_operadora", "CNPJ": "cnpj", "RazaoSocial": "razao_social", "Modalidade": "modalidade", "UF": "uf"}
+
+
+def _registry_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: the records of registry files, whose descriptions are checked as well."""
+    for batch in batches:
+        for part in batch.itertuples(index=False):
+            if part.status == STATUS_IGNORED:
+                continue
+            if part.status != STATUS_READ:
+                raise ValueError(f"{part.member} is not a readable registry file: {part.error}")
+            found = registry_positions(list(part.columns))
+            if part.chunk is not None:
+                positions = [found[column] for column in REGISTRY_TABLE.values()]
+                rows = [picked(record, positions) for _, record in chunk_records(part)]
+                yield pd.DataFrame(rows, columns=list(REGISTRY_TABLE), dtype=object)
+
+
+def read_registry_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All registry files under ``folder`` as one table of text, one row for each record.
+
+    Each file has its own separator, encoding and headers. Values stay as they
+    are, but an empty one is null. A file without a registration column fails the
+    job with the names of the columns that it has.
+    """
+    schema = StructType([StructField(name, StringType()) for name in REGISTRY_TABLE])
+    return file_parts(spark, folder).mapInPandas(_registry_rows, schema)
+
+
+ship_by_value(__name__)

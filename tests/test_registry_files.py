@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from balancete.schemas import OPERATOR_REGISTRY
-from balancete.sources.registry_files import read_registry
+from balancete.sources.registry_files import read_registry, read_registry_files
 
 
 def rows(df):
@@ -39,3 +39,22 @@ def test_a_missing_key_is_an_error(spark, tmp_path):
     (tmp_path / "registry.pdf").write_text("no table")
     with pytest.raises(ValueError, match="ignored"):
         read_registry(spark, str(tmp_path / "registry.pdf"))
+
+
+def test_a_folder_of_files_in_all_dialects(spark, tmp_path):
+    """Made-up files whose headers differ in names, order, case and quoting."""
+    files = {
+        "a.csv": "REGISTRO_OPERADORA;CNPJ;RAZAO_SOCIAL;MODALIDADE;UF\r\n001;N/A;\"SAÚDE; \"\"A\"\"\";;sp \r\n001;N/A;\"SAÚDE; \"\"A\"\"\";;sp \r\n".encode("latin-1"),
+        "b.txt": '"uf","Nome Social"," registro ans ",cnpj,modalidade\rRN,ŁÓDŹ,2,1,X\r'.encode("utf-8-sig"),
+        "c.csv": b"REG_ANS;REGISTRO_ANS;CNPJ\nwrong;3;7\n",
+        "d.csv": b"CD_OPERADORA;CNPJ\n",
+        "notes.pdf": b"no table",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    one = ("001", "N/A", 'SAÚDE; "A"', None, "sp ")
+    found = sorted(tuple(r) for r in read_registry_files(spark, str(tmp_path)).collect())
+    assert found == [one, one, ("2", "1", "ŁÓDŹ", "X", "RN"), ("3", "7", None, None, None)]
+    (tmp_path / "e.csv").write_bytes(b"OPERADORA;CNPJ\n1;2\n")
+    with pytest.raises(Exception, match="OPERADORA.*CNPJ"):
+        read_registry_files(spark, str(tmp_path)).collect()
