@@ -5,7 +5,7 @@ piece of text, in order. Phrases of the next length are then found by joining
 each occurrence with its neighbour, and counted. Only occurrences of frequent
 phrases are kept for the length after, as every part of a frequent phrase is
 itself frequent; an infrequent one ends its run. The shortened runs are written
-before they are extended.
+before they are extended; for the last length they are counted right away.
 
 That semi-join needs no shuffle: tasks look phrases up in a bit table of fixed
 size, filled from the hashes of the frequent ones. The few others that share a
@@ -151,6 +151,12 @@ def _in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Occurre
         yield occurrences()
 
 
+def _extended(batches: Iterator[pa.RecordBatch], occurrences: Callable, table: Broadcast, length: int) -> Iterator[Occurrences]:
+    """Occurrences of ``length`` words, from those one word shorter."""
+    for found in occurrences(batches):
+        yield from _in_runs([found.frequent_runs(table.value)], length)
+
+
 def _each(occurrences: Callable, result: Callable) -> Callable:
     return lambda batches: (result(found) for found in occurrences(batches))
 
@@ -181,8 +187,12 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_column: str
         counts = runs.mapInArrow(_each(occurrences, Occurrences.counts), "lang string, phrase string, n long")
         frequent = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | F.isnull("phrase"))
         frequent.write.parquet(f"{folder}/frequent/length={length}")
-        if length < longest:
-            table = _table_of(spark.read.parquet(f"{folder}/frequent/length={length}"))
+        if length == longest:
+            break
+        table = _table_of(spark.read.parquet(f"{folder}/frequent/length={length}"))
+        if length == longest - 1 > 1:
+            occurrences = partial(_extended, occurrences=occurrences, table=table, length=longest)
+        else:
             kept = runs.mapInArrow(_each(occurrences, lambda found: found.frequent_runs(table.value)), "lang string, words array<string>")
             kept.write.parquet(f"{folder}/runs/{length}")
             runs, occurrences = spark.read.parquet(f"{folder}/runs/{length}"), partial(_in_runs, length=length + 1)
