@@ -25,17 +25,31 @@ ship_by_value(__name__)
 
 # Every rule has a sentence with one of these, so other texts need no closer look.
 STEMS = "licen|permi|warrant|liab|redistribut|unencumbered|jurisdictions|eclipse"
-# A sentence ends after . ! ? : ; before white space, or at a line without letters or digits.
-SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n[\W_]*\n")
+# A sentence ends after . ! ? : ; before white space, but not after a company's Inc. and the like,
+# or at a line without letters or digits.
+SENTENCE_END = re.compile(r"(?<=[.!?:;])(?<!\b[Ii]nc\.)(?<!\b[Ll]td\.)(?<!\b[Cc]orp\.)(?<!\b[Cc]o\.)\s+|\n[\W_]*\n")
 SPDX_NAME = r"\(*[A-Za-z0-9][\w.+:-]*\)*"
 SPDX_LINE = re.compile(rf"SPDX-License-Identifier:[ \t]*({SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_NAME})*)", re.IGNORECASE)
 # Older names of the GNU licences, which leave open or mark with a + whether later versions count.
 SPDX_OLD_NAME = re.compile(r"(A?GPL|LGPL)-(\d\.\d)(\+?)")
 
 
+# What varies in the wording of the same licence sentence, in lower-case words, and what stands for it.
+VARIANTS = [
+    (re.compile(r"^neither the names? of .+ nor the names of (?:its|their|the|any) "), "neither the name of the copyright holder nor the names of its "),
+    (re.compile(r"permission notice including the next paragraph "), "permission notice "),
+    (re.compile(r"^this (?:project|software|work|package|library|code|repository|program) is (?=(?:licensed|released|distributed) under )"), ""),
+    (re.compile(r"(?:(?<= license)|(?<= 2 0)) see (?:the )?(?:licen[cs]e (?:md |txt )?)+file for (?:more |full )?(?:details|information)$"), ""),
+    (re.compile(r"\bapache license (?=2 0\b)"), "apache license version "),
+]
+
+
 def normalise(sentence: str) -> str:
-    """Lower-case words and numbers, whatever stands between them or before each line."""
-    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+    """Lower-case words and numbers, whatever stands between them or before each line; see :data:`VARIANTS`."""
+    words = " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+    for varying, usual in VARIANTS:
+        words = varying.sub(usual, words)
+    return words
 
 
 def spdx_statements(text: str) -> list[dict]:

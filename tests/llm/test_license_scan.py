@@ -56,3 +56,34 @@ def test_one_row_per_document(documents):
     found = scan_licenses(documents(rows).withColumnRenamed("lang", "found")).collect()
     assert sorted((r.row.doc_id, [f.license for f in r.found]) for r in found) == [(1, []), (2, []), (3, []), (3, ["CC-BY-4.0"]), (4, [])]
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_usual_variants_of_known_sentences():
+    """Notices as projects write them, not built from the table of sentences."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+   * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+    notices = {
+        bsd: ["BSD-3-Clause"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": ["MIT"],
+        "This project is licensed under the Apache License 2.0 - see the LICENSE file for details.": ["Apache-2.0"],
+        "See the LICENSE file for details.": [],
+        "Neither the name of the dog nor the names of its owners are known.": [],
+    }
+    rules = LicenseRules(SENTENCES, RULES)
+    assert {text: [found["license"] for found in rules.scan(text)] for text in notices} == notices
+    mit = " ".join(SENTENCES[part] for part in ("mit-grant", "mit-notice", "mit-warranty", "mit-liability"))
+    longer = mit.replace("this permission notice", "this permission notice (including the next paragraph)")
+    assert longer != mit and [found["license"] for found in rules.scan(longer)] == ["MIT"]
