@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.llm.tables import join_unique
 from balancete.plans.workspace import checkpoint_root
 from balancete.worker_code import ship_by_value
 
@@ -32,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The root is the smallest node of the component. Each round first links the
     larger neighbours of every node to its smallest one, then the smaller ones
     (large star, small star), until every node hangs on its root. A node with
-    very many neighbours only takes part in grouped minima and in joins, whose
-    hot keys adaptive execution splits.
+    very many neighbours only takes part in grouped minima, which are
+    aggregated before the shuffle, and in joins that broadcast the minima of
+    such nodes.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).filter("node != root")
@@ -41,10 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         ways = links.union(links.select("root", "node")).toDF("node", "other")
-        lowest = ways.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
-        large = ways.join(lowest, "node").filter("other > node").select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
-        lowest = large.groupBy("node").agg(F.min("other").alias("root"))
-        small = large.join(lowest, "node")
+        lowest = ways.groupBy("node").agg(F.least("node", F.min("other")).alias("low"), F.count("*").alias("ties"))
+        large = join_unique(ways.filter("other > node"), lowest, "node", "ties")
+        large = large.select(F.col("other").alias("node"), F.col("low").alias("other")).distinct().checkpoint()
+        lowest = large.groupBy("node").agg(F.min("other").alias("root"), F.count("*").alias("ties"))
+        small = join_unique(large, lowest, "node", "ties")
         links = (
             small.select("node", "root")
             .union(small.filter("other != root").select("other", "root"))

@@ -246,17 +246,18 @@ def similar_documents(
     )
     words = F.length("text") / 6
     blocks = near.groupBy("near").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(words) / BLOCK_WORDS)).cast("int").alias("blocks")
+        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(words) / BLOCK_WORDS)).cast("int").alias("blocks"),
+        F.count("*").alias("members"),
     )
     verified = (
-        _in_blocks(near.join(blocks, "near"), "near", "blocks")
+        _in_blocks(join_unique(near, blocks, "near", "members"), "near", "blocks")
         .repartition("task").sortWithinPartitions("task")
         .select("task", "second", "node", "copies", "signature", hashed("text"))
         .mapInArrow(_compare(fewest, threshold), pairs).checkpoint()
     )
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     tied = connected_components(verified.select("a", "b")).join(nodes.select("node", "first_id"), "node")
-    classes = tied.join(tied.groupBy("root").agg(F.min("first_id").alias("class_id")), "root")
+    classes = join_unique(tied, tied.groupBy("root").agg(F.min("first_id").alias("class_id"), F.count("*").alias("members")), "root", "members")
     found = (
         nodes.select("node", "first_id", "copies").join(links, "node", "left").join(classes.select("node", "class_id"), "node", "left")
         .select("node", "copies", F.coalesce("class_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
