@@ -5,6 +5,9 @@ its share of the tokens, in turn; the fraction of a token that a queue is owed
 carries over to its next windows. What a queue has given after ``k`` windows
 therefore depends on ``k`` alone, so any task can cut its documents at the
 window boundaries without waiting for the windows before.
+
+The shares are those of the whole corpus, or given targets. With targets a
+queue can run dry before the others, which then share the windows that follow.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,7 @@ from balancete.worker_code import ship_by_value
 ship_by_value(__name__)
 
 END = 1  # the id that closes each document
+MOST_STARTS = 1_000_000  # queue starts that are broadcast, about 50 MB
 LONGEST_REMEMBERED = 32  # characters; in text without spaces a word can be a whole paragraph
 
 
@@ -153,67 +159,116 @@ class Mixture:
     ``ends[j]`` are the tokens of queues ``0..j``. After ``k`` windows these
     queues together have given ``floor(k * window * ends[j] / total)`` tokens,
     so each window is full, and queue ``j`` is within one token of its share.
+    Every queue must be due at least one token in a full window.
+    ``origin`` tokens are packed before the mixture begins, if need be in the
+    middle of a window.
     """
 
-    def __init__(self, tokens: list[int], window: int):
-        self.window, self.total = window, sum(tokens)
+    def __init__(self, tokens: list[int], window: int, origin: int = 0):
+        self.window, self.total, self.origin = window, sum(tokens), origin
         self.ends = np.cumsum([0, *tokens], dtype=object)
 
     def given(self, queues: int, windows: np.ndarray) -> np.ndarray:
         """Tokens that the first ``queues`` queues have given after each number of windows."""
         end = self.ends[queues]
+        packed = np.clip(windows * self.window - self.origin, 0, self.total)
         if self.total * end < 2**62:
-            return np.minimum(windows * self.window, self.total) * int(end) // self.total
-        return np.array([min(int(k) * self.window, self.total) * end // self.total for k in windows], np.int64)
+            return packed * int(end) // self.total
+        return np.array([int(k) * end // self.total for k in packed], np.int64)
 
     def cut(self, queue: int, start: int, length: int) -> tuple[np.ndarray, ...]:
         """Pieces of the tokens ``start..start+length`` of a queue: start, length, window, offset there."""
         share = self.ends[queue + 1] - self.ends[queue]
-        first = max(0, start * self.total // (share * self.window) - 2)
-        last = (start + length) * self.total // (share * self.window) + 3
+        first = max(0, (self.origin + start * self.total // share) // self.window - 2)
+        last = (self.origin + (start + length + 1) * self.total // share) // self.window + 3
         windows = np.arange(first, last + 1, dtype=np.int64)
         others = self.given(queue, windows)
         edges = self.given(queue + 1, windows) - others
         begins = np.clip(edges[:-1], start, start + length)
         lengths = np.clip(edges[1:], start, start + length) - begins
         some = lengths > 0
-        offsets = (others[1:] - others[:-1]) + (begins - edges[:-1])
+        earlier = np.clip(self.origin - windows[:-1] * self.window, 0, self.window)
+        offsets = earlier + (others[1:] - others[:-1]) + (begins - edges[:-1])
         return begins[some] - start, lengths[some], windows[:-1][some], offsets[some]
 
 
-def _queue_starts(tokens: DataFrame, smallest_share: float) -> tuple[DataFrame, list[int], int]:
-    """For each source and task its queue, where its tokens start in the source, and the source's tokens;
-    the queues' tokens; and the number of the queue that sources share.
+class TargetMixture:
+    """Mixtures that follow one another, each until one of its queues runs dry.
+
+    ``weights`` are the queues' target proportions, at least two tokens of a
+    window each. A queue of weight 0 waits until all others are dry.
+    """
+
+    def __init__(self, tokens: list[int], weights: list[Fraction], window: int):
+        left, origin = list(tokens), 0
+        self.mixtures: list[Mixture] = []
+        self.starts = [[0] * len(tokens)]  # tokens that each queue gives before each mixture
+        while any(left):
+            live = [weight if rest else 0 for weight, rest in zip(weights, left)]
+            if not any(live):
+                live = left
+            turns = min(Fraction(rest) / weight for rest, weight in zip(left, live) if weight)
+            parts = [int(turns * weight) for weight in live]
+            left = [rest - part for rest, part in zip(left, parts)]
+            self.mixtures.append(Mixture(parts, window, origin))
+            self.starts.append([start + part for start, part in zip(self.starts[-1], parts)])
+            origin += sum(parts)
 
-    Sources below ``smallest_share`` of all tokens queue up together, so that
+    def cut(self, queue: int, start: int, length: int) -> tuple[np.ndarray, ...]:
+        """As :meth:`Mixture.cut`."""
+        found = []
+        for mixture, before, after in zip(self.mixtures, self.starts, self.starts[1:]):
+            low, high = max(start, before[queue]), min(start + length, after[queue])
+            if low < high:
+                begins, *rest = mixture.cut(queue, low - before[queue], high - low)
+                found.append((begins + (low - start), *rest))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+class Queues(NamedTuple):
+    """The sources with a queue of their own, then the tokens and weights of all queues.
+
+    All other sources share one more queue, the last. ``starts`` has a row for
+    each source and task: ``source``, ``task``, ``start`` (where the task's
+    tokens begin in the source) and ``source_tokens``.
+    """
+
+    sources: list[str]
+    tokens: list[int]
+    weights: list[Fraction]
+    starts: DataFrame
+    own_starts: int  # rows of ``starts`` for ``sources``, at most
+
+
+def _queues(tokens: DataFrame, smallest_share: float, targets: dict[str, float] | None) -> Queues:
+    """Sources below ``smallest_share`` of all tokens queue up together, so that
     no window holds slivers of them; there are at most ``1 / smallest_share``
-    queues with a source of their own, whatever the number of sources.
+    queues with a source of their own, whatever the number of sources. With
+    targets, the sources that have one get queues of their own instead.
     """
     parts = tokens.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    sources = parts.groupBy("queue").agg(F.sum("tokens").alias("tokens"))
+    sources = parts.groupBy("queue").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("parts"))
     total = sources.agg(F.sum("tokens")).first()[0] or 0
-    large = sources.filter((F.col("tokens") >= total * smallest_share) & F.col("queue").isNotNull()).orderBy("queue").collect()
-    left = total - sum(row.tokens for row in large)
-    sizes = [row.tokens for row in large]
-    pooled = len(large)
-    if left and large and left < total * smallest_share:  # too few for a queue: they join the last one
-        pooled -= 1
-        sizes[-1] += left
-    elif left:
+    own = F.col("tokens") >= total * smallest_share if targets is None else F.col("queue").isin([name for name, weight in targets.items() if weight])
+    large = sources.filter(own & F.col("queue").isNotNull()).orderBy(F.desc("tokens"), "queue").collect()
+    names, sizes = [row.queue for row in large], [row.tokens for row in large]
+    weights = sizes if targets is None else [targets[name] for name in names]
+    left = total - sum(sizes)
+    if targets is None and left and large and left < total * smallest_share:  # too few for a queue: the last source joins them
+        names.pop()
+        left += sizes.pop()
+    if left:
+        weights = [*weights[: len(names)], left if targets is None else 0]
         sizes.append(left)
-    number = F.lit(pooled)
-    for place, row in enumerate(large):
-        number = F.when(F.col("queue") == row.queue, place).otherwise(number)
     source = Window.partitionBy("queue")  # one row for each task at most
     earlier = source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select(
         F.col("queue").alias("source"),
         F.col("part").alias("task"),
-        number.alias("number"),
         F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"),
         F.sum("tokens").over(source).alias("source_tokens"),
     )
-    return starts, sizes, pooled
+    return Queues(names, sizes, [Fraction(weight) for weight in weights], starts, sum(row.parts for row in large))
 
 
 def _interleave(rows: DataFrame) -> DataFrame:
@@ -247,6 +302,7 @@ def pack(
     text_column: str = "text",
     queue_column: str = "source",
     smallest_share: float = 1 / 64,
+    targets: dict[str, float] | None = None,
 ) -> DataFrame:
     """The pieces of all documents: ``id``, ``start``, ``length``, ``ids`` (packed as
     unsigned little-endian 32-bit integers), ``doc_tokens``, ``sequence_id``, ``offset``.
@@ -255,12 +311,19 @@ def pack(
     id alone, and repeated rows are packed as often as they come. Sources below
     ``smallest_share`` and rows without a source share a queue, in which their
     documents alternate in proportion to the tokens of each source.
+
+    Windows hold the corpus's own proportions, or those of ``targets`` (weights
+    by source, each 0 or at least two tokens of a window). No token is dropped for a target: once a source
+    runs dry, the others fill the windows in the proportions left, and sources
+    without a target or with target 0 come last.
     """
+    if targets and any(weight and weight * window < 2 * sum(targets.values()) for weight in targets.values()):
+        raise ValueError("each target must be 0 or at least two tokens of a window")
     tokens = tokenize(docs, tokenizer_path, id_column, text_column, queue_column)
-    starts, sizes, shared = _queue_starts(tokens, smallest_share)
+    queues = _queues(tokens, max(smallest_share, 1 / window), targets)
     with open(tokenizer_path, encoding="utf-8") as file:
         stored = WordEncoder(file.read()).kind
-    mixture = Mixture(sizes, window)
+    mixture = TargetMixture(queues.tokens, queues.weights, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,13 +341,22 @@ def pack(
             if ids:
                 yield _pieces(batch, rows, pieces, ids)
 
-    joined = tokens.join(
-        starts, F.col("queue").eqNullSafe(F.col("source")) & (F.col("part") == F.col("task"))
-    ).select("id", "ids", "doc_tokens", "number", (F.col("start") + F.col("before")).alias("begin"), "queue", "source_tokens")
+    def started(rows: DataFrame, starts: DataFrame) -> DataFrame:
+        same = F.col("queue").eqNullSafe(F.col("source")) & (F.col("part") == F.col("task"))
+        return rows.join(starts, same).withColumn("begin", F.col("start") + F.col("before"))
+
     columns = ["id", "ids", "doc_tokens", "number", "begin"]
-    placed = joined.filter(F.col("number") != shared).select(columns)
-    if shared < len(sizes):
-        placed = placed.union(_interleave(joined.filter(F.col("number") == shared)).select(columns))
+    number = F.lit(len(queues.sources))
+    for place, source in enumerate(queues.sources):
+        number = F.when(F.col("queue") == source, place).otherwise(number)
+    tokens = tokens.withColumn("number", number)
+    own = queues.starts.filter(F.col("source").isin(queues.sources))
+    if queues.own_starts <= MOST_STARTS:
+        own = F.broadcast(own)
+    placed = started(tokens.filter(F.col("queue").isin(queues.sources)), own).select(columns)
+    if len(queues.sources) < len(queues.tokens):
+        rest = tokens.filter(F.col("number") == len(queues.sources))
+        placed = placed.union(_interleave(started(rest, queues.starts)).select(columns))
     kind = dict(docs.dtypes)[id_column]
     return placed.mapInArrow(
         cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

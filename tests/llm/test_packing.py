@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from balancete.llm.packing import Mixture, WordEncoder, pack
+from balancete.llm.packing import Mixture, TargetMixture, WordEncoder, pack
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(PATH)
@@ -52,6 +55,50 @@ def test_each_window_holds_the_mixture():
         assert abs(taken - share * 128).max() < 2.5
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 3000), st.sampled_from([1, 2, 3, 5, 0.7])), min_size=1, max_size=5),
+    st.integers(0, 2000),
+    st.integers(1, 700),
+    st.sampled_from([64, 100]),
+)
+def test_targets_hold_until_a_queue_is_dry(queues, untargeted, length, window):
+    """Every token gets one place, and full windows hold the targets of the queues that are left."""
+    tokens, weights = [size for size, _ in queues] + [untargeted], [Fraction(weight) for _, weight in queues] + [Fraction(0)]
+    mixture = TargetMixture(tokens, weights, window)
+    taken = np.full(-(-sum(tokens) // window) * window, -1)
+    for queue, size in enumerate(tokens):
+        for start in range(0, size, length):
+            begins, lengths, windows, offsets = mixture.cut(queue, start, min(length, size - start))
+            assert begins.tolist() == np.cumsum([0, *lengths[:-1]]).tolist()
+            assert lengths.sum() == min(length, size - start)
+            for number, offset, count in zip(windows, offsets, lengths):
+                here = slice(number * window + offset, number * window + offset + count)
+                assert (taken[here] == -1).all()
+                taken[here] = queue
+    assert (taken[: sum(tokens)] >= 0).all()
+    left = np.array(tokens)
+    for number in range(sum(tokens) // window):
+        given = np.bincount(taken[number * window : (number + 1) * window], minlength=len(tokens))
+        live = np.where(left > 0, [float(weight) for weight in weights], 0)
+        left = left - given
+        if live.any() and (left[live > 0] > 2).all():
+            assert abs(given - live / live.sum() * window).max() < 3
+
+
+def test_pack_with_targets(documents):
+    rows = [(i, "some words of text " * 5, "abcd"[i % 4]) for i in range(2000)] + [(2000, "x", None)]
+    found = pack(documents(rows), PATH, window=256, targets={"a": 3, "b": 1, "d": 0, "absent": 5}).collect()
+    check(rows, found, 256)
+    share = Counter()
+    for r in found:
+        if r.sequence_id < 40:
+            share[rows[r.id][2]] += r.length
+    assert share.keys() == {"a", "b"} and abs(share["a"] - 3 * share["b"]) < 20
+    with pytest.raises(ValueError):
+        pack(documents(rows), PATH, targets={"a": -1})
+
+
 def check(rows, found, window):
     by_doc, by_window = {}, {}
     for r in found:
