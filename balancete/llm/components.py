@@ -27,32 +27,33 @@ def smallest_tied(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _both(rows: DataFrame, first: tuple[str, str], second: tuple[str, str], names: list[str]) -> DataFrame:
+    """Two pairs of columns of each row, as rows of their own; unlike a union it keeps the number of tasks."""
+    pairs = F.array(*[F.struct(*[F.col(column).alias(name) for column, name in zip(pair, names)]) for pair in (first, second)])
+    return rows.select(F.inline(pairs))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of the undirected edges ``a``, ``b``.
 
     The root is the smallest node of the component. Each round first links the
     larger neighbours of every node to its smallest one, then the smaller ones
-    (large star, small star), until every node hangs on its root. A node with
-    very many neighbours only takes part in grouped minima, which are
-    aggregated before the shuffle, and in joins that broadcast the minima of
-    such nodes.
+    (large star, small star), until every node hangs on its root. Minima are
+    aggregated before the shuffle, and those of nodes with very many larger
+    neighbours are broadcast. Edges that tie the members of a group to its
+    smallest node give no node many smaller neighbours.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).filter("node != root")
     links = links.distinct().checkpoint()
     state = None
     while True:
-        ways = links.union(links.select("root", "node")).toDF("node", "other")
+        ways = _both(links, ("node", "root"), ("root", "node"), ["node", "other"])
         lowest = ways.groupBy("node").agg(F.least("node", F.min("other")).alias("low"), F.count("*").alias("ties"))
         large = join_unique(ways.filter("other > node"), lowest, "node", "ties")
-        large = large.select(F.col("other").alias("node"), F.col("low").alias("other")).distinct().checkpoint()
-        lowest = large.groupBy("node").agg(F.min("other").alias("root"), F.count("*").alias("ties"))
-        small = join_unique(large, lowest, "node", "ties")
-        links = (
-            small.select("node", "root")
-            .union(small.filter("other != root").select("other", "root"))
-            .distinct().checkpoint()
-        )
+        large = large.select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
+        small = large.join(large.groupBy("node").agg(F.min("other").alias("root")), "node")
+        links = _both(small, ("node", "root"), ("other", "root"), ["node", "root"]).filter("node != root").distinct().checkpoint()
         new = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first()
         if new == state:
             roots = links.select("root").distinct()

@@ -129,7 +129,10 @@ def _verified(words: pa.ListArray, left: np.ndarray, right: np.ndarray, threshol
 
 
 def _compare(fewest: dict[int, int], threshold: float | None) -> Callable:
-    """Compares the members of each block (or pair of blocks); with a threshold, exactly."""
+    """Compares the members of each block (or pair of blocks); with a threshold, exactly.
+
+    Members come in order, so each is tied to the smallest node that links lead to.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_runs(batches, ["task"]):
@@ -235,7 +238,7 @@ def similar_documents(
     candidates = banded.join(shared, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n")
     tasks = _in_blocks(candidates, "band", "blocks").join(nodes.select("node", "copies", "signature"), "node")
     pairs = "a binary, b binary, links long"
-    likely = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(fewest, None), pairs)
+    likely = tasks.repartition("task").sortWithinPartitions("task", "node").mapInArrow(_compare(fewest, None), pairs)
 
     near = connected_components(likely.select("a", "b")).withColumnRenamed("root", "near").join(nodes, "node")
     # The text of each node is that of its first document.
@@ -251,7 +254,7 @@ def similar_documents(
     )
     verified = (
         _in_blocks(join_unique(near, blocks, "near", "members"), "near", "blocks")
-        .repartition("task").sortWithinPartitions("task")
+        .repartition("task").sortWithinPartitions("task", "node")
         .select("task", "second", "node", "copies", "signature", hashed("text"))
         .mapInArrow(_compare(fewest, threshold), pairs).checkpoint()
     )

@@ -124,7 +124,10 @@ def _linked(prints: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int)
 
 
 def _compare(limit: int):
-    """Compares the first side of each task with the second and, if so marked, with itself."""
+    """Compares the first side of each task with the second and, if so marked, with itself.
+
+    Members come in order, so each is tied to the smallest fingerprint that links lead to.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_runs(batches, ["task"]):
@@ -184,7 +187,7 @@ def simhash_components(
     )
     nodes = prints.groupBy("print").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     members = nodes.select("print").mapInArrow(_cells(limit), "cell long, print long, visits boolean")
-    ties = _tasks(members).repartition("task").sortWithinPartitions("task").mapInArrow(_compare(limit), "a long, b long")
+    ties = _tasks(members).repartition("task").sortWithinPartitions("task", "print").mapInArrow(_compare(limit), "a long, b long")
     tied = connected_components(ties).withColumnRenamed("node", "print").join(nodes, "print")
     smallest = tied.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = nodes.join(tied.select("print", "root"), "print", "left").join(smallest, "root", "left")
