@@ -79,7 +79,7 @@ class SettledTotalsJob:
             .select(*LINE_KEY, "bucket", F.explode(sides).alias("side")).filter("side.version is not null")
             .select(*LINE_KEY, "side.version.*", "side.sign", "bucket", F.lit(batch_id).cast("long").alias("batch_id"))
         )
-        self._write(changes.repartition("bucket"), "changes", "batch_id", "bucket")
+        self._write(changes.hint("rebalance", "bucket"), "changes", "batch_id", "bucket")
         entries = self._changes().filter((F.col("batch_id") == batch_id) & F.col("expense") & (F.col("amount") > 0))
         period = [lineage_year(F.col("member")).alias("Ano"), lineage_quarter(F.col("member")).alias("Trimestre")]
         totals = entries.groupBy("reg_ans", *period).agg(
