@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from balancete.worker_code import ship_by_value
 
@@ -50,35 +50,37 @@ def _resolve(base: str | None, href: str | None) -> str | None:
         return None
 
 
-def _host(url: str | None) -> str | None:
+def url_host(url: Column) -> Column:
     """The host between the slashes, without user and port, whatever characters it holds."""
-    if url is None or "://" not in url:
-        return None
-    place = re.split(r"[/?#\\]", url.split("://", 1)[1], maxsplit=1)[0].rpartition("@")[2]
-    return re.sub(r":[0-9]*$", "", place).lower() or None
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def anchor_hrefs(html: pd.Series) -> pd.Series:
-    return html.map(_hrefs)
+    place = F.regexp_extract(url, r"(?s)\A.*?://(?:[^/?#\\]*@)?([^/?#\\]*)", 1)
+    return F.nullif(F.lower(F.regexp_replace(place, r":[0-9]*(?=\n?\z)", "")), F.lit(""))
 
 
-@F.pandas_udf(StringType())
-def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """RFC 3986 resolution of each href against its page URL; null if it can't be resolved."""
-    return pd.Series([_resolve(b, h) for b, h in zip(base, href)], dtype=object)
+ANCHORS = pa.schema(
+    [("page_id", pa.int64()), ("page_url", pa.string()), ("depth", pa.int32()), ("position", pa.int32()), ("href", pa.string()), ("url", pa.string())]
+)
+PAGES_AT_ONCE = 100
 
 
-@F.pandas_udf(StringType())
-def url_host(url: pd.Series) -> pd.Series:
-    return pd.Series([_host(u) for u in url], dtype=object)
+def _anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: the anchors of a few pages at a time, so that memory doesn't grow with the batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            rows = [
+                (page["page_id"], page["page_url"], page["depth"], position, href, _resolve(page["page_url"], href))
+                for page in batch.slice(start, PAGES_AT_ONCE).to_pylist()
+                for position, href in enumerate(_hrefs(page["html"]), 1)
+            ]
+            columns = zip(*rows) if rows else [[]] * len(ANCHORS)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, ANCHORS.types)], schema=ANCHORS)
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:
-    """Every anchor with an href on each page, numbered from 1 in document order."""
-    return pages.select(
-        "page_id", F.col("url").alias("page_url"), "depth", F.posexplode(anchor_hrefs("html")).alias("_pos", "href")
-    ).select("page_id", "page_url", "depth", (F.col("_pos") + 1).cast("int").alias("position"), "href")
+    """Every anchor with an href on each page, numbered from 1 in document order.
+
+    ``url`` is the href resolved against the page's URL (RFC 3986); null if it can't be.
+    """
+    return pages.select("page_id", F.col("url").alias("page_url"), "depth", "html").mapInArrow(_anchors_of, from_arrow_schema(ANCHORS))
 
 
 def link_kind(href: Column) -> Column:
@@ -99,7 +101,7 @@ def _resolved_links(pages: DataFrame, max_depth: int | None) -> DataFrame:
         "page_id",
         "position",
         "href",
-        resolve_url(F.col("page_url"), href).alias("url"),
+        "url",
         F.regexp_replace(href, r"^/+|/+$", "").alias("name"),
         "kind",
         "page_url",

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from balancete import jobs
+from balancete.operators.manifest import latest_files
 from balancete.sources.listings import listing_links, unresolved_links, url_host
 from tests.conftest import table_folders
 
@@ -143,3 +144,13 @@ def test_awkward_pages(spark):
     assert found == {at: (href, base + name) for at, (href, name) in names.items()}
     assert [r.href for r in unresolved_links(pages).collect()] == ["http://[bad/1T2024.zip"]
     assert pages.select(url_host("url")).first()[0] == "dados_abertos.example"
+
+
+def test_hosts_and_links_take_one_python_step(spark):
+    urls = {"https://me:x@Files.Example:8080/a@b/": "files.example", "ftp://h?x://y": "h", "no-host/": None, "http://": None, "http://:80/": None}
+    pages = spark.createDataFrame(
+        [(at, url, 0, None, '<a href="2024/">x</a>') for at, url in enumerate(urls)],
+        "page_id long, url string, depth int, fetched_at timestamp, html string",
+    )
+    assert {r[0]: r[1] for r in pages.select("url", url_host("url")).collect()} == urls
+    assert "EvalPython" not in latest_files(listing_links(pages))._jdf.queryExecution().executedPlan().toString()
