@@ -14,14 +14,18 @@ from balancete.functions.cnpj import cnpj_digits, cnpj_digits_valid
 from balancete.functions.periods import lineage_quarter, lineage_year, quarter_start_date
 from balancete.operators.ledger import EXPENSE_ACCOUNT_PREFIX, expense_lines
 from balancete.operators.ordering import LINE_ORDER
-from balancete.plans.sizing import bounded_broadcast
+from balancete.plans.sizing import bounded_broadcast, dealt
 from balancete.schemas import MONEY_TOTAL
 
 
 def duplicate_lines(ledger: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column (nulls equal) with 2 or more rows."""
+    """Groups of lines equal in every column (nulls equal) with 2 or more rows.
+
+    Few lines have copies, so they are dealt to tasks before they are grouped: a
+    table of all different lines of a large file part would fill the memory.
+    """
     return (
-        ledger.groupBy(*ledger.columns)
+        dealt(ledger, "archive", "member", "line_no").groupBy(*ledger.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
         .select("archive", "member", "line_no", "loaded_at", "copies")

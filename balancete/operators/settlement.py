@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.plans.expense_flow import EXPENSE_FLOW_SQL
+from balancete.plans.sizing import dealt
 from balancete.schemas import MONEY_TOTAL
 
 LINE_KEY = ("archive", "member", "line_no")
@@ -19,11 +20,13 @@ LINE_KEY = ("archive", "member", "line_no")
 def settle_ledger(lines: DataFrame) -> DataFrame:
     """Each (archive, member, line number) once, with all columns of its latest landing.
 
-    A version without a landing time counts as the earliest.
+    A version without a landing time counts as the earliest. Few lines land again,
+    so they are dealt to tasks before they are grouped: grouping a large part of a
+    file first would hold nearly all of it in memory and make it no smaller.
     """
     others = [name for name in lines.columns if name not in LINE_KEY]
     latest = F.max_by(F.struct(*others), F.struct("loaded_at")).alias("latest")
-    settled = lines.groupBy(*LINE_KEY).agg(latest).select(*LINE_KEY, "latest.*")
+    settled = dealt(lines, *LINE_KEY).groupBy(*LINE_KEY).agg(latest).select(*LINE_KEY, "latest.*")
     return settled.select(*lines.columns)
 
 

@@ -1,4 +1,4 @@
-"""Broadcast decisions backed by a proven row bound.
+"""How rows are spread: broadcasts backed by a proven row bound, and rows dealt by key.
 
 A join side is broadcast only when an upper bound on its rows is known and
 small, for example a table derived from the operator registry, which has at
@@ -23,3 +23,12 @@ def bounded_broadcast(
     if upper_bound_rows is not None and upper_bound_rows <= limit:
         return F.broadcast(side)
     return side
+
+
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into as many parts as the session has for shuffles.
+
+    The number is given, as adaptive execution would merge parts by their compressed
+    size, and a task that groups wide rows would then need many times that memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from balancete import jobs
+from balancete.operators.audit import duplicate_lines
 from balancete.operators.settlement import settle_ledger
 from balancete.plans.publish import run_expense_pipeline
 from balancete.schemas import LEDGER_LINES, OPERATOR_REGISTRY
@@ -79,3 +80,11 @@ def test_lines_without_a_landing_time_are_settled(spark):
     lines = [line(1, "41", "10,00", landed=None), line(2, "41", "5,00", landed=None), line(2, "41", "7,00")]
     settled = settle_ledger(spark.createDataFrame(lines, LEDGER_LINES)).collect()
     assert {r.line_no: (r.vl_saldo_final, r.loaded_at) for r in settled} == {1: ("10,00", None), 2: ("7,00", DAY)}
+
+
+@pytest.mark.parametrize("grouped", [duplicate_lines, settle_ledger])
+def test_lines_are_dealt_to_tasks_before_they_are_grouped(spark, grouped):
+    lines = spark.createDataFrame([line(1, "411", "1,00"), line(1, "411", "1,00"), line(2, "411", "1,00")], LEDGER_LINES)
+    plan = grouped(lines)._jdf.queryExecution().executedPlan().toString()  # the last step first
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+    assert grouped(lines).count() == (1 if grouped is duplicate_lines else 2)
