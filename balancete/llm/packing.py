@@ -34,6 +34,7 @@ ship_by_value(__name__)
 
 END = 1  # the id that closes each document
 MOST_STARTS = 1_000_000  # queue starts that are broadcast, about 50 MB
+ROWS_AT_ONCE = 500  # texts that are held as Python strings together with their ids
 LONGEST_REMEMBERED = 32  # characters; in text without spaces a word can be a whole paragraph
 
 
@@ -99,7 +100,7 @@ class WordEncoder:
             return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.words) > self.remembered_words:
             self.words.clear()
-        if len(self.parts) > 2 * self.remembered_words:
+        if len(self.parts) > self.remembered_words // 2:
             self.parts.clear()
         words = text.replace("\n", " ").split(" ")
         long = {}
@@ -126,7 +127,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", te
         encoder = shared.value
         end, width = encoder._pack([END]), encoder.kind.itemsize
         part, given = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE)):
             ids, before = [], []
             for text, queue in zip(batch.column("text").to_pylist(), batch.column("queue").to_pylist()):
                 ids.append((encoder.encode(text) if text else b"") + end)

@@ -46,6 +46,13 @@ def test_long_words_are_not_remembered():
     assert max(map(len, [*ENCODER.words, *ENCODER.parts])) <= 32
 
 
+def test_remembered_parts_are_few():
+    encoder = WordEncoder(ENCODER.definition, remembered_words=50)
+    for number in range(0, 90, 3):
+        encoder.encode(" ".join(f"made{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(number, number + 3)))
+        assert len(encoder.parts) <= 25 + 3
+
+
 def test_each_window_holds_the_mixture():
     mixture = Mixture([70_001, 20_002, 9_999], 128)
     pieces = [np.stack(mixture.cut(q, 0, size)) for q, size in enumerate((70_001, 20_002, 9_999))]
