@@ -95,3 +95,23 @@ def test_archive_stream_extracts_each_archive_once(spark, source):
     for q in rerun.start(archive_stream(spark, landing, "archives_*.parquet", files_per_trigger=1)):
         q.awaitTermination()
     assert _multiset(rerun.ledger()) == _multiset(archive_expense_ledger(archives))
+
+
+def test_archives_start_no_more_tasks_than_there_are(spark, source, tmp_path):
+    archives = TableFolder(spark, source).ledger_archives()
+    job, number = ArchiveStreamJob(spark, str(tmp_path)), archives.count()
+    assert number < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert job.new_archives(archives.union(archives), 0).rdd.getNumPartitions() <= number
+    assert job.new_archives(archives, 0).count() == number  # a batch that is replayed
+    assert job.new_archives(archives, 1).count() == 0
+
+
+def test_archive_report_lists_corrupt_archives_once(spark, source, tmp_path):
+    archives = TableFolder(spark, source).ledger_archives()
+    # an archive made up for this test, which is no ZIP file
+    corrupt = archives.limit(1).withColumns({"archive_id": F.lit(-1).cast("long"), "content": F.lit(b"no archive")})
+    job = ArchiveStreamJob(spark, str(tmp_path))
+    for batch_id in (0, 1):
+        job.process_batch(archives.union(corrupt), batch_id)
+    assert [row.status for row in job.report().filter("archive_id = -1").collect()] == ["corrupt"]
+    assert _multiset(job.ledger()) == _multiset(archive_expense_ledger(archives))
