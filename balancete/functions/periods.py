@@ -15,8 +15,13 @@ ARCHIVE_QUARTER_YEAR_PATTERN = r"(\d)t(\d{2,4})"
 ARCHIVE_YEAR_QUARTER_PATTERN = r"(\d{4})_(\d)_trim"
 
 
-def _int_or_zero(text: Column) -> Column:
-    return F.coalesce(text.try_cast("int"), F.lit(0))
+def _int_or_zero(digits: Column) -> Column:
+    """A few digits as a number; none and null give 0.
+
+    A leading zero makes every text readable, as each failed cast costs more than
+    the rest of a ledger line.
+    """
+    return F.coalesce(F.concat(F.lit("0"), digits).cast("int"), F.lit(0))
 
 
 def lineage_quarter(member: Column) -> Column:

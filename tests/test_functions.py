@@ -201,3 +201,10 @@ def test_digits_helper(spark):
         cnpj_digits(F.col("v")).alias("d")
     ).select("d", cnpj_digits_valid(F.col("d"))).first()
     assert tuple(got) == ("11222333000181", True)
+
+
+def test_periods_of_names_without_digits_need_no_failing_cast(spark):
+    names = spark.createDataFrame([("1T2023.csv",), ("2t_24.txt",), ("",), (None,)], "member string")
+    found = names.select(lineage_quarter(F.col("member")), lineage_year(F.col("member")))
+    assert [tuple(row) for row in found.collect()] == [(1, 2023), (0, 0), (0, 0), (0, 0)]
+    assert "try_cast" not in found._jdf.queryExecution().analyzed().toString().lower()
