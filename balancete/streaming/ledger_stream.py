@@ -32,6 +32,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from balancete.operators import consolidate as consolidation
 from balancete.operators import enrich as enrichment
 from balancete.operators import validate
+from balancete.operators.ledger import expense_lines
 from balancete.operators.ordering import LINE_ORDER
 from balancete.plans.expense_flow import ENRICHED_COLUMNS, EXPENSE_FLOW_SQL, ExpenseFlow
 from balancete.schemas import LEDGER_LINES, MONEY_TOTAL
@@ -179,27 +180,21 @@ class LedgerStreamJob:
         return names.filter(F.col("batch_id") < batch_id).select("CNPJ", "canonical_name")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        identified = consolidation.identified_expense_lines(
-            batch, self.registry, self.registry_rows
-        ).persist()
-        try:
-            known = self.known_names(batch_id)
-            first_seen = consolidation.canonical_names(identified).join(
-                known.select("CNPJ"), "CNPJ", "left_anti"
-            )
-            _write_batch(first_seen, self.names_path, batch_id)
-            names = self._state(self.names_path).filter(
-                F.col("batch_id") <= batch_id
-            )
-            named = consolidation.apply_canonical_names(
-                identified, names.select("CNPJ", "canonical_name"), self.registry_rows
-            )
-            consolidated = consolidation.finish_consolidation(named).select(
-                *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
-            )
-            _write_batch(validate.with_rejection_reason(consolidated), self.validated_path, batch_id)
-        finally:
-            identified.unpersist()
+        known = self.known_names(batch_id)
+        first_seen = consolidation.names_from_first_lines(
+            expense_lines(batch), self.registry, self.registry_rows
+        ).join(known.select("CNPJ"), "CNPJ", "left_anti")
+        _write_batch(first_seen, self.names_path, batch_id)
+        names = self._state(self.names_path).filter(F.col("batch_id") <= batch_id)
+        named = consolidation.apply_canonical_names(
+            consolidation.identified_expense_lines(batch, self.registry, self.registry_rows),
+            names.select("CNPJ", "canonical_name"),
+            self.registry_rows,
+        )
+        consolidated = consolidation.finish_consolidation(named).select(
+            *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
+        )
+        _write_batch(validate.with_rejection_reason(consolidated), self.validated_path, batch_id)
         validated = self._batch(self.validated_path, batch_id)
         enriched = enrichment.enrich(
             validate.valid_entries(validated), self.registry, self.registry_rows

@@ -115,3 +115,11 @@ def test_archive_report_lists_corrupt_archives_once(spark, source, tmp_path):
         job.process_batch(archives.union(corrupt), batch_id)
     assert [row.status for row in job.report().filter("archive_id = -1").collect()] == ["corrupt"]
     assert _multiset(job.ledger()) == _multiset(archive_expense_ledger(archives))
+
+
+def test_ledger_batches_are_not_held_in_memory(spark, source, tmp_path, monkeypatch):
+    tables = TableFolder(spark, source)
+    job = LedgerStreamJob(spark, tables.operator_registry(), str(tmp_path))
+    monkeypatch.setattr(type(tables.ledger_lines()), "persist", lambda *_: pytest.fail("a batch is held"))
+    job.process_batch(tables.ledger_lines(), 0)
+    assert _multiset(job.enriched()) == _multiset(ExpenseFlow(tables.ledger_lines(), tables.operator_registry()).enriched)
