@@ -25,10 +25,16 @@ def bounded_broadcast(
     return side
 
 
+# Rows that a task of :func:`dealt` groups; ledger lines of that number take about 200 MB.
+DEALT_ROWS = 500_000
+
+
 def dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` shuffled by ``keys`` into as many parts as the session has for shuffles.
+    """``rows`` shuffled by ``keys`` into parts of about :data:`DEALT_ROWS`, and no fewer than the session's.
 
     The number is given, as adaptive execution would merge parts by their compressed
-    size, and a task that groups wide rows would then need many times that memory.
+    size, and a task that groups wide rows would then need many times that memory. It
+    follows the number of rows, so that a task's memory doesn't grow with the table.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, -(-rows.count() // DEALT_ROWS)), *keys)

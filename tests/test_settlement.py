@@ -13,6 +13,7 @@ from balancete.operators.audit import duplicate_lines
 from balancete.operators.settlement import settle_ledger
 from balancete.plans.publish import run_expense_pipeline
 from balancete.schemas import LEDGER_LINES, OPERATOR_REGISTRY
+from balancete.plans import sizing
 from balancete.streaming.ledger_stream import LedgerStreamJob
 
 DAY = datetime(2025, 6, 1)
@@ -88,3 +89,10 @@ def test_lines_are_dealt_to_tasks_before_they_are_grouped(spark, grouped):
     plan = grouped(lines)._jdf.queryExecution().executedPlan().toString()  # the last step first
     assert plan.rindex("Aggregate") < plan.index("Exchange")
     assert grouped(lines).count() == (1 if grouped is duplicate_lines else 2)
+
+
+def test_dealt_parts_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "DEALT_ROWS", 10)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for rows in (1, 20 * least):
+        assert sizing.dealt(spark.range(rows), "id").rdd.getNumPartitions() == max(least, rows // 10)
