@@ -1,26 +1,21 @@
-"""Phrases whose words occur together more often than apart, mined one length after another.
-
-The occurrences of a text are kept as runs: words at adjacent positions of one
-piece of text, in order. Phrases of the next length are then found by joining
-each occurrence with its neighbour, and counted. Only occurrences of frequent
-phrases are kept for the length after, as every part of a frequent phrase is
-itself frequent; an infrequent one ends its run. The shortened runs are written
-before they are extended; for the last length they are counted right away.
-
-That semi-join needs no shuffle: tasks look phrases up in a bit table of fixed
-size, filled from the hashes of the frequent ones. The few others that share a
-bit are dropped when the counts of the next length are exact again.
+"""Phrases whose words occur together more often than apart, mined in two passes over the texts.
+
+Most phrases of several words are rare, so the first pass counts only their 64-bit
+hashes, of all lengths at once. Tasks sort the hashes of their texts and pass them on in
+packed blocks, one for each range of hashes; the ranges are then counted apart from
+each other. Hashes that occur often enough set a bit in a table of fixed size.
+
+The second pass counts single words, and those longer phrases that have a bit. The
+few rare ones that share a bit with another are dropped by their exact counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,9 +28,10 @@ ship_by_value(__name__)
 
 UNKNOWN = "und"
 TABLE_BITS = 27  # the table of frequent phrases has 2^27 bits, 16 MB
-TURN = 11  # bits by which a phrase's hash is turned before the next word's is added
-WORDS = 1_000_000  # words in runs whose phrases are counted together
-TEXT_BYTES = 8_000_000  # texts whose words are counted together
+RANGE_BITS = 10  # hashes are counted in 2^10 ranges
+HASHED_BYTES = 256  # longer words are hashed by their first bytes and their length
+WORDS = 1_000_000  # words whose phrases are added up before their counts are passed on
+TEXT_BYTES = 4_000_000  # texts whose words are counted together
 RANKED_PARTS = 64
 BLANK, PIECE = 1, 2
 
@@ -66,113 +62,134 @@ def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1)), codes
 
 
-class Occurrences:
-    """The phrases of ``length`` words in runs of adjacent words.
-
-    ``langs`` numbers the language in ``names`` of each word. ``at`` is where each
-    occurrence starts, in order, and ``codes`` which of the different phrases it
-    is; those start first at ``first``. Phrases of several languages are different.
-    """
-
-    def __init__(self, words: pa.Array, runs: np.ndarray, langs: np.ndarray, names: list[str], length: int):
-        self.words, self.runs, self.langs, self.names, self.length = words, runs, langs, names, length
-        self.word_first, self.word_codes = numbered(words)
-        first, codes = numbered(self.word_codes * len(names) + langs)
-        at = np.arange(len(words))
-        for _ in range(length - 1):
-            # Joins each occurrence with the one at the next position of its run.
-            left = np.flatnonzero((at[1:] == at[:-1] + 1) & (runs[at[1:]] == runs[at[:-1]]))
-            first, codes = numbered(codes[left] * len(first) + codes[left + 1])
-            at = at[left]
-        self.at, self.codes, self.first = at, codes, at[first]
-
-    def counts(self) -> pa.RecordBatch:
-        """How often each phrase occurs; for single words also, with a null phrase, how many a language has."""
-        parts = [self.words.take(pa.array(self.first + place)) for place in range(self.length)]
-        phrases, langs = pc.binary_join_element_wise(*parts, " "), self.langs[self.first]
-        n = np.bincount(self.codes, minlength=len(langs))
-        if self.length == 1:
-            n = np.append(n, np.bincount(self.langs, minlength=len(self.names)))
-            langs = np.append(langs, np.arange(len(self.names)))
-            phrases = pa.concat_arrays([phrases, pa.nulls(len(self.names), pa.string())])
-        return pa.RecordBatch.from_pydict({"lang": pa.array(self.names, pa.string()).take(pa.array(langs)), "phrase": phrases, "n": n})
-
-    def are_frequent(self, table: np.ndarray) -> np.ndarray:
-        """Which of the different phrases have their bit set in the table of :func:`_table_of`."""
-        words = self.words.take(pa.array(self.word_first)).to_pylist()
-        hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in words], np.uint64)
-        keys = np.array([xxhash.xxh64_intdigest(name.encode(), 42) for name in self.names], np.uint64)[self.langs[self.first]]
-        for place in range(self.length):
-            keys = (keys << np.uint64(TURN) | keys >> np.uint64(64 - TURN)) ^ hashes[self.word_codes[self.first + place]]
-        keys >>= np.uint64(64 - TABLE_BITS)
-        return (table.view(np.uint64)[keys >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    def frequent_runs(self, table: np.ndarray) -> pa.RecordBatch:
-        """The runs that are left of occurrences of frequent phrases, if they can be extended."""
-        at = self.at[self.are_frequent(table)[self.codes]]
-        goes_on = (at[1:] == at[:-1] + 1) & (self.runs[at[1:]] == self.runs[at[:-1]])
-        first = np.flatnonzero(np.append(True, ~goes_on)[: len(at)])
-        sizes = np.diff(first, append=len(at))
-        first, sizes = at[first[sizes > 1]], sizes[sizes > 1] + self.length - 1
-        ends = np.cumsum(sizes)
-        places = np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)
-        runs = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), self.words.take(pa.array(places)))
-        return pa.RecordBatch.from_pydict({"lang": pa.array(self.names, pa.string()).take(pa.array(self.langs[first])), "words": runs})
-
-
-def _in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+def mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, read eight bytes at a time."""
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data = np.append(np.frombuffer(data or b"", np.uint8)[: offsets[-1]], np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    at, left = offsets[:-1], np.diff(offsets)
+    hashes = mixed(left.astype(np.uint64))
+    left, some = np.minimum(left, HASHED_BYTES), np.arange(len(words))
+    while len(some):
+        unused = np.maximum(8 - left, 0).astype(np.uint64) * np.uint64(8)
+        hashes[some] = mixed(hashes[some] ^ mixed(eights[at] << unused))
+        more = left > 8
+        at, left, some = at[more] + 8, left[more] - 8, some[more]
+    return hashes
+
+
+class Words:
+    """The words of several texts, with the piece and the language (a number in ``names``) of each."""
+
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        self.words, self.pieces, text_of = split_words(texts.to_pylist())
+        langs = langs.dictionary_encode()
+        self.names, self.langs = langs.dictionary, langs.indices.to_numpy()[text_of]
+
+    def phrase_hashes(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each length up to ``longest``, where phrases of that length start, and their hashes."""
+        words = word_hashes(self.words)
+        hashes = word_hashes(self.names)[self.langs]
+        for length in range(1, longest + 1):
+            after, starts = length - 1, max(len(words) - length + 1, 0)
+            hashes = mixed(hashes[:starts] + words[after:])
+            at = np.flatnonzero(self.pieces[after:] == self.pieces[:starts])
+            yield length, at, hashes[at]
+
+    def counts(self, longest: int, table: np.ndarray) -> pa.Table:
+        """How often each word, and each longer phrase with a bit in ``table``, occurs.
+
+        How many words a language has in all is the row with a null phrase.
+        """
+        totals = np.bincount(self.langs, minlength=len(self.names))
+        counts = [_counts(self.names, 1, pa.nulls(len(self.names), pa.string()), totals)]
+        _, words = numbered(self.words)
+        codes = self.langs.astype(np.int64)  # which phrase, one word shorter, starts at each word; -1 for rare ones
+        for length, at, hashes in self.phrase_hashes(longest):
+            if length > 1:
+                bits = hashes >> np.uint64(64 - TABLE_BITS)
+                at = at[(table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+            at = at[codes[at] >= 0]
+            first, found = numbered(codes[at] * len(words) + words[at + length - 1])
+            codes = np.full(len(words), -1)
+            codes[at] = found
+            first = at[first]
+            parts = [self.words.take(pa.array(first + place)) for place in range(length)]
+            phrases = pc.binary_join_element_wise(*parts, " ")
+            counts.append(_counts(self.names.take(pa.array(self.langs[first])), length, phrases, np.bincount(found, minlength=len(first))))
+        return pa.concat_tables(counts)
+
+
+def _counts(langs: pa.Array, length: int, phrases: pa.Array, n: np.ndarray) -> pa.Table:
+    return pa.table({"lang": langs, "length": pa.array(np.full(len(n), length, np.int32)), "phrase": phrases, "n": n.astype(np.int64)})
+
+
+def _in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             some = batch.slice(start, end - start)
-            words, pieces, texts = split_words(some.column("text").to_pylist())
-            langs = some.column("lang").dictionary_encode()
-            yield Occurrences(words, pieces, langs.indices.to_numpy()[texts], langs.dictionary.to_pylist(), 1)
-
-
-def _in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Occurrences]:
+            yield Words(some.column("text"), some.column("lang"))
+
+
+def _range_bits() -> int:
+    return min(RANGE_BITS, TABLE_BITS - 3)  # a range has whole bytes of the table
+
+
+def _frequent_hashes(texts: DataFrame, least: int, longest: int) -> Broadcast:
+    """A table of bits in which the hash of each phrase of two words or more with ``n >= least`` sets one."""
+    range_bits = _range_bits()
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = np.arange(2**range_bits)
+        for hashes in (found for words in _in_texts(batches) for length, _, found in words.phrase_hashes(longest) if length > 1):
+            hashes.sort()
+            # More than ``least`` of one hash would change nothing.
+            hashes = hashes[np.append(np.ones(min(least, len(hashes)), bool), hashes[least:] != hashes[:-least])]
+            ends = np.searchsorted(hashes >> np.uint64(64 - range_bits), ranges, "right")
+            rest = (hashes << np.uint64(range_bits) >> np.uint64(32)).astype(np.uint32)
+            offsets = np.append(0, ends * 4).astype(np.int32)
+            blocks = pa.BinaryArray.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer(offsets), pa.py_buffer(rest)])
+            yield pa.RecordBatch.from_pydict({"range": pa.array(ranges, pa.int32()), "hashes": blocks})
+
+    def bits(blocks: pa.Table) -> pa.Table:
+        hashes = np.concatenate([np.frombuffer(block.as_buffer(), np.uint32) for block in blocks.column("hashes")])
+        hashes.sort()
+        often = hashes[least - 1 :][hashes[least - 1 :] == hashes[: max(len(hashes) - least + 1, 0)]]
+        found = np.zeros(2 ** (TABLE_BITS - range_bits), bool)
+        found[often >> np.uint32(32 - TABLE_BITS + range_bits)] = True
+        return pa.table({"range": blocks.column("range")[:1], "bits": [np.packbits(found, bitorder="little").tobytes()]})
+
+    blocks = texts.mapInArrow(packed, "range int, hashes binary")
+    found = blocks.groupBy("range").applyInArrow(bits, "range int, bits binary").toArrow()
+    table = np.zeros((2**range_bits, 2 ** (TABLE_BITS - range_bits - 3)), np.uint8)
+    for number, part in zip(found.column("range").to_pylist(), found.column("bits").to_pylist()):
+        table[number] = np.frombuffer(part, np.uint8)
+    return share(texts.sparkSession, table.reshape(-1))
+
+
+def _summed(texts: Iterator[Words], longest: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts of all texts; those of about ``WORDS`` words are added up."""
     held, size = [], 0
 
-    def occurrences() -> Occurrences:
-        table = pa.Table.from_batches(held).combine_chunks()
-        words = table.column("words").combine_chunks()
-        runs = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
-        langs = table.column("lang").combine_chunks().dictionary_encode()
-        return Occurrences(words.flatten(), runs, langs.indices.to_numpy()[runs], langs.dictionary.to_pylist(), length)
+    def total() -> list[pa.RecordBatch]:
+        keys = ["lang", "length", "phrase"]
+        return pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).to_batches()
 
-    for batch in batches:
-        held.append(batch)
-        size += len(batch.column("words").flatten())
+    for some in texts:
+        held.append(some.counts(longest, table))
+        size += len(some.words)
         if size >= WORDS:
-            yield occurrences()
+            yield from total()
             held, size = [], 0
-    if size:
-        yield occurrences()
-
-
-def _extended(batches: Iterator[pa.RecordBatch], occurrences: Callable, table: Broadcast, length: int) -> Iterator[Occurrences]:
-    """Occurrences of ``length`` words, from those one word shorter."""
-    for found in occurrences(batches):
-        yield from _in_runs([found.frequent_runs(table.value)], length)
-
-
-def _each(occurrences: Callable, result: Callable) -> Callable:
-    return lambda batches: (result(found) for found in occurrences(batches))
-
-
-def _table_of(frequent: DataFrame) -> Broadcast:
-    """A table of bits in which each frequent phrase sets one: as large for any number of phrases."""
-
-    def turned(key: Column, word: Column) -> Column:
-        return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN)).bitwiseXOR(F.xxhash64(word))
-
-    key = F.shiftrightunsigned(F.aggregate(F.split("phrase", " "), F.xxhash64("lang"), turned), 64 - TABLE_BITS)
-    bits = F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")
-    found = frequent.filter("phrase is not null").select(key.alias("key")).groupBy(F.shiftright("key", 6).alias("at")).agg(bits).toArrow()
-    table = np.zeros(2 ** (TABLE_BITS - 6), np.int64)
-    table[found.column("at").to_numpy()] = found.column("bits").to_numpy()
-    return share(frequent.sparkSession, table)
+    if held:
+        yield from total()
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -182,20 +199,15 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_column: str
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "phrases")
     lang, text = F.coalesce(F.col(lang_column), F.lit(UNKNOWN)), F.coalesce(F.col(text_column), F.lit(""))
-    runs, occurrences = docs.select(lang.alias("lang"), text.alias("text")), _in_texts
-    for length in range(1, longest + 1):
-        counts = runs.mapInArrow(_each(occurrences, Occurrences.counts), "lang string, phrase string, n long")
-        frequent = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | F.isnull("phrase"))
-        frequent.write.parquet(f"{folder}/frequent/length={length}")
-        if length == longest:
-            break
-        table = _table_of(spark.read.parquet(f"{folder}/frequent/length={length}"))
-        if length == longest - 1 > 1:
-            occurrences = partial(_extended, occurrences=occurrences, table=table, length=longest)
-        else:
-            kept = runs.mapInArrow(_each(occurrences, lambda found: found.frequent_runs(table.value)), "lang string, words array<string>")
-            kept.write.parquet(f"{folder}/runs/{length}")
-            runs, occurrences = spark.read.parquet(f"{folder}/runs/{length}"), partial(_in_runs, length=length + 1)
+    texts = docs.select(lang.alias("lang"), text.alias("text"))
+    table = _frequent_hashes(texts, least, longest)
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(_in_texts(batches), longest, table.value)
+
+    found = texts.mapInArrow(counts, "lang string, length int, phrase string, n long")
+    frequent = found.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | F.isnull("phrase"))
+    frequent.write.parquet(f"{folder}/frequent")
     return spark.read.parquet(f"{folder}/frequent")
 
 

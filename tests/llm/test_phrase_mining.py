@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from balancete.llm import phrase_mining
-from balancete.llm.phrase_mining import collocations, split_words
+from balancete.llm.phrase_mining import Words, collocations, split_words, word_hashes
 
 
 def plain_collocations(rows, least, longest, best):
@@ -66,6 +68,26 @@ def test_same_as_counting_every_phrase(documents, monkeypatch, least, longest, b
     assert found
 
 
+def test_rare_phrases_are_not_passed_on():
+    texts = pa.array([f"new york rare{i} word{i}" for i in range(100)])
+    words = Words(texts, pa.array(["en"] * 100))
+    table = np.zeros(2**phrase_mining.TABLE_BITS // 8, np.uint8)
+    for _, at, hashes in words.phrase_hashes(3):
+        bits = hashes[at % 4 == 0] >> np.uint64(64 - phrase_mining.TABLE_BITS)
+        often, n = np.unique(bits, return_counts=True)
+        np.bitwise_or.at(table, often[n >= 10] >> 3, (1 << (often[n >= 10] & 7)).astype(np.uint8))
+    found = [(row["phrase"], row["n"]) for row in words.counts(3, table).to_pylist() if row["length"] > 1]
+    assert found == [("new york", 100)]
+
+
+def test_hashes_of_words():
+    words = ["", "a", "a\0", "É", "12345678", "123456789", "x" * 255, "x" * 256, "x" * 257, "x" * 100_000]
+    hashes = word_hashes(pa.array(["before", *words, *words]).slice(1)).tolist()
+    assert hashes[: len(words)] == hashes[len(words) :]
+    assert len(set(hashes)) == len(words)
+    assert len(word_hashes(pa.array([], pa.string()))) == 0
+
+
 def test_products_beyond_64_bits_are_exact(spark):
     row = "cast(3000000000001 as decimal(15,0)) a, cast(3000000000007 as decimal(15,0)) l"
     score = spark.sql(f"select div(a * a * 1000000, l * l) s from (select {row})").first().s
