@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from balancete.schemas import MONEY
 
 
+def _dot_decimal(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+
+
 def parse_brl_amount(text: Column) -> Column:
     """Brazilian money text as ``decimal(15,2)``.
 
@@ -18,14 +22,13 @@ def parse_brl_amount(text: Column) -> Column:
     rounded half-up to cents. Text that is not such a number, or has more than
     13 integer digits, counts as 0. Null stays null.
     """
-    normalized = F.translate(text, ",.", ".")
-    parsed = F.coalesce(normalized.try_cast(MONEY), F.lit(0).cast(MONEY))
+    parsed = F.coalesce(_dot_decimal(text).try_cast(MONEY), F.lit(0).cast(MONEY))
     return F.when(text.isNull(), F.lit(None).cast(MONEY)).otherwise(parsed)
 
 
 def brl_amount_unreadable(text: Column) -> Column:
     """True when non-null money text falls back to 0 under :func:`parse_brl_amount`."""
-    return text.isNotNull() & F.translate(text, ",.", ".").try_cast(MONEY).isNull()
+    return text.isNotNull() & _dot_decimal(text).try_cast(MONEY).isNull()
 
 
 def coerce_amount(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from balancete.functions.amounts import parse_brl_amount
 from balancete.functions.cnpj import cnpj_is_valid
 from balancete.functions.periods import lineage_quarter, lineage_year
-from balancete.functions.text import MISSING_TEXT
+from balancete.functions.text import MISSING_TEXT, is_blank_name
 from balancete.operators.ledger import EXPENSE_ACCOUNT_PREFIX, expense_lines
 from balancete.operators.ordering import LINE_ORDER, first_by_order, order_key
 from balancete.plans.sizing import bounded_broadcast
@@ -27,6 +27,9 @@ CONSOLIDATED_COLUMNS = ("CNPJ", "RazaoSocial", "Trimestre", "Ano", "ValorDespesa
 # Column carrying the tax-ID check from the registry side of the join.
 CNPJ_VALID = "cnpj_valid"
 
+# Column telling that an operator's canonical name is blank (:func:`named_identity`).
+NAME_BLANK = "name_blank"
+
 
 def registry_identity(registry: DataFrame) -> DataFrame:
     """Registry columns the ledger join needs, under their consolidated names.
@@ -53,7 +56,14 @@ def attach_identity(
     broadcast when its row count is known to be small, which also keeps a hot
     registration number from concentrating in one shuffle partition.
     """
-    identity = bounded_broadcast(registry_identity(registry), registry_rows)
+    return join_identity(lines, registry_identity(registry), registry_rows)
+
+
+def join_identity(
+    lines: DataFrame, identity: DataFrame, registry_rows: int | None = None
+) -> DataFrame:
+    """The join of :func:`attach_identity` to identities that are already built."""
+    identity = bounded_broadcast(identity, registry_rows)
     return lines.join(
         identity, lines["reg_ans"] == identity["registro_operadora"], "left"
     ).drop("registro_operadora")
@@ -73,7 +83,10 @@ def names_from_first_lines(
     """The :func:`canonical_names` of all ``lines``, joining no more than one line per registration number.
 
     The first joined row of a CNPJ comes from the first line of one of its numbers.
+    Lines of numbers that ``registry`` lacks name nobody and are left out first.
     """
+    numbers = registry.select(F.col("registro_operadora").alias("reg_ans"))
+    lines = lines.join(bounded_broadcast(numbers, registry_rows), "reg_ans", "left_semi")
     line = order_key([c for c in LINE_ORDER if c != "snapshot_at"])
     firsts = lines.groupBy("reg_ans").agg(F.min(line).alias("line")).select("reg_ans", "line.*")
     return canonical_names(attach_identity(firsts, registry, registry_rows))
@@ -90,18 +103,23 @@ def apply_canonical_names(
     )
 
 
-def identified_expense_lines(
-    ledger: DataFrame,
-    registry: DataFrame,
-    registry_rows: int | None = None,
-    prefix: str = EXPENSE_ACCOUNT_PREFIX,
-    carried: Sequence[str] = (),
+def named_identity(
+    registry: DataFrame, names: DataFrame, registry_rows: int | None = None
 ) -> DataFrame:
-    """Expense lines with parsed amount, periods and registry identity, before naming.
+    """The :func:`registry_identity` under canonical names, with the check for a blank name.
 
-    ``carried`` names more columns of the ledger that stay with each line.
+    A name depends on the CNPJ alone, so naming the registry rows gives each ledger
+    line the same name as naming the line, for far fewer rows.
     """
-    lines = expense_lines(ledger, prefix).select(
+    named = apply_canonical_names(registry_identity(registry), names, registry_rows)
+    return named.withColumn(NAME_BLANK, is_blank_name(F.col("RazaoSocial")))
+
+
+def parsed_expense_lines(
+    ledger: DataFrame, prefix: str = EXPENSE_ACCOUNT_PREFIX, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Expense lines with parsed amount and periods, before the registry join."""
+    return expense_lines(ledger, prefix).select(
         "archive",
         "member",
         "line_no",
@@ -112,7 +130,20 @@ def identified_expense_lines(
         lineage_year(F.col("member")).alias("Ano"),
         *[name for name in carried if name != "reg_ans"],
     )
-    return attach_identity(lines, registry, registry_rows)
+
+
+def identified_expense_lines(
+    ledger: DataFrame,
+    registry: DataFrame,
+    registry_rows: int | None = None,
+    prefix: str = EXPENSE_ACCOUNT_PREFIX,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Expense lines with parsed amount, periods and registry identity, before naming.
+
+    ``carried`` names more columns of the ledger that stay with each line.
+    """
+    return attach_identity(parsed_expense_lines(ledger, prefix, carried), registry, registry_rows)
 
 
 def finish_consolidation(named: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.cnpj import cnpj_digits, cnpj_digits_valid
 from balancete.functions.text import is_blank_name
-from balancete.operators.consolidate import CNPJ_VALID
+from balancete.operators.consolidate import CNPJ_VALID, NAME_BLANK
 
 # Rejection reasons, in the order the rules are checked.
 REASON_CNPJ = "CNPJ Inválido"
@@ -15,16 +15,19 @@ REASON_AMOUNT = "Valor Zerado ou Negativo"
 REASON_NAME = "Razão Social Vazia"
 
 
-def rejection_reason(cnpj_ok: Column, amount: Column, name: Column) -> Column:
+def rejection_reason(
+    cnpj_ok: Column, amount: Column, name: Column, name_blank: Column | None = None
+) -> Column:
     """The first failing rule's reason, or null for a valid entry.
 
     ``cnpj_ok`` is the tax-ID check, computed beforehand in its own column so
-    the digit arithmetic is evaluated once per row.
+    the digit arithmetic is evaluated once per row. So is ``name_blank``,
+    if given, for the check of the name.
     """
     return (
         F.when(~cnpj_ok, F.lit(REASON_CNPJ))
         .when(amount.isNull() | (amount <= 0), F.lit(REASON_AMOUNT))
-        .when(is_blank_name(name), F.lit(REASON_NAME))
+        .when(is_blank_name(name) if name_blank is None else name_blank, F.lit(REASON_NAME))
     )
 
 
@@ -33,15 +36,17 @@ def with_rejection_reason(consolidated: DataFrame) -> DataFrame:
 
     When the entries carry the tax-ID check from consolidation (column
     ``cnpj_valid``) it is used as is; otherwise the check runs on each entry.
+    The same holds for the check for a blank name (``name_blank``).
     """
     if CNPJ_VALID in consolidated.columns:
         cnpj_ok = F.col(CNPJ_VALID)
     else:
         cnpj_ok = cnpj_digits_valid(cnpj_digits(F.col("CNPJ")))
+    name_blank = F.col(NAME_BLANK) if NAME_BLANK in consolidated.columns else None
     return consolidated.withColumn(
         "motivo_rejeicao",
-        rejection_reason(cnpj_ok, F.col("ValorDespesas"), F.col("RazaoSocial")),
-    ).drop(CNPJ_VALID)
+        rejection_reason(cnpj_ok, F.col("ValorDespesas"), F.col("RazaoSocial"), name_blank),
+    ).drop(CNPJ_VALID, NAME_BLANK)
 
 
 def valid_entries(validated: DataFrame) -> DataFrame:

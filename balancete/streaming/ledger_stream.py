@@ -3,10 +3,11 @@
 The source is a stream of ledger lines in landing order; the registry is a
 fixed lookup. Each micro-batch is processed with ``foreachBatch``:
 
-1. expense lines are parsed and joined to the registry, as in the batch flow;
-2. each tax ID seen for the first time gets the name of its first line in
+1. each tax ID seen for the first time gets the name of its first line in
    this batch; tax IDs named by earlier batches keep that name, so lines that
    arrive later never rename an operator;
+2. the registry rows are written under these names with their checks, and
+   expense lines are parsed and joined to them;
 3. entries are validated; valid ones are enriched and appended to the
    enriched table, rejected ones to the quarantine with their reason;
 4. per-batch partial totals are appended for the running reports, and every
@@ -131,7 +132,7 @@ class LedgerStreamJob:
         self.folder = folder.rstrip("/")
         self.registry_rows = registry.count()
         self.names_path = f"{self.folder}/canonical_names"
-        self.validated_path = f"{self.folder}/validated"
+        self.operators_path = f"{self.folder}/named_operators"
         self.enriched_path = f"{self.folder}/enriched"
         self.quarantine_path = f"{self.folder}/quarantine"
         self.totals_path = f"{self.folder}/operator_period_deltas"
@@ -149,8 +150,11 @@ class LedgerStreamJob:
         # The entry tables have the columns that the flow gives for an empty ledger.
         flow = ExpenseFlow(spark.createDataFrame([], LEDGER_LINES), registry)
         flow.registry_rows = self.registry_rows
+        operators = consolidation.named_identity(
+            registry, spark.createDataFrame([], NAMES_SCHEMA).drop("batch_id"), self.registry_rows
+        )
         for path, entries in (
-            (self.validated_path, flow.validated_ordered),
+            (self.operators_path, operators),
             (self.enriched_path, flow.enriched_ordered),
             (self.quarantine_path, validate.rejected_entries(flow.validated_ordered)),
         ):
@@ -180,41 +184,52 @@ class LedgerStreamJob:
         return names.filter(F.col("batch_id") < batch_id).select("CNPJ", "canonical_name")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.known_names(batch_id)
-        first_seen = consolidation.names_from_first_lines(
-            expense_lines(batch), self.registry, self.registry_rows
-        ).join(known.select("CNPJ"), "CNPJ", "left_anti")
+        known = self.known_names(batch_id).select(F.col("CNPJ").alias("cnpj"))
+        unnamed = self.registry.join(known, "cnpj", "left_anti")
+        first_seen = consolidation.names_from_first_lines(expense_lines(batch), unnamed, self.registry_rows)
         _write_batch(first_seen, self.names_path, batch_id)
         names = self._state(self.names_path).filter(F.col("batch_id") <= batch_id)
-        named = consolidation.apply_canonical_names(
-            consolidation.identified_expense_lines(batch, self.registry, self.registry_rows),
-            names.select("CNPJ", "canonical_name"),
+        _write_batch(
+            consolidation.named_identity(
+                self.registry, names.select("CNPJ", "canonical_name"), self.registry_rows
+            ),
+            self.operators_path,
+            batch_id,
+        )
+        identified = consolidation.join_identity(
+            consolidation.parsed_expense_lines(batch),
+            self._batch(self.operators_path, batch_id),
             self.registry_rows,
         )
-        consolidated = consolidation.finish_consolidation(named).select(
-            *consolidation.CONSOLIDATED_COLUMNS, *LINE_ORDER, consolidation.CNPJ_VALID
+        consolidated = consolidation.finish_consolidation(identified).select(
+            *consolidation.CONSOLIDATED_COLUMNS,
+            *LINE_ORDER,
+            consolidation.CNPJ_VALID,
+            consolidation.NAME_BLANK,
         )
-        _write_batch(validate.with_rejection_reason(consolidated), self.validated_path, batch_id)
-        validated = self._batch(self.validated_path, batch_id)
+        validated = validate.with_rejection_reason(consolidated)
         enriched = enrichment.enrich(
             validate.valid_entries(validated), self.registry, self.registry_rows
         )
         _write_batch(enriched, self.enriched_path, batch_id)
         _write_batch(validate.rejected_entries(validated), self.quarantine_path, batch_id)
-        written = self._batch(self.enriched_path, batch_id)
         _write_batch(
-            written.groupBy("CNPJ", "Ano", "Trimestre").agg(
+            self._batch(self.enriched_path, batch_id).groupBy(*_OPERATOR_KEYS).agg(
                 F.sum("ValorDespesas").cast(MONEY_TOTAL).alias("total"),
                 F.count(F.lit(1)).alias("entries"),
             ),
             self.totals_path,
             batch_id,
         )
+        valid = self._batch(self.totals_path, batch_id).select(
+            "Ano", "Trimestre", F.lit(None).cast("string").alias("motivo_rejeicao"), "entries", F.col("total").alias("amount")
+        )
+        rejected = self._batch(self.quarantine_path, batch_id).groupBy(*_REASON_KEYS).agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.sum("ValorDespesas").cast(MONEY_TOTAL).alias("amount"),
+        )
         _write_batch(
-            validated.groupBy("Ano", "Trimestre", "motivo_rejeicao").agg(
-                F.count(F.lit(1)).alias("entries"),
-                F.sum("ValorDespesas").cast(MONEY_TOTAL).alias("amount"),
-            ),
+            valid.groupBy(*_REASON_KEYS).agg(*_reason_measures()).unionByName(rejected),
             self.reasons_path,
             batch_id,
         )
